@@ -24,7 +24,7 @@ def append_new_keys(source: DataFrame, target: DataFrame | None, keys: Sequence[
     """
     if target is None:
         return source
-    return source.join(target.select(*keys).distinct(), list(keys), "left_anti")
+    return source.join(target.select(*keys).distinct(), list(keys), "left_anti").select(*source.columns)
 
 
 def append_latest_batch(source: DataFrame, target: DataFrame | None, ts: str) -> DataFrame:
@@ -56,7 +56,7 @@ def append_since(
     latest = target.agg(F.max(ts)).scalar()
     since = source.filter((F.col(ts) >= latest) | latest.isNull())
     if keys:
-        since = since.join(target.select(*keys).distinct(), list(keys), "left_anti")
+        since = since.join(target.select(*keys).distinct(), list(keys), "left_anti").select(*source.columns)
     return since
 
 

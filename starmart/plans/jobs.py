@@ -15,6 +15,7 @@ from starmart.functions.columns import run_clock
 from starmart.operators.history import daily_snapshot, month_end_snapshot, versions_at
 from starmart.operators.joins import asof_version_join
 from starmart.plans import checks, dimensions, facts, reports, staging
+from starmart.plans.warehouse import build_warehouse
 from starmart.sources.schemas import RAW_TABLES
 from starmart.sources.tables import TableStore, scan_table
 from starmart.session import new_work_dir
@@ -356,3 +357,17 @@ def stg_dvdreview_latest_batch(spark: SparkSession, root: str, runs: int = 3) ->
         store.append("stg_dvdreview", staging.stg_dvdreview_latest_batch(reviews, target))
     return store.read("stg_dvdreview")
 
+
+
+# --- nightly build ---------------------------------------------------------------------
+
+
+def sources(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Every raw source table under ``root``, typed."""
+    return {n: src(spark, root, n) for n in RAW_TABLES}
+
+
+def warehouse_build(spark: SparkSession, root: str) -> DataFrame:
+    """One nightly build into a fresh warehouse folder; row count of every written table."""
+    store = _store(spark, "warehouse")
+    return build_warehouse(spark, sources(spark, root), store, AS_OF)

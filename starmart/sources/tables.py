@@ -36,7 +36,7 @@ def scan_table(spark: SparkSession, root: str, name: str, typed: bool = True) ->
     return df
 
 
-class _FS:
+class HadoopFS:
     """Minimal access to the Hadoop file system of a path (local, HDFS or object store)."""
 
     def __init__(self, spark: SparkSession):
@@ -57,6 +57,19 @@ class _FS:
             return []
         return [st.getPath().getName() for st in fs.listStatus(path)]
 
+    def rename(self, src: str, dst: str) -> bool:
+        s, fs = self._path(src)
+        d, _ = self._path(dst)
+        return bool(fs.rename(s, d))
+
+    def set_modified(self, p: str, millis: int) -> None:
+        path, fs = self._path(p)
+        fs.setTimes(path, int(millis), -1)
+
+    def mkdirs(self, p: str) -> None:
+        path, fs = self._path(p)
+        fs.mkdirs(path)
+
 
 class TableStore:
     """Parquet tables under ``root``, each in versioned folders (see module doc)."""
@@ -64,7 +77,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._fs = _FS(spark)
+        self._fs = HadoopFS(spark)
 
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
