@@ -22,6 +22,10 @@ from starmart.functions.columns import strip_literal
 # Text form of timestamps in the staged files.
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
+# Marker the parser substitutes for an empty unquoted field, so that it reads
+# as NULL while a quoted empty field ("") stays the empty string.
+_UNQUOTED_EMPTY = "\u0000"
+
 
 def _reader(spark: SparkSession, spec: TableSpec):
     return (
@@ -48,7 +52,7 @@ def load_csv_quoted(spark: SparkSession, path: str, spec: TableSpec) -> DataFram
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", "true")
-        .option("nullValue", "")
+        .option("nullValue", _UNQUOTED_EMPTY)
         .option("emptyValue", "")
         .csv(path)
     )
@@ -125,6 +129,8 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
 
