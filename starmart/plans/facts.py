@@ -88,9 +88,14 @@ def _fact_measures() -> list[Column]:
 
 
 def _with_run_date(values: DataFrame, dim_date: DataFrame, as_of) -> DataFrame:
-    """Attach the run date's ``dateid``; empty when the calendar lacks that date."""
-    days = checked_broadcast(dim_date.select(F.col("fulldate").alias("_run_date"), "dateid"))
-    return values.withColumn("_run_date", F.to_date(run_clock(as_of))).join(days, "_run_date").drop("_run_date")
+    """Attach the run date's ``dateid``; empty when the calendar lacks that date.
+
+    The date is one value for the whole run, so it is looked up once as a scalar
+    subquery instead of joining every row to the calendar.
+    """
+    run_date = F.to_date(run_clock(as_of))
+    dateid = dim_date.filter(F.col("fulldate") == run_date).agg(F.max("dateid")).scalar()
+    return values.withColumn("dateid", dateid).filter(F.col("dateid").isNotNull())
 
 
 def _rentals_with_dvd(rental: DataFrame, dvd: DataFrame) -> DataFrame:
@@ -128,10 +133,22 @@ def fact_member_grain(
 
 
 def _month_of(df: DataFrame, ts: Column, stg_month: DataFrame, year: Column | None = None) -> DataFrame:
-    """Resolve ``monthid`` from a timestamp's month label and year (or a fixed year)."""
-    months = checked_broadcast(stg_month.select(F.col("year").alias("_y"), F.col("month").alias("_m"), "monthid"))
-    keyed = df.withColumn("_m", month_label(ts)).withColumn("_y", (year if year is not None else F.year(ts)).cast("bigint"))
-    return keyed.join(months, ["_y", "_m"]).drop("_y", "_m")
+    """Resolve ``monthid`` from a timestamp's month label and year (or a fixed year).
+
+    The month calendar has one row per month of a fixed span, so it is turned
+    into one 'year-label' -> monthid map by a scalar subquery and looked up per
+    row; rows whose month is not in the calendar drop out, as with an inner
+    join. No join is planned, so a month that is constant for the whole run
+    (a first load stamped with the run time) cannot degrade into a cross join.
+    """
+    lookup = stg_month.agg(
+        F.map_from_entries(
+            F.collect_list(F.struct(F.concat_ws("-", F.col("year").cast("string"), F.col("month")), F.col("monthid")))
+        )
+    ).scalar()
+    y = (year if year is not None else F.year(ts)).cast("bigint").cast("string")
+    resolved = df.withColumn("monthid", F.try_element_at(lookup, F.concat_ws("-", y, month_label(ts))))
+    return resolved.filter(F.col("monthid").isNotNull())
 
 
 def fact_inventory(
