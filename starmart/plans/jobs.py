@@ -57,9 +57,23 @@ def history(spark: SparkSession, root: str) -> DataFrame:
     return staging.members_snapshot(src(spark, root, "members"))
 
 
+# Extract time that splits the member extracts over the two runs of ``members_snapshot``.
+HISTORY_FIRST_RUN_BEFORE = "2020-01-01 00:00:00"
+
+
 def members_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Replay the extracts into the member history table and return its rows."""
-    return _stored(spark, "members_snapshot", history(spark, root))
+    """Keep the member history as a table across two runs and return its rows.
+
+    Run 1 replays the extracts taken before ``HISTORY_FIRST_RUN_BEFORE``; run 2
+    receives every extract and continues the stored history, so the extracts
+    already applied open nothing and the rest apply in time order.
+    """
+    store = _store(spark, "members_snapshot")
+    extracts = src(spark, root, "members")
+    first = extracts.filter(F.col("extracted_at") < run_clock(HISTORY_FIRST_RUN_BEFORE))
+    for batch in (first, extracts):
+        store.overwrite("members_snapshot", staging.members_snapshot(batch, store.read_or_none("members_snapshot")))
+    return store.read("members_snapshot")
 
 
 def stg_member(spark: SparkSession, root: str) -> DataFrame:
@@ -371,3 +385,11 @@ def warehouse_build(spark: SparkSession, root: str) -> DataFrame:
     """One nightly build into a fresh warehouse folder; row count of every written table."""
     store = _store(spark, "warehouse")
     return build_warehouse(spark, sources(spark, root), store, AS_OF)
+
+
+def member_activity_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return reports.member_activity_by_month(src(spark, root, "rental"))
+
+
+def monthly_rentals_by_genre(spark: SparkSession, root: str) -> DataFrame:
+    return reports.monthly_rentals_by_genre(src(spark, root, "rental"), src(spark, root, "dvd"), src(spark, root, "genre"))

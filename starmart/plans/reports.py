@@ -282,3 +282,62 @@ def stock_assessment(month_end: DataFrame, low: int = 20, high: int = 80) -> Dat
         ]
     )
     return rows.withColumn("stock_status", status)
+
+
+def member_activity_by_month(rental: DataFrame) -> DataFrame:
+    """Rentals per member and request month, for churn and engagement questions.
+
+    Repeated copies of a rental row count once (rows equal in ``rentalid`` are
+    copies). Rentals without a request date have no month and are left out.
+    Columns: memberid, monthid, rentals, distinct_dvds, returned, not_returned,
+    avg_days_out (mean days from shipping to return over rentals returned on or
+    after shipping, rounded half up to 2 places; NULL when there is none).
+    Grouping by member *and* month splits a very active member's rows over its
+    months, and every aggregate combines map-side.
+    """
+    rentals = rental.dropDuplicates(["rentalid"]).filter(F.col("rentalrequestdate").isNotNull())
+    out_days = F.when(
+        F.col("rentalreturneddate") >= F.col("rentalshippeddate"),
+        F.datediff(F.to_date("rentalreturneddate"), F.to_date("rentalshippeddate")),
+    )
+    keyed = rentals.select(
+        "memberid",
+        (F.year("rentalrequestdate") * 100 + F.month("rentalrequestdate")).cast("bigint").alias("monthid"),
+        "dvdid",
+        F.col("rentalreturneddate").isNotNull().alias("_ret"),
+        out_days.alias("_days"),
+    )
+    agg = keyed.groupBy("memberid", "monthid").agg(
+        F.count(F.lit(1)).alias("rentals"),
+        F.count_distinct("dvdid").alias("distinct_dvds"),
+        F.count_if("_ret").alias("returned"),
+        F.sum("_days").alias("_s"),
+        F.count("_days").alias("_c"),
+    )
+    return agg.select(
+        "memberid",
+        "monthid",
+        "rentals",
+        "distinct_dvds",
+        F.col("returned").cast("bigint").alias("returned"),
+        (F.col("rentals") - F.col("returned")).cast("bigint").alias("not_returned"),
+        decimal_ratio("_s", "_c", 2).cast("decimal(38,2)").alias("avg_days_out"),
+    )
+
+
+def monthly_rentals_by_genre(rental: DataFrame, dvd: DataFrame, genre: DataFrame) -> DataFrame:
+    """Rentals and renting members per genre and request month, for stock planning.
+
+    Copies of a rental row count once; rentals of orphan DVDs or DVDs without a
+    known genre are left out. Columns: genreid, genrename, monthid, rentals,
+    members.
+    """
+    dvd_genre = dvd.select("dvdid", "genreid").join(checked_broadcast(genre.select("genreid", "genrename")), "genreid")
+    rentals = rental.dropDuplicates(["rentalid"]).filter(F.col("rentalrequestdate").isNotNull())
+    joined = rentals.select("memberid", "dvdid", "rentalrequestdate").join(checked_broadcast(dvd_genre), "dvdid")
+    keyed = joined.withColumn(
+        "monthid", (F.year("rentalrequestdate") * 100 + F.month("rentalrequestdate")).cast("bigint")
+    )
+    return keyed.groupBy("genreid", "genrename", "monthid").agg(
+        F.count(F.lit(1)).alias("rentals"), F.count_distinct("memberid").alias("members")
+    )

@@ -419,6 +419,39 @@ SELECT * FROM rk
 UNION ALL SELECT * FROM rk WHERE reviewdate = (SELECT max(reviewdate) FROM dvdreview)
 UNION ALL SELECT * FROM rk WHERE reviewdate = (SELECT max(reviewdate) FROM dvdreview)"""
 
+_RENTALS_ONCE = "SELECT DISTINCT * FROM rental WHERE rentalrequestdate IS NOT NULL"
+
+MEMBER_ACTIVITY_BY_MONTH_SQL = f"""WITH r AS ({_RENTALS_ONCE}),
+k AS (
+  SELECT memberid, CAST(year(rentalrequestdate) * 100 + month(rentalrequestdate) AS BIGINT) AS monthid, dvdid,
+         rentalreturneddate IS NOT NULL AS ret,
+         CASE WHEN rentalreturneddate >= rentalshippeddate
+              THEN date_diff('day', CAST(rentalshippeddate AS DATE), CAST(rentalreturneddate AS DATE)) END AS d
+  FROM r
+),
+a AS (
+  SELECT memberid, monthid, count(*) AS rentals, count(DISTINCT dvdid) AS distinct_dvds,
+         count(*) FILTER (WHERE ret) AS returned, sum(d) AS s, count(d) AS c
+  FROM k GROUP BY memberid, monthid
+)
+SELECT memberid, monthid, rentals, distinct_dvds, returned, rentals - returned AS not_returned,
+       {MEAN_SQL.format(s='s', c='c')} AS avg_days_out
+FROM a"""
+
+MONTHLY_RENTALS_BY_GENRE_SQL = f"""WITH r AS ({_RENTALS_ONCE})
+SELECT g.genreid, g.genrename, CAST(year(r.rentalrequestdate) * 100 + month(r.rentalrequestdate) AS BIGINT) AS monthid,
+       count(*) AS rentals, count(DISTINCT r.memberid) AS members
+FROM r JOIN dvd d ON d.dvdid = r.dvdid JOIN genre g ON g.genreid = d.genreid
+GROUP BY ALL"""
+
+STG_MONTH_SQL = f"""SELECT CAST(year(d) AS BIGINT) AS year, {MONTH_LABEL_SQL}[month(d)] AS month,
+       CAST(year(d) * 100 + month(d) AS BIGINT) AS monthid
+FROM generate_series(DATE '2015-01-01', DATE '2030-12-01', INTERVAL 1 MONTH) t(d)"""
+
+FACT_MEMBER_GRAIN_SQL = f"""WITH {FACT_MEMBER_CTE}
+SELECT memberid, stateid, membershipid, dateid, membershipcost, membervalue, discount, count(*) AS fact_rows
+FROM fact_member GROUP BY ALL"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "stg_date": STG_DATE_SQL,
@@ -460,4 +493,8 @@ REFERENCE_SQL = {
     "check_constraints": CHECK_CONSTRAINTS_SQL,
     "profile_tables": PROFILE_TABLES_SQL,
     "stg_dvdreview_latest_batch": STG_DVDREVIEW_LATEST_BATCH_SQL,
+    "member_activity_by_month": MEMBER_ACTIVITY_BY_MONTH_SQL,
+    "stg_month": STG_MONTH_SQL,
+    "fact_member_grain": FACT_MEMBER_GRAIN_SQL,
+    "monthly_rentals_by_genre": MONTHLY_RENTALS_BY_GENRE_SQL,
 }
