@@ -94,8 +94,12 @@ def scd2_replay(
     if value_cols is None:
         value_cols = [c for c in rows.columns if c != ts]
     value_cols = list(value_cols)
+    # One shuffle by key serves the de-duplication and both windows: the
+    # aggregation behind dropDuplicates is satisfied by hash partitioning on a
+    # subset of its columns.
     fresh = (
         rows.select(*value_cols, F.col(ts).alias("_ts"))
+        .repartition(key)
         .dropDuplicates()
         .withColumn("_seed", F.lit(False))
     )

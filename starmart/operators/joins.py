@@ -55,8 +55,8 @@ def hot_keys(df: DataFrame, keys: Sequence[str], min_share: float = 0.01) -> Dat
     There can be at most ``1 / min_share`` of them, so the result has a proven
     size bound and may be broadcast. The count is a partial aggregation.
     """
-    total = df.agg(F.count(F.lit(1))).scalar()
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).scalar()
     return counts.filter(F.col("_n") >= total * F.lit(min_share)).select(*keys)
 
 
@@ -93,8 +93,8 @@ def skew_safe_join(
     return salted_big.join(spread_small, [*keys, "_salt"], how).drop("_salt")
 
 
-def _month(c: Column) -> Column:
-    return F.trunc(F.to_date(c), "month")
+def _period(c: Column, unit: str) -> Column:
+    return F.trunc(F.to_date(c), unit)
 
 
 def asof_version_join(
@@ -104,15 +104,18 @@ def asof_version_join(
     at: str,
     version_cols: Sequence[str],
     until: Column | None = None,
+    bucket: str = "year",
 ) -> DataFrame:
     """Left join each event to the ``history`` version valid at its time ``at``.
 
     A version is valid at ``t`` when ``valid_from <= t`` and ``valid_to`` is
     NULL or after ``t``. Rather than pairing every event of a key with every
-    version of that key, both sides are keyed by month: each version is
-    repeated for the months it spans (bounded by ``until``, default the latest
-    event time), and each event meets only the versions of its own month. Hot
-    keys are thus split by month, and AQE can split a still-skewed month further.
+    version of that key, both sides are keyed by period (``bucket``, 'year' or
+    'month'): each version is repeated for the periods it spans (bounded by
+    ``until``, default the latest event time), and each event meets only the
+    versions of its own period. A hot key is thus split by period, and AQE can
+    split a still-skewed period further. Yearly periods keep the repeated
+    history far smaller than the events while versions per period stay few.
     Events with no valid version keep NULL version columns.
     """
     if until is None:
@@ -126,13 +129,15 @@ def asof_version_join(
         "_bucket",
         F.explode(
             F.sequence(
-                _month(F.col("_vf")),
-                F.greatest(_month(F.col("_vf")), _month(F.coalesce(F.col("_vt"), until, F.col("_vf")))),
-                F.expr("interval 1 month"),
+                _period(F.col("_vf"), bucket),
+                F.greatest(
+                    _period(F.col("_vf"), bucket), _period(F.coalesce(F.col("_vt"), until, F.col("_vf")), bucket)
+                ),
+                F.expr(f"interval 1 {bucket}"),
             )
         ),
     )
-    ev = events.withColumn("_bucket", _month(F.col(at)))
+    ev = events.withColumn("_bucket", _period(F.col(at), bucket))
     cond = (
         (ev[key] == spans["_vk"])
         & (ev["_bucket"] == spans["_bucket"])

@@ -84,6 +84,20 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str) -> Data
     )
 
 
+def rank_within(df: DataFrame, group: str, order: Sequence[Column], name: str) -> DataFrame:
+    """Number rows 1, 2, 3... within each ``group`` in ``order``, with no task per group.
+
+    Rows are numbered globally in (group, order) with ``global_row_number``;
+    subtracting each group's first number (a grouped minimum, combined map-side)
+    gives the place inside the group. A group as large as a third of the table
+    is still sorted across many tasks.
+    """
+    numbered = global_row_number(df, [F.col(group).asc_nulls_last(), *order], "_g")
+    starts = numbered.groupBy(group).agg(F.min("_g").alias("_g0"))
+    joined = numbered.join(starts, numbered[group].eqNullSafe(starts[group])).drop(starts[group])
+    return joined.withColumn(name, (F.col("_g") - F.col("_g0") + 1).cast("bigint")).drop("_g", "_g0")
+
+
 def top_n_groups(df: DataFrame, dim: str, measure: str, n: int) -> DataFrame:
     """Rows of the ``n`` groups of ``dim`` with the highest ``sum(measure)``."""
     sums = df.groupBy(dim).agg(F.sum(measure).alias("_sum"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.columns import decimal_ratio, percent_stock, tier_case
 from starmart.operators.joins import checked_broadcast
-from starmart.operators.star import exclude_tuples, global_row_number, ranked_top, top_rows
+from starmart.operators.star import exclude_tuples, global_row_number, rank_within, ranked_top, top_rows
 from starmart.plans.facts import discount_offer, member_value
 
 
@@ -228,11 +228,8 @@ def dvd_recommendations_by_genre(
 
     popularity = rental.groupBy("dvdid").agg(F.count(F.lit(1)).alias("rentals"))
     catalogue = dvd_genre.join(popularity, "dvdid", "left").withColumn("rentals", F.coalesce("rentals", F.lit(0)))
-    # A row_number filter with a literal bound is planned with a per-task group
-    # limit before the shuffle, so each task sends at most ``depth`` DVDs per genre.
-    ranked_dvds = catalogue.withColumn(
-        "_pop_rank",
-        F.row_number().over(Window.partitionBy("genreid").orderBy(F.col("rentals").desc(), F.col("dvdid").asc())),
+    ranked_dvds = rank_within(
+        catalogue, "genreid", [F.col("rentals").desc(), F.col("dvdid").asc()], "_pop_rank"
     ).filter(F.col("_pop_rank") <= F.lit(int(depth)))
 
     wants = top.select("memberid", "genreid", "genre_rank").join(seen_per_genre, ["memberid", "genreid"], "left")

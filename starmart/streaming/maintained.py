@@ -4,15 +4,16 @@ Both maintained tables follow one pattern, chosen so that the result never
 depends on micro-batch boundaries, arrival order or restarts:
 
 1. Each micro-batch's rows are written to an *input log*, partitioned by the
-   table's partition key and, inside it, by the batch's epoch. The write
-   overwrites exactly that epoch's folders, so a micro-batch replayed after a
-   crash rewrites the same files instead of adding copies.
+   table's partition key and, inside it, by the batch's epoch
+   (``<log>/<key>=<value>/epoch=<n>``). Dynamic partition overwrite replaces
+   exactly that epoch's folders, so a micro-batch replayed after a crash
+   rewrites the same files instead of adding copies.
 2. The partitions the batch touched are recomputed from all logged rows of
    those partitions and written over the table's partitions with dynamic
    partition overwrite. Other partitions are not touched.
 
-The recomputation reads only the touched partitions (partition pruning on the
-log), so a late row costs one partition's rebuild, and no row is ever dropped
+The recomputation lists and reads only the touched partitions' folders of the
+log, so a late row costs one partition's rebuild, and no row is ever dropped
 for being late. ``month_end_stock`` is partitioned by month; the member history
 by a hash bucket of the member id.
 """
@@ -55,11 +56,17 @@ def _maintain(
     after_batch: BatchHook | None,
 ) -> None:
     def apply(batch: DataFrame, epoch: int) -> None:
-        keyed = add_key(batch)
-        keyed.write.mode("overwrite").partitionBy(key).parquet(f"{log_dir}/epoch={epoch}")
+        keyed = add_key(batch).withColumn("epoch", F.lit(epoch))
+        (
+            keyed.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(key, "epoch")
+            .parquet(log_dir)
+        )
         touched = _touched(keyed, key)
         if touched:
-            logged = spark.read.parquet(log_dir).filter(F.col(key).isin(touched)).drop("epoch")
+            paths = [f"{log_dir}/{key}={v}" for v in touched]
+            logged = spark.read.option("basePath", log_dir).parquet(*paths).drop("epoch")
             (
                 rebuild(logged)
                 .write.mode("overwrite")
