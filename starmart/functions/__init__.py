@@ -3,6 +3,8 @@
 from starmart.functions.calendars import day_calendar, month_calendar
 from starmart.functions.columns import (
     MONTH_LABELS,
+    cast_temporal,
+    date_parts,
     current_flag,
     date_key,
     days_between,
@@ -24,6 +26,8 @@ from starmart.functions.columns import (
 
 __all__ = [
     "MONTH_LABELS",
+    "cast_temporal",
+    "date_parts",
     "current_flag",
     "date_key",
     "day_calendar",

@@ -92,6 +92,18 @@ def date_key(d: ColumnOrName) -> Column:
     return (F.year(c) * 10000 + F.month(c) * 100 + F.dayofmonth(c)).cast("bigint")
 
 
+def date_parts(ts: ColumnOrName) -> list[Column]:
+    """Year, month and day numbers of a date or timestamp, as ``year``, ``month``, ``day``."""
+    c = _col(ts)
+    return [F.year(c).alias("year"), F.month(c).alias("month"), F.dayofmonth(c).alias("day")]
+
+
+def cast_temporal(c: ColumnOrName, type_name: str) -> Column:
+    """Cast to 'timestamp' (a zone-free ``timestamp_ntz``) or 'date'."""
+    target = {"timestamp": "timestamp_ntz", "date": "date"}[type_name]
+    return _col(c).cast(target)
+
+
 def days_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Calendar days from ``start`` to ``end`` (dates of the timestamps)."""
     return F.datediff(F.to_date(_col(end)), F.to_date(_col(start)))

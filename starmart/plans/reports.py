@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from starmart.functions.columns import decimal_ratio, percent_stock, tier_case
 from starmart.operators.joins import checked_broadcast
-from starmart.operators.star import exclude_tuples, global_row_number, rank_within, ranked_top, top_rows
+from starmart.operators.star import (
+    Relationship,
+    exclude_tuples,
+    global_row_number,
+    rank_within,
+    ranked_top,
+    star_query,
+    top_rows,
+)
 from starmart.plans.facts import discount_offer, member_value
 
 
@@ -25,12 +33,12 @@ def most_stocked_dvd(stg_dvd: DataFrame) -> DataFrame:
 def top_dvd_titles_in_stock(fact_inventory: DataFrame, dim_dvd: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` titles with the highest summed stock percentage; DVDs sharing a title merge.
 
-    The fact is summed per DVD before the title lookup, so the join sees one
-    row per DVD.
+    A star query over the inventory fact: the fact is summed per DVD before
+    the title lookup, so the join sees one row per DVD.
     """
-    per_dvd = fact_inventory.groupBy("dvdid").agg(F.sum("dvdpercentagestock").alias("_s"))
-    titles = dim_dvd.select("dvdid", "dvdtitle")
-    by_title = per_dvd.join(titles, "dvdid").groupBy("dvdtitle").agg(F.sum("_s").cast("bigint").alias("stock_sum"))
+    dvds = Relationship(dim_dvd, "dvdid", "dvdid", ("dvdtitle",))
+    by_title = star_query(fact_inventory, [dvds], ["dvdtitle"], {"stock_sum": "dvdpercentagestock"})
+    by_title = by_title.withColumn("stock_sum", F.col("stock_sum").cast("bigint"))
     order = [F.col("stock_sum").desc_nulls_last(), F.col("dvdtitle").asc_nulls_last()]
     return ranked_top(by_title, order, n, "title_rank").select("title_rank", "dvdtitle", "stock_sum")
 
@@ -43,17 +51,17 @@ def member_genre_ratings(
     years: tuple[int, int] = (2015, 2030),
 ) -> DataFrame:
     """One member's summed monthly average ratings by year, month label and genre name."""
-    months = checked_broadcast(dim_month.select("monthid", "year", "month"))
-    names = checked_broadcast(genre.select("genreid", "genrename"))
-    rows = (
-        fact_review.filter(F.col("memberid") == F.lit(memberid))
-        .join(months, "monthid")
-        .filter(F.col("year").between(years[0], years[1]))
-        .join(names, "genreid", "left")
+    months = Relationship(dim_month, "monthid", "monthid", ("year", "month"))
+    genres = Relationship(genre, "genreid", "genreid", ("genrename",))
+    member_rows = fact_review.filter(F.col("memberid") == F.lit(memberid))
+    sums = star_query(member_rows, [months, genres], ["year", "month", "genrename"], {"rating_sum": "avg_rating"})
+    return sums.filter(F.col("year").between(years[0], years[1])).select(
+        F.lit(memberid).cast("bigint").alias("memberid"),
+        F.col("year").cast("bigint").alias("year"),
+        "month",
+        "genrename",
+        F.col("rating_sum").cast("decimal(38,2)").alias("rating_sum"),
     )
-    return rows.groupBy("year", "month", "genrename").agg(
-        F.sum("avg_rating").cast("decimal(38,2)").alias("rating_sum")
-    ).select(F.lit(memberid).cast("bigint").alias("memberid"), F.col("year").cast("bigint"), "month", "genrename", "rating_sum")
 
 
 def member_value_by_state(fact_grain: DataFrame, states: DataFrame) -> DataFrame:
@@ -62,11 +70,12 @@ def member_value_by_state(fact_grain: DataFrame, states: DataFrame) -> DataFrame
     Reads the per-member grain: each member adds ``membervalue * fact_rows``,
     which is its value summed over its rental-by-payment rows.
     """
-    names = checked_broadcast(states.select("stateid", "statename"))
-    rows = fact_grain.filter(F.col("fact_rows") > 0).join(names, "stateid")
-    return rows.groupBy("statename").agg(
-        F.sum(F.col("membervalue") * F.col("fact_rows")).cast("decimal(38,0)").alias("member_value_sum")
+    weighted = fact_grain.filter(F.col("fact_rows") > 0).withColumn(
+        "_value_rows", F.col("membervalue") * F.col("fact_rows")
     )
+    names = Relationship(states, "stateid", "stateid", ("statename",))
+    sums = star_query(weighted, [names], ["statename"], {"member_value_sum": "_value_rows"})
+    return sums.select("statename", F.col("member_value_sum").cast("decimal(38,0)").alias("member_value_sum"))
 
 
 def most_valuable_members(

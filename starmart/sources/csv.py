@@ -22,6 +22,9 @@ from starmart.functions.columns import strip_literal
 # Text form of timestamps in the staged files.
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
+# Shape a raw timestamp field must have: yyyy-MM-dd HH:mm:ss[.ffffff].
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+
 # Marker the parser substitutes for an empty unquoted field, so that it reads
 # as NULL while a quoted empty field ("") stays the empty string.
 _UNQUOTED_EMPTY = "\u0000"
@@ -66,7 +69,8 @@ def _parse_field(text, type_name: str):
         value = F.when(~empty, text.try_cast("bigint"))
         ok = ok & (empty | value.isNotNull())
     elif type_name == TS:
-        value = F.when(~empty, text.try_cast("timestamp_ntz"))
+        shaped = text.rlike(TIMESTAMP_TEXT)
+        value = F.when(~empty & shaped, text.try_cast("timestamp_ntz"))
         ok = empty | value.isNotNull()
     elif type_name == STR:
         value = F.when(~empty, text)

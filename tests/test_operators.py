@@ -123,3 +123,39 @@ def test_tolerant_csv_lines(spark, scratch_dir):
     rows, rejects = load_csv_tolerant(spark, path, RATING)
     assert sorted(tuple(r) for r in rows.collect()) == [(1, "G", '"ok"'), (3, "R", None)]
     assert sorted(r.raw_line for r in rejects.collect()) == sorted(["id,n,d", '2,PG,"a, b"', "x,Q,z", "5,S"])
+
+
+def test_export_csv_continues_past_a_failed_table(spark, scratch_dir):
+    from starmart.sources.files import export_csv
+
+    def broken():
+        raise RuntimeError("made-up failure for the test")
+
+    tables = {
+        "a": lambda: spark.createDataFrame([(1, "x,y"), (2, None)], "id bigint, s string"),
+        "missing": broken,
+        "b": lambda: spark.createDataFrame([(3, "")], "id bigint, s string"),
+    }
+    status = {r.table_name: (r.status, r.row_count) for r in export_csv(spark, tables, f"{scratch_dir}/lake").collect()}
+    assert status == {"a": ("ok", 2), "missing": ("failed", None), "b": ("ok", 1)}
+    back = spark.read.option("header", "true").csv(f"{scratch_dir}/lake/a")
+    assert sorted(r.s or "" for r in back.collect()) == ["", "x,y"]
+
+
+def test_tolerant_csv_timestamps_must_be_complete(spark, scratch_dir):
+    from starmart.sources.schemas import DVDREVIEW
+
+    path = f"{scratch_dir}/reviews.csv"
+    # Made-up review lines for the test.
+    lines = [
+        "1,2,3,2020-01-01 10:00:00,ok",
+        "1,2,,2020-01-01 10:00:00.5,",
+        "1,2,3,2019,short date",
+        "1,2,3,,no date",
+        "1,,3,,missing dvd",
+    ]
+    with open(path, "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+    rows, rejects = load_csv_tolerant(spark, path, DVDREVIEW)
+    assert sorted(r.comment or "" for r in rows.collect()) == ["", "no date", "ok"]
+    assert sorted(r.raw_line for r in rejects.collect()) == sorted([lines[2], lines[4]])
