@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 
 from starmart.plans import checks, dimensions, facts, staging
 from starmart.sources.tables import TableStore
@@ -33,8 +33,6 @@ BUILD_ORDER = [
     "quality_report",
 ]
 
-ROW_COUNTS = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())])
-
 
 class BuildStopped(RuntimeError):
     """Raised when a build is asked to stop after a given model."""
@@ -106,5 +104,16 @@ def build_warehouse(
 
 
 def row_counts(spark: SparkSession, store: TableStore, names) -> DataFrame:
-    """Rows held by each stored table; Parquet footers answer the counts."""
-    return spark.createDataFrame([(n, store.read(n).count()) for n in names], ROW_COUNTS)
+    """Rows held by each stored table, as one lazy union of per-table counts.
+
+    Each count reads only Parquet footers, and all of them run in one job when
+    the result is used.
+    """
+    parts = [
+        store.read(n).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
+        for n in names
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
