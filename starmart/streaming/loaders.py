@@ -17,6 +17,7 @@ import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from starmart.plans.staging import stg_dvdreview_since
 from starmart.sources.schemas import TableSpec
@@ -60,6 +61,15 @@ def load_new_files(
         .trigger(availableNow=True)
         .start()
     )
+    run_until_done(query, stop_after_batches)
+
+
+def run_until_done(query: StreamingQuery, stop_after_batches: int | None = None) -> None:
+    """Wait for an available-now query; optionally stop it after some micro-batches.
+
+    The stop is an operator's stop: the query ends wherever it is, and the next
+    run resumes from the progress saved in its checkpoint.
+    """
     if stop_after_batches is not None:
         while query.isActive:
             finished = [p for p in query.recentProgress if p.get("numInputRows", 0) > 0]
@@ -82,6 +92,7 @@ def stream_review_staging(
     checkpoint_dir: str,
     files_per_batch: int = 1,
     after_batch: BatchHook | None = None,
+    stop_after_batches: int | None = None,
 ) -> None:
     """Stage streamed reviews into ``target_dir`` with the since-latest-date rule.
 
@@ -104,4 +115,4 @@ def stream_review_staging(
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination()
+    run_until_done(query, stop_after_batches)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from starmart.operators.history import latest_row_per_group
 from starmart.plans.staging import MEMBER_COLS, members_snapshot
 from starmart.sources.schemas import DVD_DAILY_STOCK, MEMBERS, TableSpec
-from starmart.streaming.loaders import BatchHook, file_stream
+from starmart.streaming.loaders import BatchHook, file_stream, run_until_done
 
 STOCK_VALUES = ["dvdquantityonhand", "dvdquantityonrent", "dvdquantitylost"]
 
@@ -54,6 +54,7 @@ def _maintain(
     rebuild: Callable[[DataFrame], DataFrame],
     files_per_batch: int,
     after_batch: BatchHook | None,
+    stop_after_batches: int | None,
 ) -> None:
     def apply(batch: DataFrame, epoch: int) -> None:
         keyed = add_key(batch).withColumn("epoch", F.lit(epoch))
@@ -84,7 +85,7 @@ def _maintain(
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination()
+    run_until_done(query, stop_after_batches)
 
 
 def _month(df: DataFrame) -> DataFrame:
@@ -102,6 +103,7 @@ def maintain_month_end_stock(
     root: str,
     files_per_batch: int = 1,
     after_batch: BatchHook | None = None,
+    stop_after_batches: int | None = None,
 ) -> None:
     """Keep ``<root>/month_end_stock`` current while daily stock files stream in.
 
@@ -109,7 +111,7 @@ def maintain_month_end_stock(
     """
     _maintain(
         spark, source_dir, DVD_DAILY_STOCK, f"{root}/_input_log", f"{root}/month_end_stock",
-        f"{root}/_checkpoint", "monthid", _month, _month_end, files_per_batch, after_batch,
+        f"{root}/_checkpoint", "monthid", _month, _month_end, files_per_batch, after_batch, stop_after_batches,
     )
 
 
@@ -132,6 +134,7 @@ def maintain_members_snapshot(
     root: str,
     files_per_batch: int = 1,
     after_batch: BatchHook | None = None,
+    stop_after_batches: int | None = None,
 ) -> None:
     """Keep the type-2 member history in ``<root>/members_snapshot`` current.
 
@@ -140,7 +143,7 @@ def maintain_members_snapshot(
     """
     _maintain(
         spark, source_dir, MEMBERS, f"{root}/_input_log", f"{root}/members_snapshot",
-        f"{root}/_checkpoint", "bucket", _bucket, _history, files_per_batch, after_batch,
+        f"{root}/_checkpoint", "bucket", _bucket, _history, files_per_batch, after_batch, stop_after_batches,
     )
 
 
