@@ -98,3 +98,15 @@ def test_tier_case_without_match_is_null(spark):
     df = spark.createDataFrame([(5,), (150,), (400,)], "v int")
     t = C.tier_case([(F.col("v") >= 300, "high"), (F.col("v") < 100, "low")])
     assert [r.t for r in df.select(t.alias("t")).collect()] == ["low", None, "high"]
+
+
+def test_size_for_input_sets_partitions(spark):
+    from starmart.session import size_for_input
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        n = size_for_input(spark, 10 * 1024**4)
+        assert n == 10 * 1024**4 // (128 * 1024**2)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(n)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
