@@ -68,6 +68,7 @@ def skew_safe_join(
     salts: int = 32,
     min_share: float = 0.01,
     salt_from: Sequence[str] | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Equi-join where a few keys of ``big`` may hold a large share of its rows.
 
@@ -78,6 +79,11 @@ def skew_safe_join(
     per key; each hot key costs ``salts`` copies of its ``small`` rows. The
     result equals the plain join exactly: every pair still meets once.
     ``how`` is 'inner' or 'left' (``big`` on the left).
+
+    ``partitions`` fixes the number of join partitions. Use it when the join
+    multiplies rows (many ``small`` rows per key): adaptive execution sizes
+    partitions by the shuffled *input*, and would otherwise squeeze a large
+    output into a few tasks.
     """
     keys = list(keys)
     hot = F.broadcast(hot_keys(big, keys, min_share).withColumn("_hot", F.lit(True)))
@@ -90,6 +96,9 @@ def skew_safe_join(
         "_salt",
         F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
     ).drop("_hot")
+    if partitions:
+        salted_big = salted_big.repartition(partitions, *keys, "_salt")
+        spread_small = spread_small.repartition(partitions, *keys, "_salt")
     return salted_big.join(spread_small, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -217,37 +217,34 @@ def _value_pairs(df: DataFrame) -> DataFrame:
 def profile_table(df: DataFrame, table_name: str, exact: bool = True) -> DataFrame:
     """Row count, and per column the non-NULL and distinct value counts.
 
-    Both variants unpivot the table to (column, value) pairs so that one grouped
-    aggregation serves every column. Exact counts take distinct pairs:
-    map-side combining keeps a hot value (a third of a column, say) to one row
-    per map task. With ``exact=False`` each column's values feed one
-    HyperLogLog++ sketch (``approx_count_distinct``, 1% relative standard
-    deviation) and only the sketches are shuffled, giving ``distinct_estimate``.
+    The table is unpivoted once to (column, value) pairs of its non-NULL cells,
+    so one grouped aggregation serves every column: grouping by (column, value)
+    gives each column's distinct values and, summed, its non-NULL count. Map-side
+    combining keeps a hot value (a third of a column, say) to one row per map
+    task. With ``exact=False`` each column's values feed one HyperLogLog++
+    sketch (``approx_count_distinct``, 1% relative standard deviation) and only
+    the sketches are shuffled, giving ``distinct_estimate``.
     """
+    spark = df.sparkSession
     cols = df.columns
-    base = df.agg(
-        F.count(F.lit(1)).alias("row_count"),
-        *[F.count(F.col(c)).alias(f"_nn_{i}") for i, c in enumerate(cols)],
-    )
-    counts = base.select(
-        "row_count",
-        F.expr(
-            "stack({n}, {args}) as (column_name, non_null)".format(
-                n=len(cols), args=", ".join(f"'{c}', `_nn_{i}`" for i, c in enumerate(cols))
-            )
-        ),
-    )
+    row_count = df.agg(F.count(F.lit(1))).scalar()
     pairs = _value_pairs(df)
     if exact:
-        distinct = pairs.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("_d"))
+        per_value = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
+        stats = per_value.groupBy("column_name").agg(
+            F.sum("_n").alias("_nn"), F.count(F.lit(1)).alias("_d")
+        )
         name, dtype = "distinct_values", "bigint"
     else:
-        distinct = pairs.groupBy("column_name").agg(F.approx_count_distinct("value", 0.01).alias("_d"))
+        stats = pairs.groupBy("column_name").agg(
+            F.count(F.lit(1)).alias("_nn"), F.approx_count_distinct("value", 0.01).alias("_d")
+        )
         name, dtype = "distinct_estimate", "double"
-    return counts.join(distinct, "column_name", "left").select(
+    names = spark.createDataFrame([(c,) for c in cols], "column_name string")
+    return names.join(F.broadcast(stats), "column_name", "left").select(
         F.lit(table_name).alias("table_name"),
         "column_name",
-        F.col("row_count").cast("bigint").alias("row_count"),
-        F.col("non_null").cast("bigint").alias("non_null"),
+        row_count.cast("bigint").alias("row_count"),
+        F.coalesce(F.col("_nn"), F.lit(0)).cast("bigint").alias("non_null"),
         F.coalesce(F.col("_d"), F.lit(0)).cast(dtype).alias(name),
     )

@@ -109,7 +109,12 @@ def fact_member(
     """One row per (current member, rental row, payment row) with value and discount."""
     mp = _with_run_date(values, dim_date, as_of).join(payment.select("memberid", "paymentid"), "memberid")
     rentals = _rentals_with_dvd(rental, dvd)
-    rows = skew_safe_join(rentals, mp, ["memberid"], salt_from=["rentalid", "dvdid", "rentalrequestdate"])
+    # Each rental meets all of its member's payments, so the join's output is a
+    # multiple of its input: its partitions are fixed, not coalesced by input size.
+    partitions = int(rental.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = skew_safe_join(
+        rentals, mp, ["memberid"], salt_from=["rentalid", "dvdid", "rentalrequestdate"], partitions=partitions
+    )
     return rows.select(
         "memberid", "dvdid", "stateid", "paymentid", "membershipid", "dateid", *_fact_measures()
     )
