@@ -39,6 +39,11 @@ def src(spark: SparkSession, root: str, name: str) -> DataFrame:
     return scan_table(spark, root, name)
 
 
+def sources(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Every raw source table under ``root``, typed."""
+    return {n: src(spark, root, n) for n in RAW_TABLES}
+
+
 def _store(spark: SparkSession, name: str) -> TableStore:
     return TableStore(spark, new_work_dir(spark, name))
 
@@ -310,8 +315,13 @@ def quality_report_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """Run the nine data tests and write their results as a table."""
-    return _stored(spark, "quality_report", quality_report_rows(spark, root))
+    """The nine data tests as the nightly build runs them: after the facts, stored as a table.
+
+    ``quality_report_rows`` computes the same rows directly from the sources.
+    """
+    store = _store(spark, "warehouse")
+    build_warehouse(spark, sources(spark, root), store, AS_OF)
+    return store.read("quality_report")
 
 
 def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -376,11 +386,6 @@ def stg_dvdreview_latest_batch(spark: SparkSession, root: str, runs: int = 3) ->
 # --- nightly build ---------------------------------------------------------------------
 
 
-def sources(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Every raw source table under ``root``, typed."""
-    return {n: src(spark, root, n) for n in RAW_TABLES}
-
-
 def warehouse_build(spark: SparkSession, root: str) -> DataFrame:
     """One nightly build into a fresh warehouse folder; row count of every written table."""
     store = _store(spark, "warehouse")
