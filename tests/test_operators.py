@@ -159,3 +159,26 @@ def test_tolerant_csv_timestamps_must_be_complete(spark, scratch_dir):
     rows, rejects = load_csv_tolerant(spark, path, DVDREVIEW)
     assert sorted(r.comment or "" for r in rows.collect()) == ["", "no date", "ok"]
     assert sorted(r.raw_line for r in rejects.collect()) == sorted([lines[2], lines[4]])
+
+
+def test_most_valuable_members_ranks_before_exclusion(spark):
+    from decimal import Decimal
+
+    from starmart.plans.reports import most_valuable_members
+
+    grain = spark.createDataFrame(
+        [(m, Decimal(m), 2 if m != 3 else 0) for m in range(1, 13)] + [(13, None, 5)],
+        "memberid bigint, discount decimal(38,2), fact_rows bigint",
+    )
+    # Made-up member names for the test; member 12 has two versions with different surnames.
+    dims = spark.createDataFrame(
+        [(f"F{m}", m, f"L{m}") for m in range(1, 14)] + [("F12", 12, "Lnew")],
+        "memberfirstname string, memberid bigint, memberlastname string",
+    )
+    top = most_valuable_members(grain, dims, 10).orderBy("value_rank").collect()
+    assert [(r.value_rank, r.memberid, r.memberlastname) for r in top[:3]] == [(1, 12, "L12"), (2, 12, "Lnew"), (3, 11, "L11")]
+    assert len(top) == 10 and all(r.memberid not in (3, 13) for r in top)
+    kept = most_valuable_members(grain, dims, 10, exclude=[("F12", 12, "Lnew"), ("F11", 11, "L11")]).collect()
+    assert len(kept) == 8
+    assert sorted(r.value_rank for r in kept) == [1, 4, 5, 6, 7, 8, 9, 10]
+    assert {r.memberid: r.discount_sum for r in kept}[12] == Decimal("24.00")
