@@ -214,37 +214,52 @@ def _value_pairs(df: DataFrame) -> DataFrame:
     return pairs.filter(F.col("value").isNotNull())
 
 
-def profile_table(df: DataFrame, table_name: str, exact: bool = True) -> DataFrame:
-    """Row count, and per column the non-NULL and distinct value counts.
-
-    The table is unpivoted once to (column, value) pairs of its non-NULL cells,
-    so one grouped aggregation serves every column: grouping by (column, value)
-    gives each column's distinct values and, summed, its non-NULL count. Map-side
-    combining keeps a hot value (a third of a column, say) to one row per map
-    task. With ``exact=False`` each column's values feed one HyperLogLog++
-    sketch (``approx_count_distinct``, 1% relative standard deviation) and only
-    the sketches are shuffled, giving ``distinct_estimate``.
+def profile_tables(tables: Mapping[str, DataFrame], exact: bool = True) -> DataFrame:
+    """Row count, and per column the non-NULL and distinct value counts, of every table.
+
+    All tables are unpivoted to (table, column, value) triples of their
+    non-NULL cells, and one grouped aggregation serves every column of every
+    table: grouping by (table, column, value) gives the distinct values and,
+    summed, the non-NULL counts. Map-side combining keeps a hot value (a third
+    of a column, say) to one row per map task, and only one shuffle runs for the
+    whole profile. With ``exact=False`` each column's values feed one
+    HyperLogLog++ sketch (``approx_count_distinct``, 1% relative standard
+    deviation) and only the sketches are shuffled, giving ``distinct_estimate``.
+    The per-column results (one row per column) are joined to the column list
+    so that a column with no value still gets a row.
     """
-    spark = df.sparkSession
-    cols = df.columns
-    row_count = df.agg(F.count(F.lit(1))).scalar()
-    pairs = _value_pairs(df)
+    frames = list(tables.items())
+    spark = frames[0][1].sparkSession
+    pairs = None
+    counts = None
+    for name, df in frames:
+        p = _value_pairs(df).select(F.lit(name).alias("table_name"), "column_name", "value")
+        c = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        pairs = p if pairs is None else pairs.unionByName(p)
+        counts = c if counts is None else counts.unionByName(c)
+    keys = ["table_name", "column_name"]
     if exact:
-        per_value = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
-        stats = per_value.groupBy("column_name").agg(
-            F.sum("_n").alias("_nn"), F.count(F.lit(1)).alias("_d")
-        )
+        per_value = pairs.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_n"))
+        stats = per_value.groupBy(*keys).agg(F.sum("_n").alias("_nn"), F.count(F.lit(1)).alias("_d"))
         name, dtype = "distinct_values", "bigint"
     else:
-        stats = pairs.groupBy("column_name").agg(
+        stats = pairs.groupBy(*keys).agg(
             F.count(F.lit(1)).alias("_nn"), F.approx_count_distinct("value", 0.01).alias("_d")
         )
         name, dtype = "distinct_estimate", "double"
-    names = spark.createDataFrame([(c,) for c in cols], "column_name string")
-    return names.join(F.broadcast(stats), "column_name", "left").select(
-        F.lit(table_name).alias("table_name"),
+    columns = spark.createDataFrame(
+        [(t, c) for t, df in frames for c in df.columns], "table_name string, column_name string"
+    )
+    out = columns.join(F.broadcast(counts), "table_name").join(F.broadcast(stats), keys, "left")
+    return out.select(
+        "table_name",
         "column_name",
-        row_count.cast("bigint").alias("row_count"),
+        F.col("row_count").cast("bigint").alias("row_count"),
         F.coalesce(F.col("_nn"), F.lit(0)).cast("bigint").alias("non_null"),
         F.coalesce(F.col("_d"), F.lit(0)).cast(dtype).alias(name),
     )
+
+
+def profile_table(df: DataFrame, table_name: str, exact: bool = True) -> DataFrame:
+    """``profile_tables`` for a single table."""
+    return profile_tables({table_name: df}, exact)

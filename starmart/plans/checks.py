@@ -164,8 +164,4 @@ def check_constraints(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def profile_tables(tables: Mapping[str, DataFrame], exact: bool = True) -> DataFrame:
     """Profile of every table: row count and per-column non-NULL and distinct counts."""
-    parts = [q.profile_table(df, name, exact) for name, df in tables.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return q.profile_tables(tables, exact)
