@@ -398,3 +398,7 @@ def member_activity_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_rentals_by_genre(spark: SparkSession, root: str) -> DataFrame:
     return reports.monthly_rentals_by_genre(src(spark, root, "rental"), src(spark, root, "dvd"), src(spark, root, "genre"))
+
+
+def payment_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return reports.payment_coverage_gaps(src(spark, root, "payment"))

@@ -17,6 +17,7 @@ from starmart.operators.star import (
     ranked_top,
     star_query,
     top_rows,
+    with_next_row,
 )
 from starmart.plans.facts import discount_offer, member_value
 
@@ -347,3 +348,31 @@ def monthly_rentals_by_genre(rental: DataFrame, dvd: DataFrame, genre: DataFrame
     return keyed.groupBy("genreid", "genrename", "monthid").agg(
         F.count(F.lit(1)).alias("rentals"), F.count_distinct("memberid").alias("members")
     )
+
+
+def payment_coverage_gaps(payment: DataFrame) -> DataFrame:
+    """Uncovered days between a member's paid-until date and their next payment.
+
+    Copies of a payment row count once (rows equal in ``paymentid`` are copies).
+    A member's payments with a paid date are taken in (paid date, payment id)
+    order; for each payment and the next one, ``gap_days`` is the number of days
+    from the paid-until date to the next paid date. Only positive gaps are
+    returned; a payment with no paid-until date opens no gap. Columns: memberid,
+    paymentid, amountpaiduntildate, next_paymentid, next_amountpaiddate,
+    gap_days.
+    """
+    paid = payment.dropDuplicates(["paymentid"]).filter(F.col("amountpaiddate").isNotNull()).select(
+        "memberid", "paymentid", "amountpaiddate", "amountpaiduntildate"
+    )
+    pairs = with_next_row(
+        paid, "memberid", [F.col("amountpaiddate").asc(), F.col("paymentid").asc()], ["paymentid", "amountpaiddate"]
+    )
+    gap = F.datediff(F.to_date("next_amountpaiddate"), F.to_date("amountpaiduntildate"))
+    return pairs.select(
+        "memberid",
+        "paymentid",
+        "amountpaiduntildate",
+        "next_paymentid",
+        "next_amountpaiddate",
+        gap.cast("bigint").alias("gap_days"),
+    ).filter(F.col("gap_days") > 0)

@@ -452,6 +452,16 @@ FACT_MEMBER_GRAIN_SQL = f"""WITH {FACT_MEMBER_CTE}
 SELECT memberid, stateid, membershipid, dateid, membershipcost, membervalue, discount, count(*) AS fact_rows
 FROM fact_member GROUP BY ALL"""
 
+PAYMENT_COVERAGE_GAPS_SQL = """WITH p AS (SELECT DISTINCT * FROM payment WHERE amountpaiddate IS NOT NULL),
+s AS (
+  SELECT memberid, paymentid, amountpaiduntildate,
+         lead(paymentid) OVER w AS next_paymentid, lead(amountpaiddate) OVER w AS next_amountpaiddate
+  FROM p WINDOW w AS (PARTITION BY memberid ORDER BY amountpaiddate, paymentid)
+)
+SELECT *, date_diff('day', CAST(amountpaiduntildate AS DATE), CAST(next_amountpaiddate AS DATE)) AS gap_days
+FROM s
+WHERE date_diff('day', CAST(amountpaiduntildate AS DATE), CAST(next_amountpaiddate AS DATE)) > 0"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "stg_date": STG_DATE_SQL,
@@ -495,6 +505,7 @@ REFERENCE_SQL = {
     "stg_dvdreview_latest_batch": STG_DVDREVIEW_LATEST_BATCH_SQL,
     "member_activity_by_month": MEMBER_ACTIVITY_BY_MONTH_SQL,
     "stg_month": STG_MONTH_SQL,
+    "payment_coverage_gaps": PAYMENT_COVERAGE_GAPS_SQL,
     "fact_member_grain": FACT_MEMBER_GRAIN_SQL,
     "monthly_rentals_by_genre": MONTHLY_RENTALS_BY_GENRE_SQL,
 }
