@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import is_blank
+from starmart.operators.sets import union_all
 from starmart.sources.schemas import TableSpec
 
 
@@ -117,10 +118,7 @@ def quality_report(tables: Mapping[str, DataFrame], checks: Sequence[RowCheck |
         if isinstance(chk, UniqueCheck):
             dup = check_unique(tables[chk.table], [chk.column])
             parts.append(dup.agg(F.count(F.lit(1)).alias("failures")).select(F.lit(chk.name).alias("check_name"), "failures"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(
+    return union_all(parts).select(
         "check_name",
         F.col("failures").cast("bigint").alias("failures"),
         F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail")).alias("status"),
@@ -180,10 +178,7 @@ def check_constraints(
                 F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), F.lit("foreign_key").alias("rule"), "failures"
             )
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(
+    return union_all(parts).select(
         "table_name", "column_name", "rule", F.col("failures").cast("bigint").alias("failures")
     ).filter("failures > 0")
 
@@ -230,13 +225,13 @@ def profile_tables(tables: Mapping[str, DataFrame], exact: bool = True) -> DataF
     """
     frames = list(tables.items())
     spark = frames[0][1].sparkSession
-    pairs = None
-    counts = None
-    for name, df in frames:
-        p = _value_pairs(df).select(F.lit(name).alias("table_name"), "column_name", "value")
-        c = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
-        pairs = p if pairs is None else pairs.unionByName(p)
-        counts = c if counts is None else counts.unionByName(c)
+    pairs = union_all(
+        _value_pairs(df).select(F.lit(name).alias("table_name"), "column_name", "value") for name, df in frames
+    )
+    counts = union_all(
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        for name, df in frames
+    )
     keys = ["table_name", "column_name"]
     if exact:
         per_value = pairs.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_n"))

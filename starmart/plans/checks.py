@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.columns import is_blank, run_clock
 from starmart.operators import quality as q
+from starmart.operators.sets import union_all
 from starmart.sources.schemas import SPECS
 
 STOCK_COLUMNS = ["dvdquantityonhand", "dvdquantityonrent", "dvdquantitylost"]
@@ -91,10 +92,7 @@ def duplicate_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
                 F.col("occurrences").cast("bigint").alias("occurrences"),
             )
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def blank_strings(dvd: DataFrame, members: DataFrame) -> DataFrame:
@@ -140,10 +138,7 @@ def orphan_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     parts = [
         q.orphan_values(tables[ct], cc, tables[pt], pc, f"{ct}.{cc}") for ct, cc, pt, pc in FOREIGN_KEYS
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def invalid_membership_payments(stg_payment: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.plans import checks, dimensions, facts, staging
+from starmart.operators.sets import union_all
 from starmart.sources.tables import TableStore
 
 # Every table the build writes, in build order.
@@ -113,7 +114,4 @@ def row_counts(spark: SparkSession, store: TableStore, names) -> DataFrame:
         store.read(n).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
         for n in names
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)

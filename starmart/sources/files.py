@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart.operators.sets import union_all
 from starmart.sources.csv import write_csv
 
 
@@ -32,10 +33,7 @@ def list_stage(spark: SparkSession, root: str, tables: list[str]) -> DataFrame:
                 F.col("modificationTime").alias("modified"),
             )
         )
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return union_all(frames)
 
 
 def extract_jdbc(

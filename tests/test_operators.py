@@ -6,6 +6,7 @@ import datetime as dt
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -196,3 +197,16 @@ def test_with_next_row_equals_lead(spark):
     w = Window.partitionBy("k").orderBy(*order)
     want = {r.id: r.n for r in df.withColumn("n", F.lead("id").over(w)).collect()}
     assert got == want
+
+
+def test_union_all_keeps_every_row_of_every_frame(spark):
+    from starmart.operators.sets import union_all
+
+    for n in range(1, 8):
+        frames = [spark.createDataFrame([(i, j) for j in range(i + 1)], "a int, b int") for i in range(n)]
+        # Column order differs between frames; rows are matched by name.
+        frames = [f.select("b", "a") if i % 2 else f for i, f in enumerate(frames)]
+        got = sorted(tuple(r) for r in union_all(frames).select("a", "b").collect())
+        assert got == sorted((i, j) for i in range(n) for j in range(i + 1))
+    with pytest.raises(ValueError):
+        union_all([])
