@@ -120,6 +120,28 @@ def with_next_row(
     return joined.drop("_nk", "_nseq", "_seq")
 
 
+def nearest_rank_percentiles(hist: DataFrame, key: str, value: str, count: str, percents: Mapping[str, int]) -> DataFrame:
+    """Exact nearest-rank percentiles of ``value`` per ``key`` from a histogram.
+
+    ``hist`` holds one row per (key, value) with ``count`` rows of that value.
+    The p-th percentile is the smallest value whose running count reaches
+    ``p / 100`` of the key's rows. The running count is a window over one key's
+    distinct values, so its size is bounded by the value domain (days here),
+    not by how many rows the key holds.
+    """
+    running = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(key)
+    cum = hist.select(
+        key, value, F.sum(count).over(running).alias("_cum"), F.sum(count).over(whole).alias("_tot")
+    )
+    return cum.groupBy(key).agg(
+        *[
+            F.min(F.when(F.col("_cum") * 100 >= F.col("_tot") * p, F.col(value))).alias(name)
+            for name, p in percents.items()
+        ]
+    )
+
+
 def top_n_groups(df: DataFrame, dim: str, measure: str, n: int) -> DataFrame:
     """Rows of the ``n`` groups of ``dim`` with the highest ``sum(measure)``."""
     sums = df.groupBy(dim).agg(F.sum(measure).alias("_sum"))

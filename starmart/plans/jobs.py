@@ -402,3 +402,7 @@ def monthly_rentals_by_genre(spark: SparkSession, root: str) -> DataFrame:
 
 def payment_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
     return reports.payment_coverage_gaps(src(spark, root, "payment"))
+
+
+def rental_turnaround_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return reports.rental_turnaround_by_month(src(spark, root, "rental"))

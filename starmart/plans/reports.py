@@ -13,6 +13,7 @@ from starmart.operators.star import (
     Relationship,
     exclude_tuples,
     global_row_number,
+    nearest_rank_percentiles,
     rank_within,
     ranked_top,
     star_query,
@@ -332,6 +333,56 @@ def member_activity_by_month(rental: DataFrame) -> DataFrame:
     )
 
 
+def rental_turnaround_by_month(rental: DataFrame) -> DataFrame:
+    """How fast rentals ship and come back, per request month, for fulfilment planning.
+
+    Copies of a rental row count once (rows equal in ``rentalid`` are copies);
+    rentals without a request date are left out. Columns: monthid, rentals,
+    shipped, returned, returned_before_shipped (returned earlier than shipped,
+    a data fault worth watching), avg_days_to_ship (calendar days from request
+    to shipping, over rentals shipped on or after the request), avg_days_out
+    (calendar days from shipping to return, over rentals returned on or after
+    shipping), and median_days_out / p90_days_out, the exact nearest-rank 50th
+    and 90th percentiles of days out. Means are rounded half up to 2 places;
+    a month with no such rental has NULL there.
+
+    Every measure is a per-month aggregate that combines map-side; the
+    percentiles come from a (month, days out) histogram, so a month holding a
+    third of all rentals never gathers its rows in one task.
+    """
+    rentals = rental.dropDuplicates(["rentalid"]).filter(F.col("rentalrequestdate").isNotNull())
+    req, ship, ret = F.col("rentalrequestdate"), F.col("rentalshippeddate"), F.col("rentalreturneddate")
+    keyed = rentals.select(
+        (F.year(req) * 100 + F.month(req)).cast("bigint").alias("monthid"),
+        ship.isNotNull().alias("_shipped"),
+        ret.isNotNull().alias("_returned"),
+        (ret < ship).alias("_early"),
+        F.when(ship >= req, F.datediff(F.to_date(ship), F.to_date(req))).alias("_to_ship"),
+        F.when(ret >= ship, F.datediff(F.to_date(ret), F.to_date(ship))).alias("_out"),
+    )
+    totals = keyed.groupBy("monthid").agg(
+        F.count(F.lit(1)).alias("rentals"),
+        F.count_if("_shipped").alias("shipped"),
+        F.count_if("_returned").alias("returned"),
+        F.count_if(F.coalesce("_early", F.lit(False))).alias("returned_before_shipped"),
+        F.sum("_to_ship").alias("_ss"),
+        F.count("_to_ship").alias("_cs"),
+        F.sum("_out").alias("_so"),
+        F.count("_out").alias("_co"),
+    )
+    hist = keyed.filter(F.col("_out").isNotNull()).groupBy("monthid", "_out").agg(F.count(F.lit(1)).alias("_n"))
+    ranks = nearest_rank_percentiles(hist, "monthid", "_out", "_n", {"median_days_out": 50, "p90_days_out": 90})
+    return totals.join(ranks, "monthid", "left").select(
+        "monthid",
+        "rentals",
+        *[F.col(c).cast("bigint").alias(c) for c in ("shipped", "returned", "returned_before_shipped")],
+        decimal_ratio("_ss", "_cs", 2).cast("decimal(38,2)").alias("avg_days_to_ship"),
+        decimal_ratio("_so", "_co", 2).cast("decimal(38,2)").alias("avg_days_out"),
+        F.col("median_days_out").cast("bigint").alias("median_days_out"),
+        F.col("p90_days_out").cast("bigint").alias("p90_days_out"),
+    )
+
+
 def monthly_rentals_by_genre(rental: DataFrame, dvd: DataFrame, genre: DataFrame) -> DataFrame:
     """Rentals and renting members per genre and request month, for stock planning.
 

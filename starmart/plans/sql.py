@@ -462,6 +462,29 @@ SELECT *, date_diff('day', CAST(amountpaiduntildate AS DATE), CAST(next_amountpa
 FROM s
 WHERE date_diff('day', CAST(amountpaiduntildate AS DATE), CAST(next_amountpaiddate AS DATE)) > 0"""
 
+RENTAL_TURNAROUND_BY_MONTH_SQL = f"""WITH r AS ({_RENTALS_ONCE}),
+k AS (
+  SELECT CAST(year(rentalrequestdate) * 100 + month(rentalrequestdate) AS BIGINT) AS monthid,
+         rentalshippeddate IS NOT NULL AS shipped, rentalreturneddate IS NOT NULL AS ret,
+         coalesce(rentalreturneddate < rentalshippeddate, false) AS early,
+         CASE WHEN rentalshippeddate >= rentalrequestdate
+              THEN date_diff('day', CAST(rentalrequestdate AS DATE), CAST(rentalshippeddate AS DATE)) END AS ds,
+         CASE WHEN rentalreturneddate >= rentalshippeddate
+              THEN date_diff('day', CAST(rentalshippeddate AS DATE), CAST(rentalreturneddate AS DATE)) END AS d
+  FROM r
+),
+a AS (
+  SELECT monthid, count(*) AS rentals, count(*) FILTER (WHERE shipped) AS shipped,
+         count(*) FILTER (WHERE ret) AS returned, count(*) FILTER (WHERE early) AS returned_before_shipped,
+         sum(ds) AS ss, count(ds) AS cs, sum(d) AS s, count(d) AS c,
+         quantile_disc(d, 0.5) AS median_days_out, quantile_disc(d, 0.9) AS p90_days_out
+  FROM k GROUP BY monthid
+)
+SELECT monthid, rentals, shipped, returned, returned_before_shipped,
+       {MEAN_SQL.format(s='ss', c='cs')} AS avg_days_to_ship, {MEAN_SQL.format(s='s', c='c')} AS avg_days_out,
+       median_days_out, p90_days_out
+FROM a"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "stg_date": STG_DATE_SQL,
@@ -506,6 +529,7 @@ REFERENCE_SQL = {
     "member_activity_by_month": MEMBER_ACTIVITY_BY_MONTH_SQL,
     "stg_month": STG_MONTH_SQL,
     "payment_coverage_gaps": PAYMENT_COVERAGE_GAPS_SQL,
+    "rental_turnaround_by_month": RENTAL_TURNAROUND_BY_MONTH_SQL,
     "fact_member_grain": FACT_MEMBER_GRAIN_SQL,
     "monthly_rentals_by_genre": MONTHLY_RENTALS_BY_GENRE_SQL,
 }

@@ -210,3 +210,23 @@ def test_union_all_keeps_every_row_of_every_frame(spark):
         assert got == sorted((i, j) for i in range(n) for j in range(i + 1))
     with pytest.raises(ValueError):
         union_all([])
+
+
+def test_nearest_rank_percentiles_equal_sorted_lists(spark):
+    from starmart.operators.star import nearest_rank_percentiles
+
+    rnd = random.Random(5)
+    # Key 0 holds most rows; key 3 has a single value; values repeat often.
+    values = [(0 if rnd.random() < 0.6 else rnd.randint(1, 6), rnd.randint(0, 40)) for _ in range(4000)]
+    values += [(3, 17)]
+    hist = Counter(values)
+    df = spark.createDataFrame([(k, v, n) for (k, v), n in hist.items()], "k int, v int, n bigint")
+    got = {r["k"]: (r["p50"], r["p90"], r["p100"]) for r in nearest_rank_percentiles(
+        df, "k", "v", "n", {"p50": 50, "p90": 90, "p100": 100}
+    ).collect()}
+    want = {}
+    for k in {k for k, _ in values}:
+        xs = sorted(v for kk, v in values if kk == k)
+        n = len(xs)
+        want[k] = tuple(xs[-(-p * n // 100) - 1] for p in (50, 90, 100))
+    assert got == want
