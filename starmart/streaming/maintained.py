@@ -16,6 +16,14 @@ The recomputation lists and reads only the touched partitions' folders of the
 log, so a late row costs one partition's rebuild, and no row is ever dropped
 for being late. ``month_end_stock`` is partitioned by month; the member history
 by a hash bucket of the member id.
+
+The member history does not replay every logged extract on each micro-batch,
+which would make a long-running stream cost the square of its length: a batch
+whose extracts are all newer than every extract applied so far continues the
+stored versions of its buckets instead (applying an extract twice opens
+nothing, so a replayed batch is harmless). The newest applied extract time is
+recorded per epoch under ``_applied``. A late or undated extract, and a bucket
+with no stored folder, are rebuilt from the log as above.
 """
 
 from __future__ import annotations
@@ -26,8 +34,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.history import latest_row_per_group
+from starmart.operators.sets import union_all
 from starmart.plans.staging import MEMBER_COLS, members_snapshot
 from starmart.sources.schemas import DVD_DAILY_STOCK, MEMBERS, TableSpec
+from starmart.sources.tables import HadoopFS
 from starmart.streaming.loaders import BatchHook, file_stream, run_until_done
 
 STOCK_VALUES = ["dvdquantityonhand", "dvdquantityonrent", "dvdquantitylost"]
@@ -42,6 +52,14 @@ def _touched(batch: DataFrame, key: str) -> list:
     return [r[0] for r in batch.select(key).distinct().collect()]
 
 
+def _applied_until(spark: SparkSession, applied_dir: str, epoch: int):
+    """Latest input time applied by the micro-batches before ``epoch`` (None if none)."""
+    if not HadoopFS(spark).exists(applied_dir):
+        return None
+    done = spark.read.parquet(applied_dir).filter(F.col("epoch") < epoch)
+    return done.agg(F.max("applied_until")).first()[0]
+
+
 def _maintain(
     spark: SparkSession,
     source_dir: str,
@@ -55,7 +73,12 @@ def _maintain(
     files_per_batch: int,
     after_batch: BatchHook | None,
     stop_after_batches: int | None,
+    advance: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+    ts: str | None = None,
+    applied_dir: str | None = None,
 ) -> None:
+    fs = HadoopFS(spark)
+
     def apply(batch: DataFrame, epoch: int) -> None:
         keyed = add_key(batch).withColumn("epoch", F.lit(epoch))
         (
@@ -65,16 +88,42 @@ def _maintain(
             .parquet(log_dir)
         )
         touched = _touched(keyed, key)
-        if touched:
-            paths = [f"{log_dir}/{key}={v}" for v in touched]
-            logged = spark.read.option("basePath", log_dir).parquet(*paths).drop("epoch")
+        replay, carry_on = touched, []
+        if advance is not None and touched:
+            lo, hi, undated = keyed.agg(
+                F.min(ts), F.max(ts), F.count_if(F.col(ts).isNull())
+            ).first()
+            mark = _applied_until(spark, applied_dir, epoch)
+            # Input newer than everything applied continues the stored rows of
+            # its partitions; late or undated input, and partitions with no
+            # stored folder, are rebuilt from the whole log.
+            if mark is not None and lo is not None and lo > mark and not undated:
+                carry_on = [v for v in touched if fs.exists(f"{table_dir}/{key}={v}")]
+                replay = [v for v in touched if v not in carry_on]
+        parts = []
+        if replay:
+            paths = [f"{log_dir}/{key}={v}" for v in replay]
+            parts.append(rebuild(spark.read.option("basePath", log_dir).parquet(*paths).drop("epoch")))
+        if carry_on:
+            paths = [f"{table_dir}/{key}={v}" for v in carry_on]
+            stored = spark.read.option("basePath", table_dir).parquet(*paths)
+            parts.append(advance(stored, keyed.filter(F.col(key).isin(carry_on)).drop("epoch")))
+        if parts:
             (
-                rebuild(logged)
+                union_all(parts)
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(key)
                 .parquet(table_dir)
             )
+        if advance is not None and touched:
+            mark_row = spark.createDataFrame([(epoch, hi)], f"epoch bigint, applied_until {dict(keyed.dtypes)[ts]}")
+            (
+                mark_row.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("epoch")
+                .parquet(applied_dir)
+            )
         if after_batch is not None:
             after_batch(batch, epoch)
 
@@ -128,6 +177,10 @@ def _history(logged: DataFrame) -> DataFrame:
     return _bucket(members_snapshot(logged.drop("bucket")))
 
 
+def _continue_history(stored: DataFrame, extracts: DataFrame) -> DataFrame:
+    return _bucket(members_snapshot(extracts.drop("bucket"), stored.drop("bucket")))
+
+
 def maintain_members_snapshot(
     spark: SparkSession,
     source_dir: str,
@@ -138,12 +191,14 @@ def maintain_members_snapshot(
 ) -> None:
     """Keep the type-2 member history in ``<root>/members_snapshot`` current.
 
-    Extracts apply in ``extracted_at`` order whatever order they arrive in,
-    because every rebuild replays all logged extracts of the touched buckets.
+    Extracts apply in ``extracted_at`` order whatever order they arrive in: an
+    in-order batch continues the stored history of its buckets, and a batch
+    holding a late extract replays all logged extracts of the buckets it touches.
     """
     _maintain(
         spark, source_dir, MEMBERS, f"{root}/_input_log", f"{root}/members_snapshot",
         f"{root}/_checkpoint", "bucket", _bucket, _history, files_per_batch, after_batch, stop_after_batches,
+        advance=_continue_history, ts="extracted_at", applied_dir=f"{root}/_applied",
     )
 
 

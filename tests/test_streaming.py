@@ -11,9 +11,15 @@ from collections import Counter
 import pytest
 
 from starmart.operators.history import month_end_snapshot
-from starmart.sources.schemas import DVD_DAILY_STOCK, DVDREVIEW
+from starmart.plans.staging import members_snapshot
+from starmart.sources.schemas import DVD_DAILY_STOCK, DVDREVIEW, MEMBERS
 from starmart.streaming.loaders import load_new_files
-from starmart.streaming.maintained import maintain_month_end_stock, read_month_end_stock
+from starmart.streaming.maintained import (
+    maintain_members_snapshot,
+    maintain_month_end_stock,
+    read_members_snapshot,
+    read_month_end_stock,
+)
 
 STOCK = ["dvdquantityonhand", "dvdquantityonrent", "dvdquantitylost"]
 
@@ -79,3 +85,45 @@ def test_new_files_load_each_file_once(spark):
     load_new_files(spark, landing, DVDREVIEW, target, ckpt)
     got = Counter(tuple(r) for r in spark.read.parquet(target).select(*DVDREVIEW.column_names).collect())
     assert got == Counter(r for w in waves for r in w)
+
+
+def _member(mid, last, addr, email, extracted, first="Ann", plan=1):
+    """A made-up member extract row for the test."""
+    since = dt.datetime(2016, 1, 1)
+    return (mid, first, last, None, addr, 7, None, email, "x", plan, since, extracted)
+
+
+def test_members_stream_continues_in_order_and_replays_late_extracts(spark):
+    d = dt.datetime
+    files = [
+        [_member(1, "Ng", "1 A St", "a@x", d(2020, 1, 1, 2)), _member(2, "O'Neil", None, None, d(2020, 1, 1, 2))],
+        # Repeated row, a tracked change (address) and an untracked one (plan).
+        [_member(1, "Ng", "2 B St", "a@x", d(2020, 1, 2, 2)), _member(1, "Ng", "2 B St", "a@x", d(2020, 1, 2, 2)),
+         _member(2, "O'Neil", None, None, d(2020, 1, 2, 2), plan=2)],
+        # New member, and member 2 gets an email.
+        [_member(3, "Ruiz", "", "r@x", d(2020, 1, 4, 2)), _member(2, "O'Neil", None, "o@x", d(2020, 1, 4, 2))],
+        # Late extract between the first two days: member 1 had changed surname.
+        [_member(1, "Ngo", "1 A St", "a@x", d(2020, 1, 1, 14))],
+        # In order again after the late one.
+        [_member(1, "Ngo", "2 B St", " A@x", d(2020, 1, 5, 2)), _member(3, "Ruiz", "", "r@x", d(2020, 1, 5, 2))],
+    ]
+    root = tempfile.mkdtemp(prefix="ms-")
+    landing = os.path.join(root, "landing")
+    for i, rows in enumerate(files):
+        land(spark, rows, MEMBERS.ddl(), landing, f"members-{i}", i)
+    state = {"n": 0}
+
+    def crash_once(batch, epoch):
+        if epoch == 2 and not state["n"]:
+            state["n"] = 1
+            raise RuntimeError("made-up crash for the test")
+
+    with pytest.raises(Exception):
+        maintain_members_snapshot(spark, landing, f"{root}/t", 1, crash_once)
+    maintain_members_snapshot(spark, landing, f"{root}/t", 1, stop_after_batches=1)
+    maintain_members_snapshot(spark, landing, f"{root}/t", 1)
+    got = read_members_snapshot(spark, f"{root}/t")
+    allrows = spark.createDataFrame([r for f in files for r in f], MEMBERS.ddl())
+    want = members_snapshot(allrows).select(*got.columns)
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
+    assert got.filter("memberid = 1").count() == 4
