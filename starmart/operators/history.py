@@ -50,13 +50,19 @@ def append_since(
     With ``keys``, rows whose ``keys`` already occur in the target are skipped,
     so boundary rows are not loaded twice and a rerun appends nothing. A missing
     or empty target takes every source row (its maximum would be NULL).
+
+    When ``ts`` is one of ``keys``, a target row can share the keys of a new
+    row only if it is dated at or after the latest ``ts`` too, so only those
+    boundary rows of the target take part in the anti join: each increment
+    costs what it loads, not the size of everything loaded before.
     """
     if target is None:
         return source
     latest = target.agg(F.max(ts)).scalar()
     since = source.filter((F.col(ts) >= latest) | latest.isNull())
     if keys:
-        since = since.join(target.select(*keys).distinct(), list(keys), "left_anti").select(*source.columns)
+        loaded = target.filter(F.col(ts) >= latest) if ts in keys else target
+        since = since.join(loaded.select(*keys).distinct(), list(keys), "left_anti").select(*source.columns)
     return since
 
 

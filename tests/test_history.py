@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -106,3 +107,30 @@ def test_append_new_keys_keeps_batch_repeats(spark):
     batch = spark.createDataFrame([(1, "changed"), (2, "b"), (2, "b")], "id bigint, v string")
     got = sorted(tuple(r) for r in append_new_keys(batch, target, ["id"]).collect())
     assert got == [(2, "b"), (2, "b")]
+
+
+def test_append_since_equals_brute_force(spark):
+    rnd = random.Random(3)
+
+    def rows(n):
+        out = []
+        for _ in range(n):
+            d = rnd.choice([None, 1, 2, 3, 4, 5, 6, 6])
+            out.append((rnd.randint(0, 4), None if d is None else dt.datetime(2023, 1, d)))
+        return out
+
+    schema = "k bigint, ts timestamp_ntz"
+    for _ in range(4):
+        target_rows, source_rows = rows(12), rows(20) + [(9, None)] * 2
+        target = spark.createDataFrame(target_rows, schema)
+        source = spark.createDataFrame(source_rows, schema)
+        got = Counter(tuple(r) for r in append_since(source, target, "ts", ["k", "ts"]).collect())
+        dated = [t for _, t in target_rows if t is not None]
+        latest = max(dated) if dated else None
+        loaded = {(k, t) for k, t in target_rows if k is not None and t is not None}
+        want = Counter(
+            (k, t)
+            for k, t in source_rows
+            if (latest is None or (t is not None and t >= latest)) and not (t is not None and (k, t) in loaded)
+        )
+        assert got == want
