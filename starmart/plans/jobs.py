@@ -406,3 +406,7 @@ def payment_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def rental_turnaround_by_month(spark: SparkSession, root: str) -> DataFrame:
     return reports.rental_turnaround_by_month(src(spark, root, "rental"))
+
+
+def plan_limit_breaches(spark: SparkSession, root: str) -> DataFrame:
+    return reports.plan_limit_breaches(src(spark, root, "rental"), history(spark, root), src(spark, root, "membership"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import decimal_ratio, percent_stock, tier_case
-from starmart.operators.joins import checked_broadcast
+from starmart.operators.joins import asof_version_join, checked_broadcast
 from starmart.operators.star import (
     Relationship,
     exclude_tuples,
@@ -383,6 +383,44 @@ def rental_turnaround_by_month(rental: DataFrame) -> DataFrame:
     )
 
 
+def plan_limit_breaches(rental: DataFrame, history: DataFrame, membership: DataFrame) -> DataFrame:
+    """Members who rented more in a month than their membership plan allows.
+
+    Each rental takes the plan of the member's history version valid at its
+    request time (``history`` is the type-2 member history). Per member and
+    request month, ``rentals`` counts the rentals (rows equal in rental id,
+    member and request time count once; undated rentals are left out) and
+    ``plan_limit`` is the highest monthly limit among the plans in effect at
+    those rentals, so a mid-month upgrade never raises a false alarm. A month
+    whose plans are all unknown or have no limit is not judged. Columns:
+    memberid, monthid, rentals, plan_limit, over_limit (rentals above the limit);
+    only months with over_limit > 0 are returned.
+
+    The as-of join splits a very active member by year, and the count per
+    (member, month) combines map-side, so no member's rentals meet in one task.
+    """
+    rentals = (
+        rental.select("rentalid", "memberid", "rentalrequestdate")
+        .filter(F.col("rentalrequestdate").isNotNull())
+        .distinct()
+    )
+    versioned = asof_version_join(rentals, history, "memberid", "rentalrequestdate", ["membershipid"])
+    limits = checked_broadcast(membership.select("membershipid", "membershiplimitpermonth"))
+    joined = versioned.join(limits, "membershipid", "left").withColumn(
+        "monthid", (F.year("rentalrequestdate") * 100 + F.month("rentalrequestdate")).cast("bigint")
+    )
+    per_month = joined.groupBy("memberid", "monthid").agg(
+        F.count(F.lit(1)).alias("rentals"), F.max("membershiplimitpermonth").alias("plan_limit")
+    )
+    return per_month.filter(F.col("rentals") > F.col("plan_limit")).select(
+        "memberid",
+        "monthid",
+        "rentals",
+        F.col("plan_limit").cast("bigint").alias("plan_limit"),
+        (F.col("rentals") - F.col("plan_limit")).cast("bigint").alias("over_limit"),
+    )
+
+
 def monthly_rentals_by_genre(rental: DataFrame, dvd: DataFrame, genre: DataFrame) -> DataFrame:
     """Rentals and renting members per genre and request month, for stock planning.
 

@@ -485,6 +485,19 @@ SELECT monthid, rentals, shipped, returned, returned_before_shipped,
        median_days_out, p90_days_out
 FROM a"""
 
+PLAN_LIMIT_BREACHES_SQL = f"""WITH {MEMBERS_SNAPSHOT_CTE},
+r AS (SELECT DISTINCT rentalid, memberid, rentalrequestdate FROM rental WHERE rentalrequestdate IS NOT NULL),
+v AS (
+  SELECT r.memberid, CAST(year(r.rentalrequestdate) * 100 + month(r.rentalrequestdate) AS BIGINT) AS monthid,
+         m.membershiplimitpermonth AS lim
+  FROM r LEFT JOIN snap s
+    ON s.memberid = r.memberid AND s.valid_from <= r.rentalrequestdate
+   AND (s.valid_to IS NULL OR s.valid_to > r.rentalrequestdate)
+  LEFT JOIN membership m ON m.membershipid = s.membershipid
+),
+a AS (SELECT memberid, monthid, count(*) AS rentals, max(lim) AS plan_limit FROM v GROUP BY memberid, monthid)
+SELECT memberid, monthid, rentals, plan_limit, rentals - plan_limit AS over_limit FROM a WHERE rentals > plan_limit"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "stg_date": STG_DATE_SQL,
@@ -530,6 +543,7 @@ REFERENCE_SQL = {
     "stg_month": STG_MONTH_SQL,
     "payment_coverage_gaps": PAYMENT_COVERAGE_GAPS_SQL,
     "rental_turnaround_by_month": RENTAL_TURNAROUND_BY_MONTH_SQL,
+    "plan_limit_breaches": PLAN_LIMIT_BREACHES_SQL,
     "fact_member_grain": FACT_MEMBER_GRAIN_SQL,
     "monthly_rentals_by_genre": MONTHLY_RENTALS_BY_GENRE_SQL,
 }
