@@ -230,3 +230,36 @@ def test_nearest_rank_percentiles_equal_sorted_lists(spark):
         n = len(xs)
         want[k] = tuple(xs[-(-p * n // 100) - 1] for p in (50, 90, 100))
     assert got == want
+
+
+def test_plan_limit_breaches_on_edge_cases(spark):
+    from starmart.plans.reports import plan_limit_breaches
+
+    d = dt.datetime
+    # Made-up plans: 1 allows 2 a month, 2 allows 4, 3 has no limit.
+    membership = spark.createDataFrame([(1, 2), (2, 4), (3, None)], "membershipid bigint, membershiplimitpermonth bigint")
+    history = spark.createDataFrame(
+        [
+            (10, 1, d(2020, 1, 1), d(2020, 3, 15)),  # upgrades mid-March
+            (10, 2, d(2020, 3, 15), None),
+            (20, 1, d(2020, 1, 1), None),
+            (30, 3, d(2020, 1, 1), None),
+            (40, 99, d(2020, 1, 1), None),  # unknown plan
+        ],
+        "memberid bigint, membershipid bigint, valid_from timestamp_ntz, valid_to timestamp_ntz",
+    )
+    rows = []
+    rid = 0
+    for m, days in [(10, [2, 3, 4]), (10, [40, 41, 69, 71, 79]), (20, [5, 6, 7]), (30, [1, 2, 3]), (40, [1, 2, 3])]:
+        for day in days:
+            rid += 1
+            rows.append((rid, m, d(2020, 1, 1) + dt.timedelta(days=day)))
+    rows.append(rows[0])  # an exact copy counts once
+    rows.append((999, 20, None))  # undated
+    rental = spark.createDataFrame(rows, "rentalid bigint, memberid bigint, rentalrequestdate timestamp_ntz")
+    got = sorted(tuple(r) for r in plan_limit_breaches(rental, history, membership).collect())
+    # Jan: member 10 rents 3 on plan 1 (limit 2); member 20 rents 3 on plan 1.
+    # Feb: member 10 rents 2 (not over). Mar: 3 rentals, on the 10th and 12th before the
+    # upgrade and on the 20th after it, judged against the higher limit 4, so not over.
+    # Members 30 (no limit) and 40 (unknown plan) are not judged.
+    assert got == [(10, 202001, 3, 2, 1), (20, 202001, 3, 2, 1)]
