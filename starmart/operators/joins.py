@@ -49,15 +49,22 @@ def anti_join_not_in(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return kept.filter(F.coalesce(has_null, F.lit(0)) == 0)
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], min_share: float = 0.01) -> DataFrame:
-    """Keys holding at least ``min_share`` of ``df``'s rows.
-
-    There can be at most ``1 / min_share`` of them, so the result has a proven
-    size bound and may be broadcast. The count is a partial aggregation.
+def hot_keys(df: DataFrame, keys: Sequence[str], min_share: float = 0.01, max_salts: int | None = None) -> DataFrame:
+    """Keys holding more than ``min_share`` of ``df``'s rows, with ``_salts``.
+
+    ``_salts`` is the number of sub-keys that spread a key to about
+    ``min_share`` of the rows each (at least 2, at most ``max_salts``), so a key
+    holding a third of the rows gets about a third of ``1 / min_share``
+    sub-keys. There can be at most ``1 / min_share`` hot keys, so the result has
+    a proven size bound and may be broadcast. The count is a partial
+    aggregation.
     """
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).scalar()
-    return counts.filter(F.col("_n") >= total * F.lit(min_share)).select(*keys)
+    unit = counts.agg(F.sum("_n")).scalar() * F.lit(min_share)
+    salts = F.greatest(F.lit(2), F.ceil(F.col("_n") / unit).cast("int"))
+    if max_salts is not None:
+        salts = F.least(F.lit(int(max_salts)), salts)
+    return counts.filter(F.col("_n") > unit).select(*keys, salts.alias("_salts"))
 
 
 def skew_safe_join(
@@ -65,37 +72,48 @@ def skew_safe_join(
     small: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    salts: int = 32,
+    salts: int = 1024,
     min_share: float = 0.01,
     salt_from: Sequence[str] | None = None,
     partitions: int | None = None,
 ) -> DataFrame:
     """Equi-join where a few keys of ``big`` may hold a large share of its rows.
 
-    Rows of ``big`` with a hot key (see ``hot_keys``) are spread over ``salts``
-    sub-keys by a hash of ``salt_from`` columns (default: all of ``big``'s
-    columns); the matching rows of ``small`` are copied once per sub-key. Other
-    keys use sub-key 0, so they are not copied. ``small`` should hold few rows
-    per key; each hot key costs ``salts`` copies of its ``small`` rows. The
-    result equals the plain join exactly: every pair still meets once.
-    ``how`` is 'inner' or 'left' (``big`` on the left).
+    Rows of ``big`` with a hot key (see ``hot_keys``) are spread over that
+    key's sub-keys by a hash of ``salt_from`` columns (default: all of
+    ``big``'s columns); the matching rows of ``small`` are copied once per
+    sub-key. A hot key gets sub-keys in proportion to its size (about
+    ``min_share`` of ``big`` each, at most ``salts``), so the largest key is
+    split the most. Other keys use sub-key 0 and are not copied. ``small``
+    should hold few rows per key. The result equals the plain join exactly:
+    every pair still meets once. ``how`` is 'inner' or 'left' (``big`` on the
+    left).
 
     ``partitions`` fixes the number of join partitions. Use it when the join
     multiplies rows (many ``small`` rows per key): adaptive execution sizes
     partitions by the shuffled *input*, and would otherwise squeeze a large
-    output into a few tasks.
+    output into a few tasks. Then no key may hold more than one partition's
+    share: ``min_share`` is at most ``1 / partitions``, and ``salts`` at most
+    ``partitions``.
     """
     keys = list(keys)
-    hot = F.broadcast(hot_keys(big, keys, min_share).withColumn("_hot", F.lit(True)))
+    if partitions:
+        min_share = min(min_share, 1.0 / partitions)
+        salts = min(salts, partitions)
+    hot = F.broadcast(hot_keys(big, keys, min_share, salts))
     cols = list(salt_from) if salt_from else big.columns
     salted_big = big.join(hot, keys, "left").withColumn(
         "_salt",
-        F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(salts))).otherwise(F.lit(0)),
-    ).drop("_hot")
+        F.when(F.col("_salts").isNotNull(), F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.col("_salts"))).otherwise(
+            F.lit(0)
+        ),
+    ).drop("_salts")
     spread_small = small.join(hot, keys, "left").withColumn(
         "_salt",
-        F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
-    ).drop("_hot")
+        F.explode(
+            F.when(F.col("_salts").isNotNull(), F.sequence(F.lit(0), F.col("_salts") - 1)).otherwise(F.array(F.lit(0)))
+        ),
+    ).drop("_salts")
     if partitions:
         salted_big = salted_big.repartition(partitions, *keys, "_salt")
         spread_small = spread_small.repartition(partitions, *keys, "_salt")

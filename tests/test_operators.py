@@ -263,3 +263,26 @@ def test_plan_limit_breaches_on_edge_cases(spark):
     # upgrade and on the 20th after it, judged against the higher limit 4, so not over.
     # Members 30 (no limit) and 40 (unknown plan) are not judged.
     assert got == [(10, 202001, 3, 2, 1), (20, 202001, 3, 2, 1)]
+
+
+def test_hot_keys_get_salts_in_proportion(spark):
+    from starmart.operators.joins import hot_keys
+
+    # 1000 rows: key 1 holds 500, key 2 holds 230, key 3 holds 100 (exactly the unit), the
+    # rest are spread thin.
+    rows = [(1,)] * 500 + [(2,)] * 230 + [(3,)] * 100 + [(k,) for k in range(10, 180)]
+    df = spark.createDataFrame(rows, "k bigint")
+    got = {r["k"]: r["_salts"] for r in hot_keys(df, ["k"], 0.1).collect()}
+    assert got == {1: 5, 2: 3}
+    capped = {r["k"]: r["_salts"] for r in hot_keys(df, ["k"], 0.1, max_salts=4).collect()}
+    assert capped == {1: 4, 2: 3}
+
+
+def test_skew_safe_join_with_fixed_partitions(spark):
+    rnd = random.Random(9)
+    big = [(1 if rnd.random() < 0.4 else (2 if rnd.random() < 0.3 else rnd.randint(3, 60)), i) for i in range(4000)]
+    small = [(k, p) for k in range(1, 70) for p in range(k % 3 + 1)]
+    b = spark.createDataFrame(big, "k bigint, r bigint")
+    s = spark.createDataFrame(small, "k bigint, p bigint")
+    got = Counter(tuple(r) for r in skew_safe_join(b, s, ["k"], partitions=6).select("k", "r", "p").collect())
+    assert got == Counter(tuple(r) for r in b.join(s, "k").select("k", "r", "p").collect())
