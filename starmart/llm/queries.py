@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import decontamination, language, line_dedup, mixing, sharding, toxicity
+from starmart.llm import decontamination, language, line_dedup, mixing, sharding, toxicity, vector_search
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -66,3 +66,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     labels = _table(spark, folder, "labels").where(~held_out(5, 0)).select("doc_id", "toxic").dropDuplicates(["doc_id"])
     scores = toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs.join(labels, "doc_id")))
     return scores.select("doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five largest inner products of every fiftieth vector with all other vectors."""
+    return vector_search.exact_top_k(vector_search.integer_vectors(_table(spark, folder, "embeddings")), "vec_id % 50 = 0", k=5)
