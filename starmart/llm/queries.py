@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import decontamination, language, line_dedup, mixing, sharding, toxicity, vector_search
+from starmart.llm import decontamination, language, line_dedup, mixing, scoring, sharding, toxicity, vector_search
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -71,3 +71,9 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five largest inner products of every fiftieth vector with all other vectors."""
     return vector_search.exact_top_k(vector_search.integer_vectors(_table(spark, folder, "embeddings")), "vec_id % 50 = 0", k=5)
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The language-model score of every document, learned from six sevenths of them."""
+    scores = scoring.score_texts(_table(spark, folder, "documents"), learn=~held_out(7, 2), kind="lang")
+    return scores.select("doc_id", held_out(7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
