@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import decontamination, language, line_dedup, mixing, scoring, sharding, toxicity, vector_search
+from starmart.llm import decontamination, language, line_dedup, mixing, passage_dedup, scoring, sharding, toxicity, vector_search
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -77,3 +77,9 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The language-model score of every document, learned from six sevenths of them."""
     scores = scoring.score_texts(_table(spark, folder, "documents"), learn=~held_out(7, 2), kind="lang")
     return scores.select("doc_id", held_out(7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without passages of 35 or more words that also stand elsewhere, as digests of the kept text."""
+    kept = passage_dedup.drop_repeated_passages(_table(spark, folder, "documents"), length=35)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"), "factors")

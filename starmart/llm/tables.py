@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starmart.session import ensure_checkpoint_dir
 
@@ -58,3 +59,23 @@ def _row(chunk: int, counts: bytes, small: bool) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.array([chunk], pa.int32()), pa.array([small]), pa.array([counts], pa.binary())], ["chunk", "small", "counts"]
     )
+
+
+#: Bits of the filter that ``filter_of`` builds: 16 MB, whatever the number of keys.
+FILTER_BITS = 1 << 27
+
+
+def filter_of(keys: DataFrame, key: str) -> np.ndarray:
+    """A bit for the low bits of every key, as bytes; ``may_hold`` asks it. It never misses a key it was built from."""
+    place = F.col(key).bitwiseAND(F.lit(FILTER_BITS - 1)) + 1  # Spark numbers bits and buckets from 1
+    rows = keys.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    out = np.zeros(FILTER_BITS // 8, np.uint8)
+    for row in rows.collect():  # 4,096 rows of 4 KB at most
+        out[(row["bucket"] - 1) * 4096 : row["bucket"] * 4096] = np.frombuffer(bytes(row["bits"]), np.uint8)
+    return out
+
+
+def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether each 64-bit key may be in the filter."""
+    place = keys.astype(np.uint64) & np.uint64(FILTER_BITS - 1)
+    return (bits[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
