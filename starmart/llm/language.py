@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starmart.llm.tables import corpus_counts
 from starmart.llm.text import Words, split_words, steps, trigram_codes
@@ -94,8 +95,8 @@ def language_shares(words: Words, model: LanguageModel) -> tuple[np.ndarray, np.
     return chosen, free
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The language of every document: ``doc_id``, ``lang_pred``, ``score`` and ``languages``, the shares of the chosen set.
+def identify_languages(docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_id",), text: str = "text") -> DataFrame:
+    """The language of every document: the columns ``keep``, ``lang_pred``, ``score`` and ``languages``, the shares of the chosen set.
 
     ``lang_pred`` is the language with the largest share, the first in order on
     a tie; ``und`` with score 0 if the text is null or has no letter, or if the
@@ -104,23 +105,24 @@ def identify_languages(docs: DataFrame, model: LanguageModel, doc_id: str = "doc
     names = model.languages
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in steps(batches):
-            chosen, free = language_shares(split_words(part["text"], lower=True), model)
-            letters = part["letters"].to_numpy(zero_copy_only=False)
+        for part in steps(batches, "_text"):
+            chosen, free = language_shares(split_words(part["_text"], lower=True), model)
+            letters = part["_letters"].to_numpy(zero_copy_only=False)
             known = (chosen.sum(1) > 0) & letters if names else np.zeros(len(letters), bool)
             best = chosen.argmax(1) if names else np.zeros(len(letters), int)
             shares = [[{"lang": names[j], "share": float(row[j])} for j in np.flatnonzero(row)] if k else [] for row, k in zip(chosen, known, strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [
-                    part["doc_id"],
+                    *(part[c] for c in keep),
                     pa.array([names[b] if k else UNKNOWN for b, k in zip(best, known, strict=True)], pa.string()),
                     pa.array([float(free[i, b]) if k else 0.0 for i, (b, k) in enumerate(zip(best, known, strict=True))], pa.float64()),
                     pa.array(shares, pa.list_(pa.struct([("lang", pa.string()), ("share", pa.float64())]))),
                 ],
-                ["doc_id", "lang_pred", "score", "languages"],
+                [*keep, "lang_pred", "score", "languages"],
             )
 
     letters = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), letters.alias("letters"))
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(identify, f"doc_id {kind}, lang_pred string, score double, languages array<struct<lang: string, share: double>>")
+    rows = docs.select(*keep, F.col(text).alias("_text"), letters.alias("_letters"))
+    found = "lang_pred string, score double, languages array<struct<lang: string, share: double>>"
+    schema = StructType([*docs.select(*keep).schema, *StructType.fromDDL(found)])
+    return rows.mapInArrow(identify, schema)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import decontamination, language, line_dedup, mixing, passage_dedup, scoring, sharding, toxicity, vector_search
+from starmart.llm import decontamination, language, line_dedup, mixing, near_duplicates, passage_dedup, scoring, sharding, toxicity, vector_search
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -83,3 +83,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without passages of 35 or more words that also stand elsewhere, as digests of the kept text."""
     kept = passage_dedup.drop_repeated_passages(_table(spark, folder, "documents"), length=35)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"), "factors")
+
+
+def near_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document: five-word shingles, three quarters in common."""
+    groups = near_duplicates.near_duplicate_groups(_table(spark, folder, "documents"), length=5, similarity=0.75)
+    return groups.select("doc_id", "n_shingles", "component_id")
