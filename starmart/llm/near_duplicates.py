@@ -15,9 +15,11 @@ from starmart.llm.tables import checkpointed, corpus_counts, filter_of, may_hold
 from starmart.llm.text import Words, hash_runs, hash_words, mix, row_key, split_words, steps
 
 #: Hashed counters of how many texts hold a shingle.
-_COUNTERS = 1 << 21
+_COUNTERS = 1 << 22
 #: Sets that one tree holds; larger groups are joined block by block.
 BLOCK = 4096
+#: Each size class of sets is so many times the one before.
+_CLASS = 1.2
 _BYTES = 5  # of each shingle hash that groups are compared by
 
 
@@ -35,9 +37,9 @@ def _shingle_sets(words: Words, length: int) -> Iterator[np.ndarray]:
 
 
 def _set_key(shingles: np.ndarray) -> int:
-    """One number for the whole set; it is never that of another set, but for hash collisions."""
+    """One number for the whole set: its size class in the high bits, then a hash of its content."""
     whole = np.bitwise_xor.reduce(mix(shingles), keepdims=True) + shingles.sum(keepdims=True)
-    return int(mix(whole).view(np.int64)[0])
+    return int(np.log(len(shingles)) / np.log(_CLASS)) << 56 | int(mix(whole)[0] >> np.uint64(8))
 
 
 def _prefix(shingles: np.ndarray, rarity: np.ndarray, similarity: float) -> np.ndarray:
@@ -47,6 +49,20 @@ def _prefix(shingles: np.ndarray, rarity: np.ndarray, similarity: float) -> np.n
     return np.sort(key)[:length]
 
 
+def _without_covered(members: DataFrame) -> DataFrame:
+    """Leave out groups whose members all belong to one other group as well: that of their first member's smallest group."""
+    parents = members.where("group != set").groupBy("set").agg(F.min("group").alias("parent")).withColumnRenamed("set", "group")
+    there = members.select(F.col("group").alias("parent"), "set", F.lit(True).alias("there"))
+    covered = (
+        members.join(parents, "group")
+        .join(there, ["parent", "set"], "left")
+        .groupBy("group")
+        .agg(F.count_if(F.col("there").isNull()).alias("missing"))
+        .where("missing = 0")
+    )
+    return checkpointed(members.join(covered, "group", "left_anti"))
+
+
 def near_duplicate_groups(docs: DataFrame, length: int = 5, similarity: float = 0.75, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The near-duplicate group of every document: ``row``, ``doc_id``, ``n_shingles``, ``component_id``.
 
@@ -56,7 +72,7 @@ def near_duplicate_groups(docs: DataFrame, length: int = 5, similarity: float =
 
     Documents with equal sets count as one set. Two similar sets share one of
     their rarest shingles, so sets that share one meet in a group, named by its
-    smallest member. Each group is joined by a signature tree, which hands on one
+    smallest member, unless their sizes are too far apart. Each group is joined by a signature tree, which hands on one
     link for each member. Groups of over BLOCK sets are cut into blocks, and each
     pair of blocks is a tree of its own.
     """
@@ -94,7 +110,8 @@ def near_duplicate_groups(docs: DataFrame, length: int = 5, similarity: float =
         key, member = (np.concatenate(x) for x in zip(*parts, strict=True))
         order = np.lexsort((member, key))
         key, member = key[order], member[order]
-        at = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
+        apart = (member[1:] >> 56) - (member[:-1] >> 56) > np.log(1 / similarity) / np.log(_CLASS) + 1  # too different in size
+        at = np.flatnonzero(np.concatenate(([True], (key[1:] != key[:-1]) | apart)))
         sizes = np.diff(np.append(at, len(key)))
         first = np.repeat(member[at], sizes)
         more = np.repeat(np.maximum.reduceat(member, at) != member[at], sizes)
@@ -104,7 +121,7 @@ def near_duplicate_groups(docs: DataFrame, length: int = 5, similarity: float =
     kind = rows.schema["doc_id"].dataType.simpleString()
     sets = checkpointed(rows.mapInArrow(keys, f"row long, doc_id {kind}, set long, n_shingles long, keys array<long>"))
     shared = sets.select("set", F.explode("keys").alias("key")).repartition("key").mapInArrow(groups, "group long, set long")
-    members = checkpointed(shared.distinct())
+    members = _without_covered(checkpointed(shared.distinct()))
     wanted = filter_of(members, "set")
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
