@@ -65,7 +65,7 @@ def default_if_blank(c: ColumnOrName, default) -> Column:
 
 def is_blank(c: ColumnOrName) -> Column:
     """True for '' or a string of U+0020 spaces only; NULL for NULL."""
-    return _col(c).rlike("^ *$")
+    return F.trim(_col(c)) == F.lit("")
 
 
 def surrogate_key(*cols: ColumnOrName) -> Column:

@@ -61,8 +61,10 @@ def append_since(
     latest = target.agg(F.max(ts)).scalar()
     since = source.filter((F.col(ts) >= latest) | latest.isNull())
     if keys:
-        loaded = target.filter(F.col(ts) >= latest) if ts in keys else target
-        since = since.join(loaded.select(*keys).distinct(), list(keys), "left_anti").select(*source.columns)
+        loaded = target.filter((F.col(ts) >= latest) | latest.isNull()) if ts in keys else target
+        loaded = loaded.select(*(F.col(k).alias(f"_loaded_{k}") for k in keys)).distinct()
+        same = [F.col(k).eqNullSafe(F.col(f"_loaded_{k}")) for k in keys]
+        since = since.join(loaded, same, "left_anti")
     return since
 
 

@@ -37,16 +37,17 @@ def join_left_lookup(df: DataFrame, dim: DataFrame, key: str, keep: Sequence[str
 def anti_join_not_in(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """``key NOT IN (SELECT key FROM right)`` with SQL's NULL rules.
 
-    A NULL on the right rejects every row, and a NULL left key never passes.
+    A NULL on the right rejects every row, and a NULL left key passes only if
+    the right side is empty.
     Unlike the null-aware anti join Spark plans for ``NOT IN``, this needs no
     broadcast of ``right``: it is a plain anti join plus a scalar NULL check.
     """
     right_keys = right.select(F.col(key).alias("_k"))
     has_null = right_keys.agg(F.max(F.col("_k").isNull().cast("int"))).scalar()
-    kept = left.filter(F.col(key).isNotNull()).join(
+    kept = left.join(
         right_keys.filter(F.col("_k").isNotNull()).distinct(), F.col(key) == F.col("_k"), "left_anti"
     )
-    return kept.filter(F.coalesce(has_null, F.lit(0)) == 0)
+    return kept.filter(has_null.isNull() | ((has_null == 0) & F.col(key).isNotNull()))
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], min_share: float = 0.01, max_salts: int | None = None) -> DataFrame:

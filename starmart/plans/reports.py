@@ -18,7 +18,6 @@ from starmart.operators.star import (
     ranked_top,
     star_query,
     top_rows,
-    with_next_row,
 )
 from starmart.plans.facts import discount_offer, member_value
 
@@ -446,15 +445,22 @@ def payment_coverage_gaps(payment: DataFrame) -> DataFrame:
     A member's payments with a paid date are taken in (paid date, payment id)
     order; for each payment and the next one, ``gap_days`` is the number of days
     from the paid-until date to the next paid date. Only positive gaps are
-    returned; a payment with no paid-until date opens no gap. Columns: memberid,
+    returned; a payment with no paid-until date opens no gap. Days that an
+    earlier, longer payment covers are no gap, so ``amountpaiduntildate`` is the
+    latest one up to that payment. Columns: memberid,
     paymentid, amountpaiduntildate, next_paymentid, next_amountpaiddate,
     gap_days.
     """
     paid = payment.dropDuplicates(["paymentid"]).filter(F.col("amountpaiddate").isNotNull()).select(
         "memberid", "paymentid", "amountpaiddate", "amountpaiduntildate"
     )
-    pairs = with_next_row(
-        paid, "memberid", [F.col("amountpaiddate").asc(), F.col("paymentid").asc()], ["paymentid", "amountpaiddate"]
+    order = Window.partitionBy("memberid").orderBy("amountpaiddate", "paymentid")  # about one payment a month
+    pairs = paid.select(
+        "memberid",
+        "paymentid",
+        F.when(F.col("amountpaiduntildate").isNotNull(), F.max("amountpaiduntildate").over(order)).alias("amountpaiduntildate"),
+        F.lead("paymentid").over(order).alias("next_paymentid"),
+        F.lead("amountpaiddate").over(order).alias("next_amountpaiddate"),
     )
     gap = F.datediff(F.to_date("next_amountpaiddate"), F.to_date("amountpaiduntildate"))
     return pairs.select(

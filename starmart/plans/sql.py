@@ -454,7 +454,8 @@ FROM fact_member GROUP BY ALL"""
 
 PAYMENT_COVERAGE_GAPS_SQL = """WITH p AS (SELECT DISTINCT * FROM payment WHERE amountpaiddate IS NOT NULL),
 s AS (
-  SELECT memberid, paymentid, amountpaiduntildate,
+  SELECT memberid, paymentid,
+         CASE WHEN amountpaiduntildate IS NOT NULL THEN max(amountpaiduntildate) OVER w END AS amountpaiduntildate,
          lead(paymentid) OVER w AS next_paymentid, lead(amountpaiddate) OVER w AS next_amountpaiddate
   FROM p WINDOW w AS (PARTITION BY memberid ORDER BY amountpaiddate, paymentid)
 )

@@ -29,8 +29,12 @@ BatchHook = Callable[[DataFrame, int], None]
 def file_stream(
     spark: SparkSession, source_dir: str, spec: TableSpec, fmt: str = "parquet", files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream of the rows of files landing in ``source_dir``, oldest file first."""
-    reader = spark.readStream.format(fmt).schema(spec.ddl())
+    """Stream of the rows of files landing in ``source_dir``, oldest file first.
+
+    A file is taken however old its modification time is, so backfills and
+    copies that keep their times are loaded too.
+    """
+    reader = spark.readStream.format(fmt).schema(spec.ddl()).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.load(source_dir)

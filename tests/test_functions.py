@@ -80,8 +80,9 @@ def test_initials_and_defaults(spark):
 
 
 def test_blank_is_spaces_only(spark):
-    df = spark.createDataFrame([("",), ("   ",), ("\t",), (" ",), (None,), (" x ",)], "s string")
-    assert [r.b for r in df.select(C.is_blank("s").alias("b")).collect()] == [True, True, False, False, None, False]
+    df = spark.createDataFrame([("",), ("   ",), ("\t",), (" ",), (None,), (" x ",), ("\n",), ("  \n",)], "s string")
+    want = [True, True, False, False, None, False, False, False]
+    assert [r.b for r in df.select(C.is_blank("s").alias("b")).collect()] == want
 
 
 def test_decimal_ratio_rounds_half_away_from_zero(spark):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter, defaultdict
 from decimal import Decimal
 
@@ -87,3 +88,13 @@ def test_plans_have_no_python_udf_or_cross_join(spark, name):
     plan = df._jdf.queryExecution().executedPlan().toString()
     for op in FORBIDDEN:
         assert op not in plan, f"{name} plans {op}"
+
+
+def test_days_covered_by_an_earlier_long_payment_are_no_gap(spark):
+    from starmart.plans.reports import payment_coverage_gaps
+
+    day = lambda month, n: dt.datetime(2020, month, n)
+    # Made-up payments for the test: the first one covers the two after it.
+    rows = [(1, 1, day(1, 1), day(6, 1)), (1, 2, day(2, 1), day(2, 20)), (1, 3, day(3, 1), day(3, 20)), (1, 4, day(6, 11), day(7, 1))]
+    paid = spark.createDataFrame(rows, "memberid bigint, paymentid bigint, amountpaiddate timestamp, amountpaiduntildate timestamp")
+    assert [(r.paymentid, r.next_paymentid, r.gap_days) for r in payment_coverage_gaps(paid).collect()] == [(3, 4, 10)]

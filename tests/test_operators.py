@@ -61,6 +61,7 @@ def test_not_in_rejects_everything_when_right_has_null(spark):
     assert sorted(r.k for r in anti_join_not_in(left, right, "k").collect()) == [1]
     with_null = spark.createDataFrame([(2,), (None,)], "k bigint")
     assert anti_join_not_in(left, with_null, "k").count() == 0
+    assert anti_join_not_in(left, right.limit(0), "k").count() == 3
 
 
 def test_global_row_number_equals_window_numbering(spark):

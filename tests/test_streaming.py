@@ -87,6 +87,21 @@ def test_new_files_load_each_file_once(spark):
     assert got == Counter(r for w in waves for r in w)
 
 
+def test_files_far_older_than_loaded_ones_are_loaded(spark):
+    root = tempfile.mkdtemp(prefix="old-")
+    landing, target, ckpt = f"{root}/landing", f"{root}/target", f"{root}/ckpt"
+    # Made-up review rows for the test.
+    land(spark, [(1, 10, 5, None, "new")], DVDREVIEW.ddl(), landing, "r-0", 0)
+    load_new_files(spark, landing, DVDREVIEW, target, ckpt)
+    land(spark, [(2, 10, 5, None, "old")], DVDREVIEW.ddl(), landing, "r-1", 1)
+    newest = max(os.path.getmtime(f"{landing}/{f}") for f in os.listdir(landing))
+    old = next(f for f in os.listdir(landing) if "r-1" in f)
+    os.utime(f"{landing}/{old}", (newest - 30 * 86400,) * 2)
+    for _ in range(2):
+        load_new_files(spark, landing, DVDREVIEW, target, ckpt)
+    assert sorted(r.memberid for r in spark.read.parquet(target).collect()) == [1, 2]
+
+
 def _member(mid, last, addr, email, extracted, first="Ann", plan=1):
     """A made-up member extract row for the test."""
     since = dt.datetime(2016, 1, 1)
