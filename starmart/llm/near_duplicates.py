@@ -15,7 +15,7 @@ from starmart.llm.tables import checkpointed, corpus_counts, filter_of, may_hold
 from starmart.llm.text import Words, hash_runs, hash_words, mix, row_key, split_words, steps
 
 #: Hashed counters of how many texts hold a shingle.
-_COUNTERS = 1 << 22
+_COUNTERS = 1 << 23
 #: Sets that one tree holds; larger groups are joined block by block.
 BLOCK = 4096
 #: Each size class of sets is so many times the one before.
@@ -44,7 +44,7 @@ def _set_key(shingles: np.ndarray) -> int:
 
 def _prefix(shingles: np.ndarray, rarity: np.ndarray, similarity: float) -> np.ndarray:
     """The rarest shingles of a set: two sets that are similar enough have one of these in common."""
-    key = rarity[(shingles & np.uint64(_COUNTERS - 1)).astype(np.int64)].astype(np.uint64) << np.uint64(56) | shingles >> np.uint64(8)
+    key = rarity[(shingles & np.uint64(_COUNTERS - 1)).astype(np.int64)].astype(np.uint64) << np.uint64(48) | shingles >> np.uint64(16)
     length = len(key) - int(np.ceil(similarity * len(key) - 1e-9)) + 1
     return np.sort(key)[:length]
 
@@ -82,9 +82,11 @@ def near_duplicate_groups(docs: DataFrame, length: int = 5, similarity: float =
         for part in steps([batch]):
             sets = list(_shingle_sets(split_words(part["text"], lower=True), length))
             if sets:
-                table += np.bincount((np.concatenate(sets) & np.uint64(_COUNTERS - 1)).astype(np.int64), minlength=_COUNTERS)
+                np.add.at(table, (np.concatenate(sets) & np.uint64(_COUNTERS - 1)).astype(np.int64), 1)
 
-    rarity = np.log2(corpus_counts(rows.select("text"), _COUNTERS, add) + 1).astype(np.uint8)
+    rarity = corpus_counts(rows.select("text"), _COUNTERS, add)
+    rarity //= int(rarity.mean()) // 2**12 + 1
+    rarity = np.minimum(rarity, 2**16 - 1, out=rarity).astype(np.uint16)
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()

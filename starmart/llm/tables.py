@@ -35,29 +35,30 @@ def corpus_counts(df: DataFrame, size: int, add: Callable[[np.ndarray, pa.Record
         for at in range(0, size, _CHUNK):
             part = table[at : at + _CHUNK]
             if part.any():
-                small = part.max() < 2**16
-                yield _row(at // _CHUNK, (part.astype(np.uint16) if small else part).tobytes(), small)
+                yield _row(at // _CHUNK, part)
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for k, small, counts in zip(*(batch[c].to_pylist() for c in ("chunk", "small", "counts")), strict=True):
-                counts = np.frombuffer(counts, np.uint16 if small else np.int64)
+            for k, kind, counts in zip(*(batch[c].to_pylist() for c in ("chunk", "kind", "counts")), strict=True):
+                counts = np.frombuffer(counts, kind)
                 sums[k] = sums[k] + counts if k in sums else counts.astype(np.int64)
         for k, counts in sums.items():
-            yield _row(k, counts.tobytes(), False)
+            yield _row(k, counts)
 
-    schema = "chunk int, small boolean, counts binary"
+    schema = "chunk int, kind string, counts binary"
     out = np.zeros(size, np.int64)
     for row in df.mapInArrow(count, schema).repartition("chunk").mapInArrow(total, schema).collect():
-        part = np.frombuffer(bytes(row.counts), np.int64)
+        part = np.frombuffer(row.counts, row.kind)
         out[row.chunk * _CHUNK : row.chunk * _CHUNK + len(part)] = part
     return out
 
 
-def _row(chunk: int, counts: bytes, small: bool) -> pa.RecordBatch:
+def _row(chunk: int, counts: np.ndarray) -> pa.RecordBatch:
+    """One chunk of counters, in the narrowest type that holds them."""
+    kind = np.min_scalar_type(int(counts.max()))
     return pa.RecordBatch.from_arrays(
-        [pa.array([chunk], pa.int32()), pa.array([small]), pa.array([counts], pa.binary())], ["chunk", "small", "counts"]
+        [pa.array([chunk], pa.int32()), pa.array([kind.str]), pa.array([counts.astype(kind).tobytes()], pa.binary())], ["chunk", "kind", "counts"]
     )
 
 
