@@ -105,7 +105,7 @@ def skew_safe_join(
     cols = list(salt_from) if salt_from else big.columns
     salted_big = big.join(hot, keys, "left").withColumn(
         "_salt",
-        F.when(F.col("_salts").isNotNull(), F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.col("_salts"))).otherwise(
+        F.when(F.col("_salts").isNotNull(), F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.col("_salts")).cast("int")).otherwise(
             F.lit(0)
         ),
     ).drop("_salts")

@@ -19,16 +19,19 @@ which gives the same means exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.columns import decimal_ratio, month_label, percent_stock, run_clock, tier_case
+from starmart.functions.columns import decimal_ratio, percent_stock, run_clock, tier_case
 from starmart.operators.joins import checked_broadcast, join_left_lookup, skew_safe_join
 from starmart.operators.star import ratio_of_sums
 
 # Days in the month used to turn a monthly price into a daily one.
 DAYS_PER_MONTH = 30
 
+# Rows of the member fact that one task of its join makes.
+ROWS_PER_PARTITION = 5_000_000
+
 
 def member_value(price: Column, since: Column, as_of) -> Column:
     """Lifetime value: price / 30 rounded half up to 6 places, times days since joining.
@@ -103,6 +106,12 @@ def _rentals_with_dvd(rental: DataFrame, dvd: DataFrame) -> DataFrame:
     return rentals.join(checked_broadcast(dvd.select("dvdid")), "dvdid")
 
 
+def _most_fact_rows(rental: DataFrame, payment: DataFrame) -> int:
+    """Number of rental and payment pairs of all members, from one count per member on each side."""
+    n_r, n_p = (df.groupBy("memberid").agg(F.count(F.lit(1)).alias(name)) for df, name in ((rental, "_nr"), (payment, "_np")))
+    return n_r.join(n_p, "memberid").agg(F.sum(F.col("_nr") * F.col("_np"))).first()[0] or 0
+
+
 def fact_member(
     values: DataFrame, rental: DataFrame, dvd: DataFrame, payment: DataFrame, dim_date: DataFrame, as_of
 ) -> DataFrame:
@@ -110,8 +119,9 @@ def fact_member(
     mp = _with_run_date(values, dim_date, as_of).join(payment.select("memberid", "paymentid"), "memberid")
     rentals = _rentals_with_dvd(rental, dvd)
     # Each rental meets all of its member's payments, so the join's output is a
-    # multiple of its input: its partitions are fixed, not coalesced by input size.
+    # multiple of its input: its partitions follow from the rows it makes.
     partitions = int(rental.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(partitions, -(-_most_fact_rows(rental, payment) // ROWS_PER_PARTITION))
     rows = skew_safe_join(
         rentals, mp, ["memberid"], salt_from=["rentalid", "dvdid", "rentalrequestdate"], partitions=partitions
     )
@@ -137,23 +147,14 @@ def fact_member_grain(
     )
 
 
-def _month_of(df: DataFrame, ts: Column, stg_month: DataFrame, year: Column | None = None) -> DataFrame:
-    """Resolve ``monthid`` from a timestamp's month label and year (or a fixed year).
+def _month_in(ts: Column, stg_month: DataFrame, year: Column | None = None) -> Column:
+    """``monthid`` of a timestamp (in a fixed year, if given); NULL outside the month calendar.
 
-    The month calendar has one row per month of a fixed span, so it is turned
-    into one 'year-label' -> monthid map by a scalar subquery and looked up per
-    row; rows whose month is not in the calendar drop out, as with an inner
-    join. No join is planned, so a month that is constant for the whole run
-    (a first load stamped with the run time) cannot degrade into a cross join.
+    The calendar is one unbroken span of months, so its two ends decide and no join is planned.
     """
-    lookup = stg_month.agg(
-        F.map_from_entries(
-            F.collect_list(F.struct(F.concat_ws("-", F.col("year").cast("string"), F.col("month")), F.col("monthid")))
-        )
-    ).scalar()
-    y = (year if year is not None else F.year(ts)).cast("bigint").cast("string")
-    resolved = df.withColumn("monthid", F.try_element_at(lookup, F.concat_ws("-", y, month_label(ts))))
-    return resolved.filter(F.col("monthid").isNotNull())
+    month = ((F.year(ts) if year is None else year) * 100 + F.month(ts)).cast("bigint")
+    first, last = (stg_month.agg(end("monthid")).scalar() for end in (F.min, F.max))
+    return F.when(month.between(first, last), month)
 
 
 def fact_inventory(
@@ -162,38 +163,29 @@ def fact_inventory(
     """Stock measures per DVD, placed in its ingestion month of the as-of year."""
     genres = checked_broadcast(stg_genre.select("genreid"))
     ratings = checked_broadcast(stg_rating.select("ratingid"))
-    d = join_left_lookup(join_left_lookup(stg_dvd, genres, "genreid"), ratings, "ratingid")
-    measures = d.groupBy("dvdid", "genreid", "ratingid").agg(
+    placed = stg_dvd.withColumn("monthid", _month_in(F.col("ingestion_timestamp"), stg_month, F.year(run_clock(as_of))))
+    d = join_left_lookup(join_left_lookup(placed.filter(F.col("monthid").isNotNull()), genres, "genreid"), ratings, "ratingid")
+    measures = d.groupBy("dvdid", "genreid", "ratingid", "monthid").agg(
         F.sum(F.col("dvdquantityonhand") + F.col("dvdquantityonrent")).alias("dvdtotalquantity"),
         F.sum("dvdquantitylost").alias("dvdtotallost"),
         F.sum("dvdquantityonrent").alias("dvdtotalrent"),
         ratio_of_sums(F.col("dvdquantityonrent"), F.col("dvdquantityonhand"), 0).alias("dvdpercentagestock"),
     )
-    months = _month_of(
-        stg_dvd.select("dvdid", "ingestion_timestamp"),
-        F.col("ingestion_timestamp"),
-        stg_month,
-        F.year(run_clock(as_of)),
-    ).select("dvdid", "monthid")
-    return (
-        measures.join(months, "dvdid")
-        .select(
-            "dvdid",
-            "genreid",
-            "ratingid",
-            "monthid",
-            *[
-                F.col(c).cast("bigint").alias(c)
-                for c in ["dvdtotalquantity", "dvdtotallost", "dvdtotalrent", "dvdpercentagestock"]
-            ],
-        )
-        .distinct()
+    return measures.select(
+        "dvdid",
+        "genreid",
+        "ratingid",
+        "monthid",
+        *[
+            F.col(c).cast("bigint").alias(c)
+            for c in ["dvdtotalquantity", "dvdtotallost", "dvdtotalrent", "dvdpercentagestock"]
+        ],
     )
 
 
-def _reviews_in_genre(stg_dvdreview: DataFrame, stg_dvd: DataFrame, stg_genre: DataFrame) -> DataFrame:
+def _in_genre(reviews: DataFrame, stg_dvd: DataFrame, stg_genre: DataFrame) -> DataFrame:
     dvd_genre = stg_dvd.select("dvdid", "genreid").join(checked_broadcast(stg_genre.select("genreid")), "genreid")
-    return stg_dvdreview.join(checked_broadcast(dvd_genre), "dvdid")
+    return reviews.join(checked_broadcast(dvd_genre), "dvdid")
 
 
 def _mean(sum_col: str, count_col: str) -> Column:
@@ -207,22 +199,21 @@ def fact_review(
 
     Every review of a key meets every dated review of that key, so each review's
     stars count once in every month in which that key has a review, weighted by
-    the number of reviews there.
+    the number of reviews there. The key stands for (member, DVD), so those ids
+    are grouped by instead. Reviews are shuffled once, as sums per month; the
+    window then sees a pair's months only.
     """
-    left = (
-        _reviews_in_genre(stg_dvdreview, stg_dvd, stg_genre)
-        .groupBy("surrogate_id", "memberid", "genreid")
-        .agg(F.sum("starvalue").alias("_s"), F.count("starvalue").alias("_c"))
-    )
-    dated = _month_of(
-        stg_dvdreview.select("surrogate_id", "reviewdate").filter(F.col("reviewdate").isNotNull()),
-        F.col("reviewdate"),
-        stg_month,
+    monthly = (
+        stg_dvdreview.withColumn("monthid", _month_in(F.col("reviewdate"), stg_month))
+        .groupBy("memberid", "dvdid", "monthid")
+        .agg(F.sum("starvalue").alias("_s"), F.count("starvalue").alias("_c"), F.count(F.lit(1)).alias("_k"))
     )
-    per_month = dated.groupBy("surrogate_id", "monthid").agg(F.count(F.lit(1)).alias("_k"))
-    pairs = left.join(per_month, "surrogate_id")
-    out = pairs.groupBy("memberid", "genreid", "monthid").agg(
-        F.sum(F.col("_s") * F.col("_k")).alias("_s"), F.sum(F.col("_c") * F.col("_k")).alias("_c")
+    pair = Window.partitionBy("memberid", "dvdid")
+    whole = monthly.withColumns({"_s": F.sum("_s").over(pair), "_c": F.sum("_c").over(pair)})
+    out = (
+        _in_genre(whole.filter(F.col("monthid").isNotNull()), stg_dvd, stg_genre)
+        .groupBy("memberid", "genreid", "monthid")
+        .agg(F.sum(F.col("_s") * F.col("_k")).alias("_s"), F.sum(F.col("_c") * F.col("_k")).alias("_c"))
     )
     return out.select("memberid", "genreid", "monthid", _mean("_s", "_c").alias("avg_rating"))
 
@@ -231,9 +222,9 @@ def fact_review_own_month(
     stg_dvdreview: DataFrame, stg_dvd: DataFrame, stg_genre: DataFrame, stg_month: DataFrame
 ) -> DataFrame:
     """Mean stars per (member, genre, month), each review in the month of its own date."""
-    reviews = _reviews_in_genre(stg_dvdreview, stg_dvd, stg_genre).filter(F.col("reviewdate").isNotNull())
-    dated = _month_of(reviews, F.col("reviewdate"), stg_month)
-    out = dated.groupBy("memberid", "genreid", "monthid").agg(
+    reviews = _in_genre(stg_dvdreview, stg_dvd, stg_genre)
+    dated = reviews.withColumn("monthid", _month_in(F.col("reviewdate"), stg_month))
+    out = dated.filter(F.col("monthid").isNotNull()).groupBy("memberid", "genreid", "monthid").agg(
         F.sum("starvalue").alias("_s"), F.count("starvalue").alias("_c")
     )
     return out.select("memberid", "genreid", "monthid", _mean("_s", "_c").alias("avg_rating"))

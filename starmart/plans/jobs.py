@@ -15,6 +15,7 @@ from starmart.functions.columns import run_clock
 from starmart.operators.history import daily_snapshot, month_end_snapshot, versions_at
 from starmart.operators.joins import asof_version_join
 from starmart.plans import checks, dimensions, facts, reports, staging
+from starmart.plans.dashboard import refresh_dashboard
 from starmart.plans.warehouse import build_warehouse
 from starmart.sources.schemas import RAW_TABLES
 from starmart.sources.tables import TableStore, scan_table
@@ -216,7 +217,8 @@ def daily_stock_snapshot(spark: SparkSession, root: str) -> DataFrame:
     rebuilt on its own with dynamic partition overwrite, which replaces that day
     and leaves every other day as it was.
     """
-    rows = daily_stock_rows(spark, root)
+    # A day's rows go to a few tasks, so that a day has a few files, not one from every task.
+    rows = daily_stock_rows(spark, root).repartition("snapshot_date", F.pmod(F.xxhash64("dvdid"), F.lit(4)))
     store = _store(spark, "daily_stock_snapshot")
     store.overwrite("daily_stock_snapshot", rows, ["snapshot_date"])
     last_day = rows.agg(F.max("snapshot_date")).scalar()
@@ -266,17 +268,18 @@ def most_valuable_members(spark: SparkSession, root: str) -> DataFrame:
     return reports.most_valuable_members(fact_member_grain(spark, root), dim_members(spark, root))
 
 
-def member_lifetime_value_rows(spark: SparkSession, root: str) -> DataFrame:
+def valued_members(spark: SparkSession, root: str) -> DataFrame:
     current = staging.current_members(history(spark, root))
-    return reports.member_lifetime_value(current, src(spark, root, "membership"), AS_OF)
+    return reports.valued_members(current, src(spark, root, "membership"), AS_OF)
 
 
 def member_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
-    return member_lifetime_value_rows(spark, root).select("memberid", "membervalue", "value_rank")
+    current = staging.current_members(history(spark, root))
+    return reports.member_lifetime_value(current, src(spark, root, "membership"), AS_OF).select("memberid", "membervalue", "value_rank")
 
 
 def discount_offers(spark: SparkSession, root: str) -> DataFrame:
-    return reports.discount_offers(member_lifetime_value_rows(spark, root))
+    return reports.discount_offers(valued_members(spark, root))
 
 
 def popular_states(spark: SparkSession, root: str) -> DataFrame:
@@ -287,7 +290,7 @@ def popular_states(spark: SparkSession, root: str) -> DataFrame:
 def member_value_by_state_once(spark: SparkSession, root: str) -> DataFrame:
     current = staging.current_members(history(spark, root))
     return reports.member_value_by_state_once(
-        member_lifetime_value_rows(spark, root), current, src(spark, root, "zipcode"), src(spark, root, "states")
+        valued_members(spark, root), current, src(spark, root, "zipcode"), src(spark, root, "states")
     )
 
 
@@ -392,6 +395,13 @@ def warehouse_build(spark: SparkSession, root: str) -> DataFrame:
     return build_warehouse(spark, sources(spark, root), store, AS_OF)
 
 
+def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """One nightly build, then all four dashboard sheets from its stored tables."""
+    store = _store(spark, "warehouse")
+    build_warehouse(spark, sources(spark, root), store, AS_OF)
+    return refresh_dashboard(store, RATINGS_MEMBER, RATINGS_YEARS)
+
+
 def member_activity_by_month(spark: SparkSession, root: str) -> DataFrame:
     return reports.member_activity_by_month(src(spark, root, "rental"))
 

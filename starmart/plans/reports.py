@@ -103,17 +103,19 @@ def most_valuable_members(
     return top.select("value_rank", "memberfirstname", "memberid", "memberlastname", "discount_sum")
 
 
-def member_lifetime_value(current: DataFrame, membership: DataFrame, as_of) -> DataFrame:
-    """Each current member with a plan, valued once, ranked by value (NULL last)."""
+def valued_members(current: DataFrame, membership: DataFrame, as_of) -> DataFrame:
+    """Each current member with a plan, valued once: ``memberid``, ``price``, ``membervalue``."""
     plans = checked_broadcast(membership.select("membershipid", F.col("membershipmonthlyprice").alias("price")))
     valued = current.select("memberid", "membershipid", "membershipsincedate").join(plans, "membershipid")
-    valued = valued.select(
+    return valued.select(
         "memberid", "price", member_value(F.col("price"), F.col("membershipsincedate"), as_of).alias("membervalue")
     )
-    ranked = global_row_number(
-        valued, [F.col("membervalue").desc_nulls_last(), F.col("memberid").asc()], "value_rank"
-    )
-    return ranked
+
+
+def member_lifetime_value(current: DataFrame, membership: DataFrame, as_of) -> DataFrame:
+    """Each current member with a plan, valued once, ranked by value (NULL last)."""
+    order = [F.col("membervalue").desc_nulls_last(), F.col("memberid").asc()]
+    return global_row_number(valued_members(current, membership, as_of), order, "value_rank")
 
 
 def discount_offers(lifetime: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ leaves every table equal to that of one clean run.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,61 +45,66 @@ def build_warehouse(
     store: TableStore,
     as_of: str,
     stop_after: str | None = None,
+    run: str | None = None,
 ) -> DataFrame:
     """Build every model from the raw ``sources`` into ``store``.
 
     Returns one row per written table with the number of rows it holds.
     ``stop_after`` names a model after which the build raises ``BuildStopped``
-    (used to exercise restarts).
+    (used to exercise restarts). A build that is given the name ``run`` notes
+    there which models it has written; started again under that name, it
+    goes on with the others.
     """
 
-    def done(name: str) -> None:
-        if stop_after == name:
-            raise BuildStopped(name)
-
-    def rebuild(name: str, df: DataFrame) -> DataFrame:
-        store.overwrite(name, df)
-        done(name)
+    def build(name: str, write: Callable[[], object]) -> DataFrame:
+        if run is None or not store.noted(run, name):
+            write()
+            if run is not None:
+                store.note(run, name)
+            if stop_after == name:
+                raise BuildStopped(name)
         return store.read(name)
 
-    def append(name: str, increment_of) -> DataFrame:
-        target = store.read_or_none(name)
-        store.append(name, increment_of(target))
-        done(name)
-        return store.read(name)
+    def rebuild(name: str, rows: Callable[[], DataFrame]) -> DataFrame:
+        return build(name, lambda: store.overwrite(name, rows()))
+
+    def append(name: str, increment_of: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
+        return build(name, lambda: store.append(name, increment_of(store.read_or_none(name))))
 
     history = rebuild(
-        "members_snapshot", staging.members_snapshot(sources["members"], store.read_or_none("members_snapshot"))
+        "members_snapshot", lambda: staging.members_snapshot(sources["members"], store.read_or_none("members_snapshot"))
     )
 
-    stg_member = rebuild("stg_member", staging.stg_member(history, as_of))
+    stg_member = rebuild("stg_member", lambda: staging.stg_member(history, as_of))
     stg_dvd = append("stg_dvd", lambda t: staging.stg_dvd(sources["dvd"], t, as_of))
     stg_dvdreview = append("stg_dvdreview", lambda t: staging.stg_dvdreview_since(sources["dvdreview"], t))
-    stg_rating = rebuild("stg_rating", staging.stg_rating(sources["rating"]))
-    stg_genre = rebuild("stg_genre", staging.stg_copy(sources["genre"]))
-    stg_membership = rebuild("stg_membership", staging.stg_copy(sources["membership"]))
-    stg_payment = rebuild("stg_payment", staging.stg_copy(sources["payment"]))
-    stg_state = rebuild("stg_state", staging.stg_copy(sources["states"]))
-    stg_date = rebuild("stg_date", staging.stg_date(sources["calendar"]))
-    stg_month = rebuild("stg_month", staging.stg_month(spark))
-
-    dim_date = rebuild("dim_date", dimensions.dim_date(stg_date))
-    dim_month = rebuild("dim_month", dimensions.dim_copy(stg_month))
-    rebuild("dim_dvd", dimensions.dim_copy(stg_dvd))
-    rebuild("dim_genre", dimensions.dim_copy(stg_genre))
-    rebuild("dim_members", dimensions.dim_members(stg_member))
-    rebuild("dim_membership", dimensions.dim_membership(stg_membership))
-    rebuild("dim_payment", dimensions.dim_copy(stg_payment))
-    rebuild("dim_rating", dimensions.dim_copy(stg_rating))
-    rebuild("dim_state", dimensions.dim_copy(stg_state))
-
-    rebuild("fact_inventory", facts.fact_inventory(stg_dvd, stg_genre, stg_rating, dim_month, as_of))
+    stg_rating = rebuild("stg_rating", lambda: staging.stg_rating(sources["rating"]))
+    stg_genre = rebuild("stg_genre", lambda: staging.stg_copy(sources["genre"]))
+    stg_membership = rebuild("stg_membership", lambda: staging.stg_copy(sources["membership"]))
+    stg_payment = rebuild("stg_payment", lambda: staging.stg_copy(sources["payment"]))
+    stg_state = rebuild("stg_state", lambda: staging.stg_copy(sources["states"]))
+    stg_date = rebuild("stg_date", lambda: staging.stg_date(sources["calendar"]))
+    stg_month = rebuild("stg_month", lambda: staging.stg_month(spark))
+
+    dim_date = rebuild("dim_date", lambda: dimensions.dim_date(stg_date))
+    dim_month = rebuild("dim_month", lambda: dimensions.dim_copy(stg_month))
+    rebuild("dim_dvd", lambda: dimensions.dim_copy(stg_dvd))
+    rebuild("dim_genre", lambda: dimensions.dim_copy(stg_genre))
+    rebuild("dim_members", lambda: dimensions.dim_members(stg_member))
+    rebuild("dim_membership", lambda: dimensions.dim_membership(stg_membership))
+    rebuild("dim_payment", lambda: dimensions.dim_copy(stg_payment))
+    rebuild("dim_rating", lambda: dimensions.dim_copy(stg_rating))
+    rebuild("dim_state", lambda: dimensions.dim_copy(stg_state))
+
+    rebuild("fact_inventory", lambda: facts.fact_inventory(stg_dvd, stg_genre, stg_rating, dim_month, as_of))
     current = staging.current_members(history)
-    values = facts.member_values(current, stg_membership, sources["zipcode"], stg_state, as_of)
-    rebuild("fact_member", facts.fact_member(values, sources["rental"], stg_dvd, stg_payment, dim_date, as_of))
-    rebuild("fact_review", facts.fact_review(stg_dvdreview, stg_dvd, stg_genre, dim_month))
+    rebuild("fact_member", lambda: facts.fact_member(
+        facts.member_values(current, stg_membership, sources["zipcode"], stg_state, as_of),
+        sources["rental"], stg_dvd, stg_payment, dim_date, as_of,
+    ))
+    rebuild("fact_review", lambda: facts.fact_review(stg_dvdreview, stg_dvd, stg_genre, dim_month))
 
-    rebuild("quality_report", checks.quality_report(stg_dvd, stg_member, stg_payment, as_of))
+    rebuild("quality_report", lambda: checks.quality_report(stg_dvd, stg_member, stg_payment, as_of))
 
     return row_counts(spark, store, BUILD_ORDER)
 

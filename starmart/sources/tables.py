@@ -112,6 +112,13 @@ class TableStore:
         path = self.current_path(name)
         return None if path is None else self.spark.read.parquet(path)
 
+    def note(self, run: str, name: str) -> None:
+        """Note that the build named ``run`` has written ``name``."""
+        self._fs.mkdirs(f"{self.root}/_runs/{run}/{name}")
+
+    def noted(self, run: str, name: str) -> bool:
+        return self._fs.exists(f"{self.root}/_runs/{run}/{name}")
+
     def overwrite(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Fully rebuild ``name`` as a new version; returns the version folder."""
         versions = self._versions(name)

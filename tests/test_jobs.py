@@ -98,3 +98,25 @@ def test_days_covered_by_an_earlier_long_payment_are_no_gap(spark):
     rows = [(1, 1, day(1, 1), day(6, 1)), (1, 2, day(2, 1), day(2, 20)), (1, 3, day(3, 1), day(3, 20)), (1, 4, day(6, 11), day(7, 1))]
     paid = spark.createDataFrame(rows, "memberid bigint, paymentid bigint, amountpaiddate timestamp, amountpaiduntildate timestamp")
     assert [(r.paymentid, r.next_paymentid, r.gap_days) for r in payment_coverage_gaps(paid).collect()] == [(3, 4, 10)]
+
+
+def test_dashboard_from_stored_tables_equals_the_sheets(spark):
+    root = data_dir("sf0.001")
+    shown = jobs.dashboard_refresh(spark, root)
+    for name, measure in {
+        "top_dvd_titles_in_stock": "stock_sum",
+        "member_genre_ratings": "rating_sum",
+        "member_value_by_state": "member_value_sum",
+        "most_valuable_members": "discount_sum",
+    }.items():
+        sheet = getattr(jobs, name)(spark, root)
+        shared = [c for c in sheet.columns if c in shown.columns]
+        want = sheet.select(*shared, F.col(measure).cast("decimal(38,2)"))
+        got = shown.where(F.col("sheet") == name).select(*shared, "measure")
+        assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, map(tuple, want.collect())))
+
+
+def test_one_members_ratings_read_that_members_reviews_only(spark):
+    plan = jobs.member_genre_ratings(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    reviews = [line for line in plan.splitlines() if "dvdreview.parquet" in line]
+    assert reviews and all("EqualTo(memberid,29)" in line for line in reviews)
