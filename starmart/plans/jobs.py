@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starmart.functions.columns import run_clock
 from starmart.operators.history import daily_snapshot, month_end_snapshot, versions_at
 from starmart.operators.joins import asof_version_join
-from starmart.plans import checks, dimensions, facts, reports, staging
+from starmart.plans import checks, dimensions, dispatch, facts, reports, staging
 from starmart.plans.dashboard import refresh_dashboard
 from starmart.plans.warehouse import build_warehouse
 from starmart.sources.schemas import RAW_TABLES
@@ -420,3 +420,26 @@ def rental_turnaround_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 def plan_limit_breaches(spark: SparkSession, root: str) -> DataFrame:
     return reports.plan_limit_breaches(src(spark, root, "rental"), history(spark, root), src(spark, root, "membership"))
+
+
+def member_cohort_payments(spark: SparkSession, root: str) -> DataFrame:
+    return reports.member_cohort_payments(staging.current_members(history(spark, root)), src(spark, root, "payment"))
+
+
+def rental_wide_table(spark: SparkSession, root: str) -> DataFrame:
+    """Build the wide rental table, write it and return its rows."""
+    names = ("dvdreview", "dvd", "genre", "rating", "membership", "zipcode", "city", "states")
+    rows = reports.rental_wide_table(src(spark, root, "rental"), history(spark, root), **_tables(spark, root, names))
+    return _stored(spark, "rental_wide_table", rows)
+
+
+def queue_dispatch(spark: SparkSession, root: str) -> DataFrame:
+    """Ship queued DVDs: store the shipped entries and the remaining queue, and return the shipped ones."""
+    entries = dispatch.queue_entries(src(spark, root, "rentalqueue"))
+    current = staging.current_members(history(spark, root))
+    places = dispatch.free_places(current, src(spark, root, "membership"), src(spark, root, "rental"))
+    store = _store(spark, "queue_dispatch")
+    store.overwrite("shipped", dispatch.shipped_entries(entries, places, src(spark, root, "dvd")))
+    shipped = store.read("shipped")
+    store.overwrite("rentalqueue", dispatch.waiting_entries(entries, shipped))
+    return shipped

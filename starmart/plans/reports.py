@@ -473,3 +473,77 @@ def payment_coverage_gaps(payment: DataFrame) -> DataFrame:
         "next_amountpaiddate",
         gap.cast("bigint").alias("gap_days"),
     ).filter(F.col("gap_days") > 0)
+
+
+def member_cohort_payments(current_members: DataFrame, payment: DataFrame) -> DataFrame:
+    """Payments of members who joined in the same month, by months since joining.
+
+    ``cohort`` is the month of a member's ``membershipsincedate`` as year * 100 +
+    month, ``cohort_members`` the number of its members, paying or not. Copies of a
+    payment count once; payments without a paid date, or of members without a
+    cohort, are left out. ``months_since_joining`` counts calendar months and is
+    negative for a payment before joining. ``amount_paid`` is NULL if all amounts are.
+
+    Payments are summed per member and month before the join, so a member with very
+    many of them brings one row a month.
+    """
+    since, paid_on = F.col("membershipsincedate"), F.col("amountpaiddate")
+    members = current_members.filter(since.isNotNull()).select(
+        "memberid",
+        (F.year(since) * 100 + F.month(since)).cast("bigint").alias("cohort"),
+        (F.year(since) * 12 + F.month(since)).alias("_joined"),
+    )
+    sizes = members.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_members"))
+    paid = payment.dropDuplicates(["paymentid"]).filter(paid_on.isNotNull())
+    monthly = paid.groupBy("memberid", (F.year(paid_on) * 12 + F.month(paid_on)).alias("_paid")).agg(F.sum("amountpaid").alias("_amount"))
+    by_cohort = (
+        monthly.join(members, "memberid")
+        .groupBy("cohort", (F.col("_paid") - F.col("_joined")).cast("bigint").alias("months_since_joining"))
+        .agg(F.count(F.lit(1)).alias("paying_members"), F.sum("_amount").cast("decimal(38,0)").alias("amount_paid"))
+    )
+    return by_cohort.join(sizes, "cohort").select("cohort", "months_since_joining", "cohort_members", "paying_members", "amount_paid")
+
+
+def rental_wide_table(
+    rental: DataFrame,
+    history: DataFrame,
+    dvdreview: DataFrame,
+    dvd: DataFrame,
+    genre: DataFrame,
+    rating: DataFrame,
+    membership: DataFrame,
+    zipcode: DataFrame,
+    city: DataFrame,
+    states: DataFrame,
+) -> DataFrame:
+    """Every rental once, with what self-service reports ask about it.
+
+    Adds the DVD's title, genre and rating, the plan, city and state of the member
+    version valid at the request, and ``member_rating``: the mean of all stars the
+    member gave the DVD, rounded half up to 2 places. A missing or orphan key
+    leaves only the columns that depend on it NULL.
+    """
+
+    def code(table: DataFrame, key: str, *names: str) -> DataFrame:
+        return checked_broadcast(table.select(key, *names).dropDuplicates([key]))
+
+    titles = dvd.select("dvdid", "dvdtitle", "genreid", "ratingid").dropDuplicates(["dvdid"])
+    titles = titles.join(code(genre, "genreid", "genrename"), "genreid", "left").join(code(rating, "ratingid", "ratingname"), "ratingid", "left")
+    places = zipcode.select(F.col("zipcodeid").alias("memberaddressid"), "cityid", "stateid").dropDuplicates(["memberaddressid"])
+    places = places.join(code(city, "cityid", "cityname"), "cityid", "left").join(code(states, "stateid", "statename"), "stateid", "left")
+    plans = membership.withColumnRenamed("memmbershiptype", "membershiptype")
+    stars = dvdreview.groupBy("memberid", "dvdid").agg(F.sum("starvalue").alias("_stars"), F.count("starvalue").alias("_reviews"))
+
+    rentals = rental.dropDuplicates(["rentalid"])
+    wide = (
+        asof_version_join(rentals, history, "memberid", "rentalrequestdate", ["membershipid", "memberaddressid"])
+        .join(stars, ["memberid", "dvdid"], "left")
+        .join(checked_broadcast(titles), "dvdid", "left")
+        .join(code(plans, "membershipid", "membershiptype"), "membershipid", "left")
+        .join(checked_broadcast(places), "memberaddressid", "left")
+    )
+    return wide.select(
+        "rentalid", "memberid", "dvdid", "rentalrequestdate", "rentalshippeddate", "rentalreturneddate",
+        "dvdtitle", "genrename", "ratingname", "membershiptype", "cityname", "statename",
+        decimal_ratio("_stars", "_reviews", 2).cast("decimal(38,2)").alias("member_rating"),
+    )

@@ -499,6 +499,35 @@ v AS (
 a AS (SELECT memberid, monthid, count(*) AS rentals, max(lim) AS plan_limit FROM v GROUP BY memberid, monthid)
 SELECT memberid, monthid, rentals, plan_limit, rentals - plan_limit AS over_limit FROM a WHERE rentals > plan_limit"""
 
+MEMBER_COHORT_PAYMENTS_SQL = f"""WITH {MEMBERS_SNAPSHOT_CTE},
+m AS (
+  SELECT memberid, CAST(year(membershipsincedate) * 100 + month(membershipsincedate) AS BIGINT) AS cohort,
+         year(membershipsincedate) * 12 + month(membershipsincedate) AS joined
+  FROM snap WHERE valid_to IS NULL AND membershipsincedate IS NOT NULL
+),
+c AS (SELECT cohort, count(*) AS cohort_members FROM m GROUP BY cohort),
+p AS (SELECT DISTINCT * FROM payment WHERE amountpaiddate IS NOT NULL)
+SELECT cohort, CAST(year(p.amountpaiddate) * 12 + month(p.amountpaiddate) - m.joined AS BIGINT) AS months_since_joining,
+       any_value(c.cohort_members) AS cohort_members, count(DISTINCT p.memberid) AS paying_members, sum(p.amountpaid) AS amount_paid
+FROM p JOIN m ON m.memberid = p.memberid JOIN c USING (cohort) GROUP BY ALL"""
+
+RENTAL_WIDE_TABLE_SQL = f"""WITH {MEMBERS_SNAPSHOT_CTE},
+r AS (SELECT DISTINCT * FROM rental),
+s AS (SELECT memberid, dvdid, sum(starvalue) AS s, count(starvalue) AS c FROM dvdreview GROUP BY memberid, dvdid)
+SELECT r.rentalid, r.memberid, r.dvdid, r.rentalrequestdate, r.rentalshippeddate, r.rentalreturneddate,
+       d.dvdtitle, g.genrename, t.ratingname, p.memmbershiptype AS membershiptype, c.cityname, st.statename,
+       {MEAN_SQL.format(s='s.s', c='s.c')} AS member_rating
+FROM r
+LEFT JOIN snap v ON v.memberid = r.memberid AND v.valid_from <= r.rentalrequestdate AND (v.valid_to IS NULL OR v.valid_to > r.rentalrequestdate)
+LEFT JOIN (SELECT DISTINCT * FROM dvd) d ON d.dvdid = r.dvdid
+LEFT JOIN (SELECT DISTINCT * FROM genre) g ON g.genreid = d.genreid
+LEFT JOIN (SELECT DISTINCT * FROM rating) t ON t.ratingid = d.ratingid
+LEFT JOIN (SELECT DISTINCT * FROM membership) p ON p.membershipid = v.membershipid
+LEFT JOIN (SELECT DISTINCT * FROM zipcode) z ON z.zipcodeid = v.memberaddressid
+LEFT JOIN (SELECT DISTINCT * FROM city) c ON c.cityid = z.cityid
+LEFT JOIN (SELECT DISTINCT * FROM states) st ON st.stateid = z.stateid
+LEFT JOIN s ON s.memberid = r.memberid AND s.dvdid = r.dvdid"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "stg_date": STG_DATE_SQL,
@@ -547,4 +576,6 @@ REFERENCE_SQL = {
     "plan_limit_breaches": PLAN_LIMIT_BREACHES_SQL,
     "fact_member_grain": FACT_MEMBER_GRAIN_SQL,
     "monthly_rentals_by_genre": MONTHLY_RENTALS_BY_GENRE_SQL,
+    "member_cohort_payments": MEMBER_COHORT_PAYMENTS_SQL,
+    "rental_wide_table": RENTAL_WIDE_TABLE_SQL,
 }

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 RAW = [
     "rental", "payment", "dvdreview", "members", "dvd", "dvd_daily_stock", "membership", "genre",
-    "rating", "states", "zipcode", "calendar",
+    "rating", "states", "zipcode", "calendar", "city",
 ]
 
 
