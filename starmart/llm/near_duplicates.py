@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.components import connected_components
-from starmart.llm.signature_tree import similar_sets
+from starmart.llm.signature_tree import maybe_similar_sets, similar_sets, sketch
 from starmart.llm.tables import checkpointed, corpus_counts, filter_of, may_hold
 from starmart.llm.text import Words, hash_runs, hash_words, mix, row_key, split_words, steps
 
 #: Hashed counters of how many texts hold a shingle.
-_COUNTERS = 1 << 23
+_COUNTERS = 1 << 24
 #: Sets that one tree holds; larger groups are joined block by block.
 BLOCK = 4096
 #: Each size class of sets is so many times the one before.
@@ -63,6 +63,48 @@ def _without_covered(members: DataFrame) -> DataFrame:
     return checkpointed(members.join(covered, "group", "left_anti"))
 
 
+def _by_group(members: DataFrame, contents: DataFrame) -> DataFrame:
+    """The members of each group with their ``contents``, one group after the other within a partition.
+
+    Groups of over BLOCK sets are cut into blocks, and each pair of blocks is a group of its own.
+    """
+    blocks = members.groupBy("group").count().select("group", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
+    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least(own, other), F.greatest(own, other)))
+    placed = members.join(blocks, "group").select("set", F.explode(pairs).alias("pair"), "group").select("set", F.xxhash64("group", "pair").alias("name"))
+    return placed.join(contents, "set").repartition("name").sortWithinPartitions("name")
+
+
+def _linked_within(grouped: DataFrame, column: str, find: Callable[[list[np.ndarray]], np.ndarray]) -> DataFrame:
+    """Link each set of a group to the one that ``find`` names: ``a``, ``b``; sets linked to themselves are left out.
+
+    ``find`` gets the bytes in ``column`` of all sets of one group and returns a position for each.
+    """
+
+    def links(held: list[int], packed: list[np.ndarray]) -> list[tuple[int, int]]:
+        if len(held) < 2:
+            return []
+        return [(held[i], held[j]) for i, j in enumerate(find(packed).tolist()) if i != j]
+
+    def table(found: list[tuple[int, int]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, held, packed = None, [], []
+        for batch in batches:
+            found: list[tuple[int, int]] = []
+            for name, member, content in zip(batch["name"].to_pylist(), batch["set"].to_pylist(), batch[column], strict=True):
+                if name != group:
+                    found += links(held, packed)
+                    group, held, packed = name, [], []
+                held.append(member)
+                packed.append(np.frombuffer(content.as_buffer(), np.uint8))
+            yield table(found)
+        yield table(links(held, packed))
+
+    return grouped.mapInArrow(join, "a long, b long")
+
+
 def near_duplicate_groups(docs: DataFrame, length: int = 5, similarity: float = 0.75, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The near-duplicate group of every document: ``row``, ``doc_id``, ``n_shingles``, ``component_id``.
 
@@ -72,9 +114,9 @@ def near_duplicate_groups(docs: DataFrame, length: int = 5, similarity: float =
 
     Documents with equal sets count as one set. Two similar sets share one of
     their rarest shingles, so sets that share one meet in a group, named by its
-    smallest member, unless their sizes are too far apart. Each group is joined by a signature tree, which hands on one
-    link for each member. Groups of over BLOCK sets are cut into blocks, and each
-    pair of blocks is a tree of its own.
+    smallest member, unless their sizes are too far apart. A signature tree over
+    small bitmaps of the sets first parts those that cannot be similar, such as texts
+    that share a passage alone. A second tree over the whole sets then finds the links.
     """
     rows = docs.select(row_key(F.col(doc_id), F.col(text)).alias("row"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
 
@@ -91,10 +133,12 @@ def near_duplicate_groups(docs: DataFrame, length: int = 5, similarity: float =
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for part in steps(batches):
-            found, sizes, prefixes = [], [], []
+            found, sizes, prefixes, sketches = [], [], [], []
             for row, shingles in zip(part["row"].to_pylist(), _shingle_sets(split_words(part["text"], lower=True), length), strict=True):
                 key = _set_key(shingles) if len(shingles) else row
-                prefixes.append(_prefix(shingles, rarity, similarity) if len(shingles) and key not in seen else shingles[:0])
+                new = len(shingles) and key not in seen
+                prefixes.append(_prefix(shingles, rarity, similarity) if new else shingles[:0])
+                sketches.append(len(shingles).to_bytes(8, "little") + sketch(shingles) if new else None)
                 found.append(key)
                 sizes.append(len(shingles))
                 if len(seen) < 1_000_000:
@@ -102,7 +146,8 @@ def near_duplicate_groups(docs: DataFrame, length: int = 5, similarity: float =
             offsets = np.concatenate(([0], np.cumsum([len(p) for p in prefixes]))).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(prefixes).view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [part["row"], part["doc_id"], pa.array(found, pa.int64()), pa.array(sizes, pa.int64()), lists], ["row", "doc_id", "set", "n_shingles", "keys"]
+                [part["row"], part["doc_id"], pa.array(found, pa.int64()), pa.array(sizes, pa.int64()), lists, pa.array(sketches, pa.binary())],
+                ["row", "doc_id", "set", "n_shingles", "keys", "sketch"],
             )
 
     def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,9 +166,18 @@ def near_duplicate_groups(docs: DataFrame, length: int = 5, similarity: float =
         yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["group", "set"])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
-    sets = checkpointed(rows.mapInArrow(keys, f"row long, doc_id {kind}, set long, n_shingles long, keys array<long>"))
+    sets = checkpointed(rows.mapInArrow(keys, f"row long, doc_id {kind}, set long, n_shingles long, keys array<long>, sketch binary"))
     shared = sets.select("set", F.explode("keys").alias("key")).repartition("key").mapInArrow(groups, "group long, set long")
     members = _without_covered(checkpointed(shared.distinct()))
+
+    def maybe_linked(packed: list[np.ndarray]) -> np.ndarray:
+        words = [np.frombuffer(p.tobytes(), np.uint64) for p in packed]  # the size of the set, then its bitmap
+        return maybe_similar_sets([w[1:] for w in words], np.array([int(w[0]) for w in words]), similarity)
+
+    sketches = sets.where("sketch is not null").select("set", "sketch").dropDuplicates(["set"])
+    near = _linked_within(_by_group(members, sketches), "sketch", maybe_linked).select(F.col("b").alias("group"), F.col("a").alias("set"))
+    near = near.unionByName(near.select("group", F.col("group").alias("set"))).distinct()
+    members = _without_covered(checkpointed(near))
     wanted = filter_of(members, "set")
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,37 +192,16 @@ def near_duplicate_groups(docs: DataFrame, length: int = 5, similarity: float =
                         seen.add(key)
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(packed, pa.binary())], ["set", "shingles"])
 
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, held, packed = None, [], []
-        for batch in batches:
-            links: list[tuple[int, int]] = []
-            for name, member, shingles in zip(batch["name"].to_pylist(), batch["set"].to_pylist(), batch["shingles"], strict=True):
-                if name != group:
-                    links += linked(held, packed)
-                    group, held, packed = name, [], []
-                held.append(member)
-                packed.append(np.frombuffer(shingles.as_buffer(), np.uint8))
-            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
-        links = linked(held, packed)
-        yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
-
-    def linked(held: list[int], packed: list[np.ndarray]) -> list[tuple[int, int]]:
-        if len(held) < 2:
-            return []
+    def linked(packed: list[np.ndarray]) -> np.ndarray:
         tokens = np.zeros((sum(map(len, packed)) // _BYTES, 8), np.uint8)
         tokens[:, :_BYTES] = np.concatenate(packed).reshape(-1, _BYTES)
-        to = similar_sets(tokens.view(np.uint64).reshape(-1), np.array([len(p) // _BYTES for p in packed]), similarity)
-        return [(held[i], held[j]) for i, j in enumerate(to.tolist()) if i != j]
+        return similar_sets(tokens.view(np.uint64).reshape(-1), np.array([len(p) // _BYTES for p in packed]), similarity)
 
-    blocks = members.groupBy("group").count().select("group", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
-    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least(own, other), F.greatest(own, other)))
-    placed = members.join(blocks, "group").select("set", F.explode(pairs).alias("pair"), "group").select("set", F.xxhash64("group", "pair").alias("name"))
     texts = rows.select("text").mapInArrow(contents, "set long, shingles binary").dropDuplicates(["set"])
-    links = placed.join(texts, "set").repartition("name").sortWithinPartitions("name").mapInArrow(join, "a long, b long")
+    links = _linked_within(_by_group(members, texts), "shingles", linked)
     grouped = connected_components(links)
 
-    named = sets.drop("keys").join(grouped.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
+    named = sets.drop("keys", "sketch").join(grouped.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return named.join(smallest, "component").select("row", "doc_id", "n_shingles", "component_id")
 

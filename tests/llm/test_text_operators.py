@@ -219,3 +219,17 @@ def test_word_hashes_do_not_depend_on_their_place():
     h = hash_words(split_words(texts))
     assert h[0] == h[3] and h[1] == h[4] and len(set(h.tolist())) == 3
     assert hashlib.sha256(h.tobytes()).hexdigest() == hashlib.sha256(hash_words(split_words(texts)).tobytes()).hexdigest()
+
+
+def test_bitmaps_of_sets_miss_no_link():
+    rng = np.random.default_rng(3)
+    sets = []
+    for n in (1, 5, 40, 63, 64, 65, 90, 127, 128, 129, 500):  # sizes on both sides of a change of width
+        tokens = rng.integers(0, 2**63, 2 * n, dtype=np.uint64)
+        sets += [tokens[:n], tokens[: n + n // 4], tokens[n // 8 : n], tokens[n:], np.concatenate((tokens[: n // 2], rng.integers(0, 2**63, n - n // 2, dtype=np.uint64)))]
+    sizes = np.array([max(1, len(s)) for s in sets])
+    sets = [s if len(s) else np.array([1], np.uint64) for s in sets]
+    maybe = signature_tree.maybe_similar_sets([np.frombuffer(signature_tree.sketch(s), np.uint64) for s in sets], sizes, 0.75)
+    surely = signature_tree.similar_sets(np.concatenate(sets), sizes, 0.75)
+    assert (maybe == maybe[surely]).all()
+    assert len(set(maybe.tolist())) > len(set(surely.tolist())) * 0.8  # and few are kept together in vain
