@@ -64,7 +64,7 @@ def _without_covered(members: DataFrame) -> DataFrame:
 
 
 def _by_group(members: DataFrame, contents: DataFrame) -> DataFrame:
-    """The members of each group with their ``contents``, one group after the other within a partition.
+    """The members of each group with their ``contents``, one group after the other within a partition, smallest set first.
 
     Groups of over BLOCK sets are cut into blocks, and each pair of blocks is a group of its own.
     """
@@ -72,7 +72,7 @@ def _by_group(members: DataFrame, contents: DataFrame) -> DataFrame:
     own = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least(own, other), F.greatest(own, other)))
     placed = members.join(blocks, "group").select("set", F.explode(pairs).alias("pair"), "group").select("set", F.xxhash64("group", "pair").alias("name"))
-    return placed.join(contents, "set").repartition("name").sortWithinPartitions("name")
+    return placed.join(contents, "set").repartition("name").sortWithinPartitions("name", "set")
 
 
 def _linked_within(grouped: DataFrame, column: str, find: Callable[[list[np.ndarray]], np.ndarray]) -> DataFrame:
@@ -105,6 +105,16 @@ def _linked_within(grouped: DataFrame, column: str, find: Callable[[list[np.ndar
     return grouped.mapInArrow(join, "a long, b long")
 
 
+def _parted(members: DataFrame, sketches: DataFrame, find: Callable[[list[np.ndarray]], np.ndarray]) -> DataFrame:
+    """Part each group into those that ``find`` links by their ``sketch``: ``group``, ``set``.
+
+    Each new group is named by its smallest set. A group that covers another then
+    has the smaller name, so no two groups can each be left out for the other.
+    """
+    linked = _linked_within(_by_group(members, sketches), "sketch", find)
+    return linked.select(F.col("b").alias("group"), F.explode(F.array("a", "b")).alias("set")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, length: int = 5, similarity: float = 0.75, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The near-duplicate group of every document: ``row``, ``doc_id``, ``n_shingles``, ``component_id``.
 
@@ -175,9 +185,7 @@ def near_duplicate_groups(docs: DataFrame, length: int = 5, similarity: float =
         return maybe_similar_sets([w[1:] for w in words], np.array([int(w[0]) for w in words]), similarity)
 
     sketches = sets.where("sketch is not null").select("set", "sketch").dropDuplicates(["set"])
-    near = _linked_within(_by_group(members, sketches), "sketch", maybe_linked).select(F.col("b").alias("group"), F.col("a").alias("set"))
-    near = near.unionByName(near.select("group", F.col("group").alias("set"))).distinct()
-    members = _without_covered(checkpointed(near))
+    members = _without_covered(checkpointed(_parted(members, sketches, maybe_linked)))
     wanted = filter_of(members, "set")
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

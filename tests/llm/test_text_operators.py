@@ -101,6 +101,24 @@ def test_near_duplicate_groups_equal_all_pairs(docs, nothing):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == sorted(set(group))
 
 
+def test_sets_that_meet_in_several_groups_still_meet(spark):
+    rng = random.Random(5)
+    groups = {g: rng.sample(range(40), 6) + [50, 51] for g in range(100, 160)}  # 50 and 51 meet in every group
+    rows = [(g, s) for g, held in groups.items() for s in held]
+    rng.shuffle(rows)
+    members = spark.createDataFrame(rows, "group long, set long").repartition(7)
+    sketches = spark.createDataFrame([(s, b"x") for s in sorted(range(52), reverse=True)], "set long, sketch binary")
+    parted = near_duplicates._parted(members, sketches, lambda packed: np.zeros(len(packed), int))
+    named: dict[int, set[int]] = {}
+    for r in parted.collect():
+        named.setdefault(r.group, set()).add(r.set)
+    assert all(name == min(held) for name, held in named.items())
+    left: dict[int, set[int]] = {}
+    for r in near_duplicates._without_covered(parted).collect():
+        left.setdefault(r.group, set()).add(r.set)
+    assert all(any(set(held) <= other for other in left.values()) for held in groups.values())
+
+
 def test_signature_tree_finds_every_chain():
     rng = np.random.default_rng(2)
     sets = [np.unique(rng.integers(0, 60, rng.integers(1, 40))) for _ in range(150)] + [np.arange(n, n + 20) for n in range(0, 30, 2)]
