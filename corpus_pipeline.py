@@ -15,10 +15,12 @@ from starmart.session import new_work_dir
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language (without text or letters), and fill in the language where none is given."""
-    found = language.identify_languages(docs, language.learn_languages(docs), keep=docs.columns)
-    found = found.where(F.col("lang_pred") != language.UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    """Drop documents without text or letters, and fill in the language where none is given.
+
+    If no document has a language, there is none to learn from, and all stay without one.
+    """
+    found = language.identify_languages(docs.where(language.has_letters(F.col("text"))), language.learn_languages(docs), keep=docs.columns)
+    return found.withColumn("lang", F.coalesce("lang", F.nullif("lang_pred", F.lit(language.UNKNOWN)))).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,6 +26,11 @@ class LanguageModel(NamedTuple):
     log_likelihood: np.ndarray  # of each trigram code in each language; zero for white space
 
 
+def has_letters(text: Column) -> Column:
+    """Whether a text has a letter of any script; a null text has none."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel:
     """Trigram likelihoods of each language, from all labelled texts."""
     labelled = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
@@ -121,8 +126,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: Sequence[str
                 [*keep, "lang_pred", "score", "languages"],
             )
 
-    letters = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
-    rows = docs.select(*keep, F.col(text).alias("_text"), letters.alias("_letters"))
+    rows = docs.select(*keep, F.col(text).alias("_text"), has_letters(F.col(text)).alias("_letters"))
     found = "lang_pred string, score double, languages array<struct<lang: string, share: double>>"
     schema = StructType([*docs.select(*keep).schema, *StructType.fromDDL(found)])
     return rows.mapInArrow(identify, schema)
