@@ -1,22 +1,20 @@
 """Language-model scores of whole texts, by logistic mixing of hashed-context bit predictors.
 
-A text is a row of words and one end. The model codes it word by word:
-
-* Words seen in training get their share of the training words, less a discount.
-* The discounted share is spread over all possible words by the spelling model.
-  It predicts a word's bytes bit by bit: for each of several hashed contexts it
-  knows how often the next bit was 1, and mixes these predictions in the
-  logistic domain. The weights are chosen by the number of contexts that have
-  been seen, and learned online.
-* Each kind of text, such as a language, has its own word frequencies. A text's
-  probability is the mean over all kinds, weighed by their share of the training
-  texts, so the kind shows itself as the text is read.
-* Each document refines the result further: after MEMORY words, its own word
-  frequencies weigh as much as those of the corpus.
+A text is a row of words and one end. It is coded bit by bit:
+
+* Each word seen at least twice in training has a Huffman code. Any other word is
+  coded as an escape, and then by its bytes.
+* Several contexts predict each bit: for words, the words before, the kind of text
+  that the words so far point to, and what the text itself has used; for bytes, the
+  bytes and the word before. A hashed table of all training texts holds how often
+  the next bit was 0 and 1 in each context.
+* The predictions are mixed in the logistic domain. The weights are learned from all
+  training texts, and go on adapting along each text that is scored.
 """
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -26,149 +24,305 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.tables import checkpointed, corpus_counts
-from starmart.llm.text import hash_words, mix, row_key, split_words, steps
-
-#: The end of a text, as a word: no word holds a line feed.
-END = b"\n"
-_END_HASH = np.uint64(1)
-#: Contexts: the last 1, 2, 3 and 4 bytes of the word, and the bits of the byte so far.
-ORDERS = 4
-_SLOT_BITS = 18
-#: The most frequent words, which every task holds, at 24 bytes and 8 for each kind; all others are joined.
+from starmart.llm.text import Words, hash_words, mix, row_key, split_words, steps
+
+#: The end of a text counts as a word with this hash.
+_END_HASH = 1
+#: Contexts in the hashed table; the text's own use of words is one more.
+ORDERS = 5
+_INPUTS = ORDERS + 1
+_SLOT_BITS = 23
+#: Bits are mixed with weights of their own by whether they spell a word, and by the number of contexts seen.
+_GATES = 2 * (_INPUTS + 1)
+#: Bits of a text after which its weights are adapted again.
+BLOCK = 256
+#: How firmly a text's weights hold to those of the corpus.
+_PRIOR = 50.0
+#: The most frequent words, which every task holds, at 25 bytes and 4 for each kind; all others are joined.
 COMMON_WORDS = 1 << 20
-#: Words of a document after which its own word frequencies weigh as much as the corpus.
-MEMORY = 1000.0
 #: Kinds of text that are told apart at most: the most frequent ones, and one for all others.
 KINDS = 8
-#: Distinct words that the mixing weights are learned from; the predictors count all of them.
-WEIGHT_WORDS = 40_000
 
-
-class SpellingModel(NamedTuple):
-    ones: np.ndarray  # by context order and slot
-    zeros: np.ndarray
-    weights: np.ndarray  # by bit position, number of contexts seen, and order
-
-
-def _bits(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each coded bit of the words, its context slots by order, and each word's first bit. A word ends with a space."""
-    data = np.frombuffer(b" ".join([*words, b""]), np.uint8)
-    ends = np.flatnonzero(data == 32)
-    starts = np.concatenate(([0], ends[:-1] + 1))
-    place = np.arange(len(data)) - np.repeat(starts, ends - starts + 1)
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+_pair = np.arange(1 << 16)
+_STRETCHED = np.log(((_pair >> 8) + 0.4) / ((_pair & 255) + 0.4)).astype(np.float32)  # of a count of ones and one of zeros, a byte each
+
+
+class Vocabulary(NamedTuple):
+    """The most frequent words, by hash."""
+
+    h: np.ndarray
+    uses: np.ndarray  # in training
+    code: np.ndarray  # that of the escape for words that are spelled
+    length: np.ndarray  # bits of the code
+    spelled: np.ndarray
+    by_kind: np.ndarray  # log of how much likelier the word is in each kind of text
+    escape: tuple[int, int]  # code and length
+
+
+class Bits(NamedTuple):
+    """The coded bits of some texts, one text after the other."""
+
+    bit: np.ndarray
+    slots: np.ndarray  # by context and bit
+    own: np.ndarray  # a key for what the text itself has used in the same place
+    spelled: np.ndarray
+    first: np.ndarray  # index of each text's first bit, and the number of bits
+
+
+def huffman_codes(uses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The code of each symbol and its length in bits."""
+    count = len(uses)
+    order = np.argsort(uses, kind="stable")
+    weight = array("q", uses[order].astype(np.int64).tobytes())
+    above = array("q", bytes(8 * (2 * count - 1)))  # twice the node above, and the side
+    leaf, joined = 0, count
+    for node in range(count, 2 * count - 1):
+        total = 0
+        for side in (0, 1):  # the two lightest nodes: both rows are in order of weight
+            if joined == node or leaf < count and weight[leaf] <= weight[joined]:
+                lightest, leaf = leaf, leaf + 1
+            else:
+                lightest, joined = joined, joined + 1
+            above[lightest] = 2 * node + side
+            total += weight[lightest]
+        weight.append(total)
+    code, length = array("Q", bytes(8 * len(above))), array("q", bytes(8 * len(above)))
+    for node in range(len(above) - 2, -1, -1):
+        parent, side = divmod(above[node], 2)
+        code[node], length[node] = code[parent] << 1 | side, length[parent] + 1
+    codes, lengths = np.empty(count, np.uint64), np.empty(count, np.int64)
+    codes[order], lengths[order] = code[:count], length[:count]
+    return codes, lengths
+
+
+def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of each text's words and end, each text's first token, and the token of each word."""
+    texts = np.arange(len(words.first))
+    token = np.arange(len(words.starts)) + np.repeat(texts[:-1], np.diff(words.first))
+    h = np.full(len(words.starts) + len(texts) - 1, _END_HASH, np.uint64)
+    h[token] = hash_words(words)
+    return h, words.first + texts, token
+
+
+def _find(h: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each hash in the vocabulary, and whether it is there."""
+    h = h.view(np.int64)
+    at = np.minimum(np.searchsorted(vocabulary.h, h), len(vocabulary.h) - 1)
+    return at, vocabulary.h[at] == h
+
+
+def _likeliest_kind(at: np.ndarray, hit: np.ndarray, first: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    """For each token, the kind of text that the tokens before it point to."""
+    total = np.zeros((len(at) + 1, vocabulary.by_kind.shape[1]))
+    np.cumsum(np.where(hit[:, None], vocabulary.by_kind[at], 0), axis=0, out=total[1:])
+    return (total[:-1] - np.repeat(total[first[:-1]], np.diff(first), 0)).argmax(1).astype(np.uint64)
+
+
+def _spelling(words: Words, which: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of some words, each followed by a space, with their contexts, and each word's number of bytes."""
+    sizes = words.ends[which] - words.starts[which] + 1
+    place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    at = np.repeat(words.starts[which], sizes) + place
+    last = place == np.repeat(sizes - 1, sizes)
+    data = np.where(last, 32, words.data[np.minimum(at, len(words.data) - 1)]).astype(np.uint64)
+    contexts = np.empty((ORDERS, len(data)), np.uint64)
     history = np.zeros(len(data), np.uint64)
-    bit = (data[:, None] >> np.arange(7, -1, -1).astype(np.uint8)) & 1
-    before = ((data[:, None].astype(np.uint64) | np.uint64(256)) >> np.arange(8, 0, -1).astype(np.uint64))  # the bits so far, behind a 1
-    slots = np.empty((ORDERS, len(data), 8), np.int32)
-    for order in range(ORDERS):
-        last = np.zeros(len(data), np.uint64)
-        last[order + 1 :] = data[: len(data) - order - 1]
-        last[place <= order] = 0
-        history = history | last << np.uint64(8 * order)
-        slots[order] = mix((history << np.uint64(16))[:, None] | before | np.uint64(order + 1 << 60)) >> np.uint64(64 - _SLOT_BITS)
-    return bit.reshape(-1), slots.reshape(ORDERS, -1), starts * 8
-
-
-def _stretched(ones: np.ndarray, zeros: np.ndarray) -> np.ndarray:
-    return np.log((ones + 0.4) / (zeros + 0.4))
-
-
-def _learn_weights(words: list[bytes], ones: np.ndarray, zeros: np.ndarray) -> np.ndarray:
-    """Mixing weights, updated online over the words; a word doesn't count for its own prediction."""
-    weights = np.full((8, ORDERS + 1, ORDERS), 0.4, np.float32)
-    for at in range(0, len(words), 200):
-        bit, slots, _ = _bits(words[at : at + 200])
-        n1 = np.stack([ones[k][slots[k]] - bit for k in range(ORDERS)], 1)
-        n0 = np.stack([zeros[k][slots[k]] - (1 - bit) for k in range(ORDERS)], 1)
-        x = _stretched(np.maximum(n1, 0), np.maximum(n0, 0))
-        gate = np.arange(len(bit)) % 8, (x != 0).sum(1)
-        error = bit - 1 / (1 + np.exp(-(weights[gate] * x).sum(1)))
-        change, n = np.zeros_like(weights), np.zeros((8, ORDERS + 1))
-        np.add.at(change, gate, error[:, None] * x)
-        np.add.at(n, gate, 1)
-        weights += 0.2 * change / np.sqrt(n + 1)[:, :, None] / 10
-    return weights
-
-
-def spelling_log10(words: list[bytes], model: SpellingModel) -> np.ndarray:
-    """Log10 probability of each word's spelling."""
-    if not words:
-        return np.zeros(0)
-    bit, slots, first = _bits(words)
-    x = np.stack([_stretched(model.ones[k][slots[k]], model.zeros[k][slots[k]]) for k in range(ORDERS)], 1)
-    mixed = (model.weights[np.arange(len(bit)) % 8, (x != 0).sum(1)] * x).sum(1)
-    return -np.add.reduceat(np.logaddexp(0, np.where(bit == 1, -mixed, mixed)), first) / np.log(10)
+    for order in range(ORDERS - 1):
+        history |= np.where(place > order, words.data[np.maximum(at - order - 1, 0)], 0).astype(np.uint64) << np.uint64(8 * order)
+        contexts[order] = history + np.uint64(order + 1 << 40)
+    contexts[-1] = history + np.repeat(before, sizes)
+    return data, mix(contexts), sizes
+
+
+def coded_bits(words: Words, vocabulary: Vocabulary) -> Bits:
+    """Code the texts, and look up the contexts of each bit."""
+    h, first, token = _tokens(words)
+    at, hit = _find(h, vocabulary)
+    back = [np.full(len(h), 2, np.uint64), np.full(len(h), 2, np.uint64)]  # the words before; 2 where the text begins
+    place = np.arange(len(h)) - np.repeat(first[:-1], np.diff(first))
+    for k, earlier in enumerate(back, 1):
+        earlier[k:] = np.where(place[k:] >= k, h[:-k], 2)
+    of_word = np.stack([np.zeros(len(h), np.uint64), _likeliest_kind(at, hit, first, vocabulary) + np.uint64(3), back[0], back[0] * _ODD + back[1], back[1]])
+    of_word = mix(of_word + (np.arange(ORDERS, dtype=np.uint64) << np.uint64(50))[:, None])
+
+    # A symbol is a word or the escape; the bytes of a spelled word follow as symbols of their own.
+    spelled = ~hit | vocabulary.spelled[at]
+    which = np.flatnonzero(spelled[token])
+    data, of_byte, sizes = _spelling(words, which, back[0][token[which]])
+    symbols = np.ones(len(h), np.int64)
+    symbols[token[which]] += sizes
+    start = np.concatenate(([0], np.cumsum(symbols)))
+    is_byte = np.ones(start[-1], bool)
+    is_byte[start[:-1]] = False
+    code, length = np.empty(start[-1], np.uint64), np.full(start[-1], 8)
+    code[~is_byte], length[~is_byte] = np.where(spelled, vocabulary.escape[0], vocabulary.code[at]), np.where(spelled, vocabulary.escape[1], vocabulary.length[at])
+    code[is_byte] = data
+    contexts = np.empty((ORDERS, start[-1]), np.uint64)
+    contexts[:, ~is_byte], contexts[:, is_byte] = of_word, of_byte
+
+    offset = np.concatenate(([0], np.cumsum(length)))
+    symbol = np.repeat(np.arange(len(length)), length)
+    left = (offset[symbol + 1] - np.arange(offset[-1])).astype(np.uint64)  # bits of the symbol from this one on
+    code = (code | np.uint64(1) << length.astype(np.uint64))[symbol]
+    bit = (code >> (left - np.uint64(1)) & np.uint64(1)).astype(np.uint8)
+    node = (code >> left) * _ODD
+    slots = np.empty((ORDERS, len(bit)), np.int32)
+    for k in range(ORDERS):
+        slots[k] = ((contexts[k][symbol] ^ node) * _ODD) >> np.uint64(64 - _SLOT_BITS)
+    first_bit = offset[start[first]]
+    text = np.repeat(np.arange(len(first) - 1, dtype=np.uint64), np.diff(first_bit))
+    own = np.where(is_byte, contexts[3], np.uint64(0))[symbol] ^ node
+    return Bits(bit, slots, (own + text * np.uint64(0xD6E8FEB86659FD93)) * _ODD, is_byte[symbol], first_bit)
+
+
+def _used_before(key: np.ndarray, bit: np.ndarray) -> np.ndarray:
+    """Log odds of each bit by the earlier bits with the same key."""
+    width = np.uint64(max(1, len(key).bit_length()))
+    both = np.sort(key >> width << width | np.arange(len(key), dtype=np.uint64))
+    order = (both & ((np.uint64(1) << width) - np.uint64(1))).astype(np.int64)
+    new = np.ones(len(key), bool)
+    new[1:] = both[1:] >> width != both[:-1] >> width
+    begin = np.flatnonzero(new)[np.cumsum(new) - 1]
+    ones = np.concatenate(([0], np.cumsum(bit[order], dtype=np.int64)))
+    n1 = ones[:-1] - ones[begin]
+    n0 = np.arange(len(key)) - begin - n1
+    out = np.empty(len(key), np.float32)
+    out[order] = _STRETCHED[np.minimum(n1, 255) << 8 | np.minimum(n0, 255)]
+    return out
+
+
+def _inputs(bits: Bits, counts: np.ndarray, without_itself: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """The predictions for each bit and its gate; a training bit can be left out of the counts that predict it."""
+    x = np.empty((len(bits.bit), _INPUTS), np.float32)
+    itself = np.where(bits.bit == 1, 256, 1).astype(np.uint16)
+    gate = bits.spelled * np.uint8(_INPUTS + 1)
+    for k in range(_INPUTS):
+        if k < ORDERS:
+            found = counts[bits.slots[k]]
+            known = _STRETCHED[found - itself if without_itself else found]
+        else:
+            known = _used_before(bits.own, bits.bit)
+        x[:, k] = known
+        gate += known != 0
+    return x, gate
+
+
+def _learn(weights: np.ndarray, bend: np.ndarray, bits: Bits, counts: np.ndarray) -> None:
+    """Move the weights of each gate by one Newton step; ``bend`` holds the second derivatives of all steps so far."""
+    x, gate = _inputs(bits, counts, without_itself=True)
+    for g in range(_GATES):
+        mine = np.flatnonzero(gate == g)
+        if len(mine):
+            here = x[mine]
+            p = 1 / (1 + np.exp(-(here @ weights[g].astype(np.float32))))
+            bend[g] += here.T @ (here * (p * (1 - p))[:, None])
+            weights[g] += np.linalg.solve(bend[g], here.T @ (bits.bit[mine] - p))
+
+
+def log10_of_texts(bits: Bits, counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Log10 probability of each text, by weights that are adapted after every BLOCK bits of it."""
+    x, gate = _inputs(bits, counts)
+    texts = len(bits.first) - 1
+    text = np.repeat(np.arange(texts), np.diff(bits.first))
+    turn = (np.arange(len(text)) - bits.first[text]) // BLOCK
+    order = np.argsort(turn.astype(np.min_scalar_type(turn.max(initial=0))), kind="stable")
+    edges = np.concatenate(([0], np.cumsum(np.bincount(turn))))
+    x, gate, text, sign = x[order], gate[order], text[order], bits.bit[order].astype(np.float32) * 2 - 1
+    weights = weights.astype(np.float32)
+    own, bend, total = np.zeros((texts, _INPUTS), np.float32), np.full((texts, _INPUTS), _PRIOR, np.float32), np.zeros(texts)
+    for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
+        here, of = x[a:b], text[a:b]
+        start = np.flatnonzero(np.concatenate(([True], of[1:] != of[:-1])))
+        who = of[start]
+        z = np.einsum("ij,ij->i", here, weights[gate[a:b]] + own[of])
+        odds = np.exp(np.clip(-z * sign[a:b], -30, 30))
+        total[who] -= np.add.reduceat(np.log1p(odds), start, dtype=np.float64)
+        miss = odds / (1 + odds)
+        bend[who] += _INPUTS * np.add.reduceat(here * here * (miss * (1 - miss))[:, None], start)
+        own[who] += np.add.reduceat(here * (miss * sign[a:b])[:, None], start) / bend[who]
+    return total / np.log(10)
 
 
 def count_words(docs: DataFrame, kind: Column, kinds: int, text: str = "text") -> DataFrame:
-    """Every distinct word of all texts with its uses in each kind of training text.
+    """Every distinct word of all texts, by hash, with its uses in each kind of training text.
 
     ``kind`` is a number below ``kinds``, or -1 for texts that nothing is learned
-    from. Columns: ``h``, ``word``, ``n0`` and so on by kind, and their sum ``n``.
+    from. Columns: ``h``, ``n0`` and so on by kind, and their sum ``n``.
     """
     names = [f"n{k}" for k in range(kinds)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, uses = [], []
-        ends = np.zeros(kinds, np.int64)
 
         def counted() -> pa.RecordBatch:
-            hashes, at, which = np.unique(np.concatenate([w[1] for w in words]), return_index=True, return_inverse=True)
-            kind_of = np.concatenate(uses)
-            n = np.bincount((which * (kinds + 1) + kind_of), minlength=len(hashes) * (kinds + 1)).reshape(-1, kinds + 1)
-            place = np.cumsum([0, *(len(w[1]) for w in words)])
-            own = np.searchsorted(place, at, "right") - 1
-            spelled: list[bytes] = [b""] * len(at)
-            for k, (found, _) in enumerate(words):
-                data = found.data.tobytes()
-                mine = np.flatnonzero(own == k)
-                for i, a, b in zip(mine.tolist(), found.starts[at[mine] - place[k]].tolist(), found.ends[at[mine] - place[k]].tolist(), strict=True):
-                    spelled[i] = data[a:b]
-            return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(spelled, pa.binary()), *map(pa.array, n[:, :kinds].T)], ["h", "word", *names])
+            hashes, which = np.unique(np.concatenate(words), return_inverse=True)
+            n = np.bincount(which * (kinds + 1) + np.concatenate(uses), minlength=len(hashes) * (kinds + 1)).reshape(-1, kinds + 1)
+            return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), *map(pa.array, n[:, :kinds].T)], ["h", *names])
 
         for part in steps(batches):
-            found = split_words(part["text"], lower=True)
-            text_kind = part["kind"].to_numpy() % (kinds + 1)  # -1 comes last
-            ends += np.bincount(text_kind, minlength=kinds + 1)[:kinds]
-            if len(found.starts):
-                words.append((found, hash_words(found)))
-                uses.append(np.repeat(text_kind, np.diff(found.first)).astype(np.int64))
+            h, first, _ = _tokens(split_words(part["text"], lower=True))
+            words.append(h)
+            uses.append(np.repeat(part["kind"].to_numpy() % (kinds + 1), np.diff(first)).astype(np.int64))  # -1 comes last
             if len(words) >= 16:
                 yield counted()
                 words.clear()
                 uses.clear()
         if words:
             yield counted()
-        yield pa.RecordBatch.from_arrays([pa.array([int(_END_HASH)]), pa.array([END], pa.binary()), *(pa.array([n]) for n in ends)], ["h", "word", *names])
 
     rows = docs.select(F.col(text).alias("text"), kind.cast("int").alias("kind"))
-    rows = rows.mapInArrow(count, ", ".join(["h long, word binary", *(f"{x} long" for x in names)]))
-    words = rows.groupBy("h").agg(F.first("word").alias("word"), *(F.sum(x).alias(x) for x in names))
-    return words.withColumn("n", sum((F.col(x) for x in names), F.lit(0)))
-
-
-def learn_spelling(words: DataFrame) -> SpellingModel:
-    """Learn from every distinct training word once: what is left for the spelling model are rare and new words."""
-    slots = 1 << _SLOT_BITS
+    rows = rows.mapInArrow(count, ", ".join(["h long", *(f"{x} long" for x in names)]))
+    return rows.groupBy("h").agg(*(F.sum(x).alias(x) for x in names)).withColumn("n", sum((F.col(x) for x in names), F.lit(0)))
+
+
+def _vocabulary(common: pa.Table, names: list[str], n: int) -> Vocabulary:
+    """Codes for the words used at least twice, and for the end of a text."""
+    h, uses = common["h"].to_numpy(), common["n"].to_numpy()
+    by_kind = np.stack([common[x].to_numpy() for x in names], 1)
+    if _END_HASH not in h:
+        h, uses, by_kind = np.append(h, _END_HASH), np.append(uses, 0), np.vstack([by_kind, np.zeros(len(names), np.int64)])
+    order = np.argsort(h)
+    h, uses, by_kind = h[order], uses[order], by_kind[order]
+    spelled = (uses < 2) & (h != _END_HASH)
+    codes, lengths = huffman_codes(np.append(np.maximum(uses[~spelled], 1), max(1, n - int(uses[~spelled].sum()))))
+    code, length = np.full(len(h), codes[-1]), np.full(len(h), lengths[-1])
+    code[~spelled], length[~spelled] = codes[:-1], lengths[:-1]
+    share = np.maximum(by_kind.sum(0) / max(1, by_kind.sum()), 1e-12)
+    likelier = np.log((by_kind / share + 0.5) / (uses[:, None] + 0.5)).astype(np.float32)
+    return Vocabulary(h, uses, code, length, spelled, likelier, (int(codes[-1]), int(lengths[-1])))
+
+
+def learn_contexts(texts: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """Learn from the column ``text`` of all rows: the counts of each context slot, a byte each for ones and zeros, and the weights."""
 
     def add(table: np.ndarray, batch: pa.RecordBatch) -> None:
-        spelled = batch["word"].to_pylist()
-        for at in range(0, len(spelled), 20_000):
-            bit, context, _ = _bits(spelled[at : at + 20_000])
-            for k in range(ORDERS):
-                table[2 * k * slots : 2 * (k + 1) * slots] += np.bincount(bit * np.int64(slots) + context[k], minlength=2 * slots)
-
-    seen = words.where("n > 0")
-    counts = corpus_counts(seen.select("word"), ORDERS * 2 * slots, add).reshape(ORDERS, 2, slots).astype(np.float32)
-    some = WEIGHT_WORDS / max(1, seen.count()) * (1 << 20)
-    drawn = seen.where(F.pmod(F.xxhash64("h"), F.lit(1 << 20)) < some).select("word").toArrow()["word"].to_pylist()
-    drawn.sort(key=lambda w: hash_of(w))
-    return SpellingModel(counts[:, 1], counts[:, 0], _learn_weights(drawn, counts[:, 1], counts[:, 0]))
-
+        for part in steps([batch]):
+            bits = coded_bits(split_words(part["text"], lower=True), vocabulary)
+            for slots in bits.slots:
+                np.add.at(table, slots * np.int64(2) + bits.bit, 1)
+
+    found = corpus_counts(texts, 2 << _SLOT_BITS, add).reshape(-1, 2)
+    counts = np.empty(len(found), np.uint16)
+    for at in range(0, len(found), 1 << 16):
+        some = found[at : at + (1 << 16)]
+        some = -(-some * 255 // np.maximum(some.max(1, keepdims=True), 255))  # rounded up, so that a bit seen once stays seen
+        counts[at : at + (1 << 16)] = some[:, 1] << 8 | some[:, 0]
+    del found
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights, bend = np.full((_GATES, _INPUTS), 0.3), np.tile(np.eye(_INPUTS), (_GATES, 1, 1))
+        for part in steps(batches):
+            _learn(weights, bend, coded_bits(split_words(part["text"], lower=True), vocabulary), counts)
+        yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in (weights, bend)], ["weights", "bend"])
 
-def hash_of(word: bytes) -> int:
-    """A fixed order for words that doesn't follow the alphabet."""
-    return int.from_bytes(word[::-1], "big") * 0x9E3779B97F4A7C15 % 2**64
+    # The tasks' weights count by how sharply their texts determine them.
+    pull, bend = np.zeros((_GATES, _INPUTS)), np.tile(1e-6 * np.eye(_INPUTS), (_GATES, 1, 1))
+    for row in texts.mapInArrow(learn, "weights binary, bend binary").collect():
+        own = np.frombuffer(row.bend).reshape(bend.shape)
+        bend += own
+        pull += np.einsum("gij,gj->gi", own, np.frombuffer(row.weights).reshape(pull.shape))
+    return counts, np.linalg.solve(bend, pull[:, :, None])[:, :, 0]
 
 
 def score_texts(docs: DataFrame, learn: Column, kind: str | None = None, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -183,109 +337,47 @@ def score_texts(docs: DataFrame, learn: Column, kind: str | None = None, doc_id:
     tokens, V: distinct ones), ``score`` and ``bits_per_byte``.
 
     Each task counts its distinct words before Spark adds them up. The most
-    frequent words go to every task; each document's other words are joined
-    with the table of all words.
+    frequent words go to every task; the counts of each document's other words
+    are joined from the table of all words.
     """
     held = docs.where(learn).groupBy(kind).count().orderBy(F.desc("count"), kind).limit(KINDS - 1).collect() if kind else []
     number = F.lit(len(held))
     for k, row in enumerate(held):
         number = F.when(F.col(kind).eqNullSafe(row[0]), k).otherwise(number)
-    kinds = len(held) + 1
-    names = [f"n{k}" for k in range(kinds)]
-    words = checkpointed(count_words(docs, F.when(learn, number).otherwise(-1), kinds, text))
-    total = words.where("n > 0").agg(
-        F.sum("n").alias("n"), F.count("*").alias("v"), F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice"),
-        *(F.sum(x).alias(x) for x in names),
-    ).first()
+    names = [f"n{k}" for k in range(len(held) + 1)]
+    known = checkpointed(count_words(docs, F.when(learn, number).otherwise(-1), len(names), text))
+    total = known.where("n > 0").agg(F.sum("n").alias("n"), F.count("*").alias("v")).first()
     n, v = total.n or 0, total.v
-    # The usual estimate of the discount from words seen once and twice.
-    discount = total.once / (total.once + 2 * total.twice) if total.twice else 0.5
-    spelling = learn_spelling(words)
-
-    def probability(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 20_000):
-                part = batch.slice(at, 20_000)
-                uses = part["n"].to_numpy()
-                spelled = 10 ** spelling_log10(part["word"].to_pylist(), spelling)
-                share = (np.maximum(uses - discount, 0) + discount * v * spelled) / n if n else spelled
-                yield pa.RecordBatch.from_arrays(
-                    [*(part[c] for c in ("h", "n", *names)), pa.array(np.log10(np.maximum(share, 1e-300)))], ["h", "n", *names, "log_p"]
-                )
-
-    schema = ", ".join(f"{c} long" for c in ("h", "n", *names))
-    known = checkpointed(words.select("h", "word", "n", *names).mapInArrow(probability, f"{schema}, log_p double"))
     sizes = known.groupBy(F.floor(8 * F.log2(F.col("n") + 1)).alias("size")).count().orderBy(F.desc("size")).collect()  # a few hundred rows
     fits = np.cumsum([r["count"] for r in sizes]) <= COMMON_WORDS
     least = min((r["size"] for r, fit in zip(sizes, fits, strict=True) if fit), default=1 << 30)
-    is_common = F.floor(8 * F.log2(F.col("n") + 1)) >= least
-    common = known.where(is_common).toArrow()
-    order = np.argsort(common["h"].to_numpy())
-    common_h, common_n, common_p = (common[c].to_numpy()[order] for c in ("h", "n", "log_p"))
-    # How much likelier a common word is in each kind of text, and what that adds to the sum of all probabilities.
-    of_kind = np.array([total[x] or 0 for x in names], float)
-    part = np.maximum(of_kind / max(n, 1), 1e-12)
-    likelier = lambda uses, by_kind: ((by_kind / part + 0.5) / (uses[:, None] + 0.5))
-    common_r = likelier(common_n, np.stack([common[x].to_numpy()[order] for x in names], 1)).astype(np.float32)
-    whole = 1 + (10.0**common_p) @ (common_r - 1)
-    end = known.where(F.col("h") == int(_END_HASH)).toArrow()
-    end_n, end_p = (end["n"][0].as_py(), end["log_p"][0].as_py()) if len(end) else (0, -20.0)
-    at_end = common_r[np.flatnonzero(common_h == int(_END_HASH))].sum(0) if int(_END_HASH) in common_h else np.ones(kinds)
-    texts = np.array([end[x][0].as_py() if len(end) else 0 for x in names], float) + 1e-9
-    texts /= texts.sum()
+    is_common = (F.floor(8 * F.log2(F.col("n") + 1)) >= least) | (F.col("h") == _END_HASH)
+    vocabulary = _vocabulary(known.where(is_common).toArrow(), names, n)
+    counts, weights = learn_contexts(docs.where(learn).select(F.col(text).alias("text")), vocabulary)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        base_of = lambda uses: np.log10((uses + 1) / (n + v + 1))
         for part in steps(batches):
-            found = split_words(part["text"], lower=True)
-            counts = np.diff(found.first)
-            text_of = np.repeat(np.arange(len(counts)), counts)
-            h = hash_words(found).view(np.int64)
-            distinct, which = np.unique(h, return_inverse=True)
-            at = np.minimum(np.searchsorted(common_h, distinct), max(0, len(common_h) - 1))
-            hit = common_h[at] == distinct if len(common_h) else np.zeros(len(distinct), bool)
-            uses = np.where(hit, common_n[at], 0) if len(common_h) else np.zeros(len(distinct), int)
-            log_p = np.where(hit, common_p[at], 0.0) if len(common_h) else np.zeros(len(distinct))
-
-            # How often the document has used each word before.
-            key = text_of * np.int64(len(distinct)) + which
-            order = np.argsort(key, kind="stable")
-            sorted_key = key[order]
-            new = np.ones(len(key), bool)
-            new[1:] = sorted_key[1:] != sorted_key[:-1]
-            turn = np.arange(len(key)) - np.flatnonzero(new)[np.cumsum(new) - 1] if len(key) else np.zeros(0, int)
-            used = np.empty(len(key))
-            used[order] = turn
-            read = np.arange(len(key)) - found.first[text_of]
-            hit_at = hit[which]
-            # A rare word's first use waits for its own probability; later uses rest on the document alone.
-            corpus = np.where(hit, 10.0**log_p, 1.0)[which] * (hit_at | (used == 0))
-            by_kind = np.empty((kinds, len(counts)))
-            for k in range(kinds):
-                ratio = (np.where(hit, common_r[at, k], 1.0) if len(common_h) else np.ones(len(distinct))) / whole[k]
-                share = (used + MEMORY * corpus * ratio[which]) / (read + MEMORY)
-                by_kind[k] = np.bincount(text_of, np.log10(np.maximum(share, 1e-300)), len(counts)) + np.log10(texts[k] * at_end[k] / whole[k])
-            likeliest = by_kind.max(0)
-            score_of = likeliest + np.log10((10.0 ** (by_kind - likeliest)).sum(0)) + end_p + np.log10(MEMORY / (counts + MEMORY))
-            base = np.bincount(text_of, np.where(hit_at, base_of(uses[which]), 0.0), len(counts)) + base_of(end_n)
-            n_known = np.bincount(text_of, hit_at & (uses[which] > 0), len(counts)) + (end_n > 0)
-
-            ends = np.append(np.flatnonzero(new)[1:], len(key)) if len(key) else np.zeros(0, int)
-            one = order[new] if len(key) else np.zeros(0, int)
-            rare = ~hit_at[one]
-            lists = np.searchsorted(text_of[one][rare], np.arange(len(counts) + 1)).astype(np.int32)
-            pairs = pa.StructArray.from_arrays(
-                [pa.array(h[one][rare], pa.int64()), pa.array((ends - np.flatnonzero(new))[rare] if len(key) else [], pa.int64())], ["h", "times"]
-            )
+            words = split_words(part["text"], lower=True)
+            h, first, _ = _tokens(words)
+            at, hit = _find(h, vocabulary)
+            uses = np.where(hit, vocabulary.uses[at], 0)
+            base = np.where(hit, np.log10((uses + 1) / (n + v + 1)), 0.0)
+            text_of = np.repeat(np.arange(part.num_rows), np.diff(first))
+            rare_h, rare_text = h.view(np.int64)[~hit], text_of[~hit]
+            order = np.lexsort((rare_h, rare_text))
+            rare_h, rare_text = rare_h[order], rare_text[order]
+            new = np.flatnonzero(np.concatenate(([True], (rare_h[1:] != rare_h[:-1]) | (rare_text[1:] != rare_text[:-1])))[: len(rare_h)])
+            pairs = pa.StructArray.from_arrays([pa.array(rare_h[new], pa.int64()), pa.array(np.diff(np.append(new, len(rare_h))), pa.int64())], ["h", "times"])
+            lists = np.searchsorted(rare_text[new], np.arange(part.num_rows + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
                     part["row"],
                     part["doc_id"],
                     part["bytes"],
-                    pa.array(counts + 1, pa.int64()),
-                    pa.array(n_known.astype(np.int64)),
-                    pa.array(base),
-                    pa.array(score_of),
+                    pa.array(np.diff(first), pa.int64()),
+                    pa.array(np.add.reduceat(uses > 0, first[:-1], dtype=np.int64)),
+                    pa.array(np.add.reduceat(base, first[:-1])),
+                    pa.array(log10_of_texts(coded_bits(words, vocabulary), counts, weights)),
                     pa.ListArray.from_arrays(pa.array(lists), pairs),
                 ],
                 ["row", "doc_id", "bytes", "n_tokens", "n_known", "base_score", "score", "rare"],
@@ -297,8 +389,8 @@ def score_texts(docs: DataFrame, learn: Column, kind: str | None = None, doc_id:
         F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint").alias("bytes"),
         F.col(text).alias("text"),
     )
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    schema = f"row long, doc_id {kind}, bytes long, n_tokens long, n_known long, base_score double, score double, rare array<struct<h: long, times: long>>"
+    id_type = rows.schema["doc_id"].dataType.simpleString()
+    schema = f"row long, doc_id {id_type}, bytes long, n_tokens long, n_known long, base_score double, score double, rare array<struct<h: long, times: long>>"
     scored = checkpointed(rows.mapInArrow(score, schema))
     rare = (
         scored.dropDuplicates(["row"])
@@ -309,17 +401,15 @@ def score_texts(docs: DataFrame, learn: Column, kind: str | None = None, doc_id:
         .agg(
             F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("more_known"),
             F.sum(F.col("times") * F.log10((F.col("n") + 1) / F.lit(float(n + v + 1)))).alias("more_base"),
-            F.sum("log_p").alias("more_score"),
         )
     )
     plus = lambda a, b: F.col(a) + F.coalesce(F.col(b), F.lit(0))
-    score_sum = plus("score", "more_score")
     return scored.join(rare, "row", "left").select(
         "doc_id",
         "n_tokens",
         plus("n_known", "more_known").alias("n_known"),
         F.lit(n).cast("bigint").alias("train_tokens"),
         plus("base_score", "more_base").alias("base_score"),
-        score_sum.alias("score"),
-        (-score_sum * float(np.log2(10)) / (F.col("bytes") + 1)).alias("bits_per_byte"),
+        "score",
+        (-F.col("score") * float(np.log2(10)) / (F.col("bytes") + 1)).alias("bits_per_byte"),
     )

@@ -251,3 +251,24 @@ def test_bitmaps_of_sets_miss_no_link():
     surely = signature_tree.similar_sets(np.concatenate(sets), sizes, 0.75)
     assert (maybe == maybe[surely]).all()
     assert len(set(maybe.tolist())) > len(set(surely.tolist())) * 0.8  # and few are kept together in vain
+
+
+def test_word_order_counts_for_scores(spark):
+    rng = random.Random(6)
+    words = ["".join(rng.choices("klmnopqr", k=4)) for _ in range(60)]
+    after = {w: rng.sample(words, 2) for w in words}
+
+    def text() -> list[str]:
+        out = [rng.choice(words)]
+        while len(out) < 80:
+            out.append(rng.choice(after[out[-1]]))
+        return out
+
+    rows = [(i, " ".join(text())) for i in range(300)]
+    for i in range(300, 340):
+        held = text()
+        rows += [(i, " ".join(held)), (i + 1000, " ".join(rng.sample(held, len(held))))]
+    got = {r.doc_id: r for r in scoring.score_texts(spark.createDataFrame(rows, "doc_id bigint, text string"), F.col("doc_id") < 300).collect()}
+    for i in range(300, 340):
+        assert got[i].score > 0.6 * got[i + 1000].score and math.isclose(got[i].base_score, got[i + 1000].base_score)
+    assert sum(got[i].score for i in range(300, 340)) > -0.6 * 40 * 80  # a choice of two words is 0.3
