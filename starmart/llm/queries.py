@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import decontamination, language, line_dedup, mixing, near_duplicates, passage_dedup, scoring, sharding, toxicity, vector_search
+from starmart.llm import decontamination, language, line_dedup, mixing, near_duplicates, passage_dedup, ranked_search, scoring, sharding, toxicity, vector_search
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -89,3 +89,8 @@ def near_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document: five-word shingles, three quarters in common."""
     groups = near_duplicates.near_duplicate_groups(_table(spark, folder, "documents"), length=5, similarity=0.75)
     return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def best_documents_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by weighted words."""
+    return ranked_search.best_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=10)
