@@ -141,6 +141,42 @@ def scd2_replay(
     return out if closed is None else closed.unionByName(out)
 
 
+def scd2_with_late_rows(
+    rows: DataFrame,
+    applied: DataFrame | None,
+    key: str,
+    check_cols: Sequence[str],
+    ts: str,
+    history: DataFrame | None,
+    value_cols: Sequence[str],
+) -> DataFrame:
+    """Type-2 history after ``rows`` that may be older than rows already in it.
+
+    ``applied`` holds all rows that ``history`` was made from. A late row can
+    split a version, and the later part then starts with a row that the history
+    has dropped since it changed nothing. So keys with a late row are replayed
+    from all their rows. All other keys go on from their open version, and keys
+    without new rows keep their versions. The result equals one replay of all
+    rows in time order, and applying rows again changes nothing.
+
+    Only the key and time of ``applied`` are read in full. Whole rows are read
+    for keys with late rows.
+    """
+    if applied is None or history is None:
+        return scd2_replay(rows, key, check_cols, ts, None, value_cols)
+    last = applied.groupBy(key).agg(F.max(ts).alias("_last"))
+    first = rows.groupBy(key).agg(F.min(ts).alias("_first"))
+    late = first.join(last, key).where(F.col("_first") <= F.col("_last")).select(key)
+    used = [*value_cols, ts]
+    replayed = scd2_replay(
+        applied.select(*used).unionAll(rows.select(*used)).join(late, key, "left_semi"), key, check_cols, ts, None, value_cols
+    )
+    in_order = scd2_replay(
+        rows.join(late, key, "left_anti"), key, check_cols, ts, history.join(late, key, "left_anti"), value_cols
+    )
+    return in_order.unionByName(replayed)
+
+
 def versions_at(history: DataFrame, at: Column) -> DataFrame:
     """History versions valid at ``at``: valid_from <= at < valid_to (or open)."""
     return history.filter(

@@ -1,4 +1,4 @@
-"""The dashboard's sheets, refreshed from the stored warehouse tables."""
+"""The dashboard's sheets, refreshed from the stored tables of one complete build."""
 
 from __future__ import annotations
 
@@ -24,22 +24,24 @@ def stored_member_grain(fact_member: DataFrame) -> DataFrame:
 def refresh_dashboard(store: TableStore, memberid: int, years: tuple[int, int]) -> DataFrame:
     """Write every sheet as a table ``sheet_<name>`` of ``store`` and return all their rows.
 
-    Only tables of the last build are read. ``place`` is a sheet's rank and
-    ``measure`` its sum; columns that a sheet lacks are NULL.
+    All tables come from the latest complete build, also while the next one is
+    being written. ``place`` is a sheet's rank and ``measure`` its sum; columns
+    that a sheet lacks are NULL.
     """
-    grain = stored_member_grain(store.read("fact_member"))
+    built = store.published()
+    grain = stored_member_grain(built["fact_member"])
     sheets = {
         "top_dvd_titles_in_stock": (
-            reports.top_dvd_titles_in_stock(store.read("fact_inventory"), store.read("dim_dvd")), "title_rank", "stock_sum"
+            reports.top_dvd_titles_in_stock(built["fact_inventory"], built["dim_dvd"]), "title_rank", "stock_sum"
         ),
         "member_genre_ratings": (
             reports.member_genre_ratings(
-                store.read("fact_review"), store.read("dim_month"), store.read("dim_genre"), memberid, years
+                built["fact_review"], built["dim_month"], built["dim_genre"], memberid, years
             ), None, "rating_sum"
         ),
-        "member_value_by_state": (reports.member_value_by_state(grain, store.read("dim_state")), None, "member_value_sum"),
+        "member_value_by_state": (reports.member_value_by_state(grain, built["dim_state"]), None, "member_value_sum"),
         "most_valuable_members": (
-            reports.most_valuable_members(grain, store.read("dim_members")), "value_rank", "discount_sum"
+            reports.most_valuable_members(grain, built["dim_members"]), "value_rank", "discount_sum"
         ),
     }
     for name, (rows, place, measure) in sheets.items():

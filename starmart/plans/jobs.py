@@ -18,7 +18,7 @@ from starmart.plans import checks, dimensions, dispatch, facts, reports, staging
 from starmart.plans.dashboard import refresh_dashboard
 from starmart.plans.warehouse import build_warehouse
 from starmart.sources.schemas import RAW_TABLES
-from starmart.sources.tables import TableStore, scan_table
+from starmart.sources.tables import TableStore, materialize_table, scan_table
 from starmart.session import new_work_dir
 
 # The run time used when a job needs "now".
@@ -50,9 +50,7 @@ def _store(spark: SparkSession, name: str) -> TableStore:
 
 
 def _stored(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    store = _store(spark, name)
-    store.overwrite(name, df)
-    return store.read(name)
+    return materialize_table(_store(spark, name), name, df)
 
 
 # --- member history ---------------------------------------------------------

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.calendars import month_calendar
 from starmart.functions.columns import current_flag, run_clock, strip_pattern, surrogate_key
-from starmart.operators.history import append_latest_batch, append_new_keys, append_since, scd2_replay
+from starmart.operators.history import append_latest_batch, append_new_keys, append_since, scd2_replay, scd2_with_late_rows
 from starmart.sources.schemas import MEMBER_COLUMNS
 
 MEMBER_COLS = [c for c, _ in MEMBER_COLUMNS]
@@ -35,6 +35,16 @@ def members_snapshot(extracts: DataFrame, history: DataFrame | None = None) -> D
     return scd2_replay(extracts, "memberid", MEMBER_TRACKED, "extracted_at", history, MEMBER_COLS)
 
 
+def members_snapshot_with_late_extracts(extracts: DataFrame, applied: DataFrame | None, history: DataFrame | None) -> DataFrame:
+    """Type-2 member history after more ``extracts``, which may be older than the ``applied`` ones."""
+    return scd2_with_late_rows(extracts, applied, "memberid", MEMBER_TRACKED, "extracted_at", history, MEMBER_COLS)
+
+
+def versions_as_extracts(history: DataFrame) -> DataFrame:
+    """Member extracts that give ``history`` again: each version as it opened."""
+    return history.select(*MEMBER_COLS, F.col("valid_from").alias("extracted_at"))
+
+
 def current_members(history: DataFrame) -> DataFrame:
     """The open version of every member."""
     return history.filter(F.col("valid_to").isNull())

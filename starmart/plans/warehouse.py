@@ -10,6 +10,14 @@ one as-of time. Every model is written with ``TableStore``:
 
 Hence running the build again, or restarting it after it stopped at any model,
 leaves every table equal to that of one clean run.
+
+A build that is complete is published: readers of ``TableStore.published`` go on
+with the tables of the build before until then.
+
+By default, ``members`` and ``dvdreview`` hold everything known so far. If they
+hold only what arrived since the last build, in any order, the build is given the
+name of that ``delivery``. Each delivery then counts once, and the tables equal
+those of one build over all deliveries.
 """
 
 from __future__ import annotations
@@ -46,14 +54,16 @@ def build_warehouse(
     as_of: str,
     stop_after: str | None = None,
     run: str | None = None,
+    delivery: str | None = None,
 ) -> DataFrame:
-    """Build every model from the raw ``sources`` into ``store``.
+    """Build every model from the raw ``sources`` into ``store``, then publish them.
 
     Returns one row per written table with the number of rows it holds.
     ``stop_after`` names a model after which the build raises ``BuildStopped``
     (used to exercise restarts). A build that is given the name ``run`` notes
     there which models it has written; started again under that name, it
-    goes on with the others.
+    goes on with the others. ``delivery`` names the batch of member extracts and
+    reviews in ``sources`` when these are partial (see the module's text).
     """
 
     def build(name: str, write: Callable[[], object]) -> DataFrame:
@@ -71,13 +81,24 @@ def build_warehouse(
     def append(name: str, increment_of: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
         return build(name, lambda: store.append(name, increment_of(store.read_or_none(name))))
 
-    history = rebuild(
-        "members_snapshot", lambda: staging.members_snapshot(sources["members"], store.read_or_none("members_snapshot"))
-    )
+    stored = store.read_or_none
+    if delivery is None:
+        history = rebuild("members_snapshot", lambda: staging.members_snapshot(sources["members"], stored("members_snapshot")))
+    else:
+        if stored("members_snapshot") is not None and stored("members_extracts") is None:  # earlier builds had no deliveries
+            store.append("members_extracts", staging.versions_as_extracts(store.read("members_snapshot")), "history")
+        history = rebuild("members_snapshot", lambda: staging.members_snapshot_with_late_extracts(
+            sources["members"], stored("members_extracts"), stored("members_snapshot")
+        ))
+        store.append("members_extracts", sources["members"], delivery)
 
     stg_member = rebuild("stg_member", lambda: staging.stg_member(history, as_of))
     stg_dvd = append("stg_dvd", lambda t: staging.stg_dvd(sources["dvd"], t, as_of))
-    stg_dvdreview = append("stg_dvdreview", lambda t: staging.stg_dvdreview_since(sources["dvdreview"], t))
+    if delivery is None:
+        stg_dvdreview = append("stg_dvdreview", lambda t: staging.stg_dvdreview_since(sources["dvdreview"], t))
+    else:
+        reviews = staging.with_review_key(sources["dvdreview"])
+        stg_dvdreview = build("stg_dvdreview", lambda: store.append("stg_dvdreview", reviews, delivery))
     stg_rating = rebuild("stg_rating", lambda: staging.stg_rating(sources["rating"]))
     stg_genre = rebuild("stg_genre", lambda: staging.stg_copy(sources["genre"]))
     stg_membership = rebuild("stg_membership", lambda: staging.stg_copy(sources["membership"]))
@@ -106,6 +127,7 @@ def build_warehouse(
 
     rebuild("quality_report", lambda: checks.quality_report(stg_dvd, stg_member, stg_payment, as_of))
 
+    store.publish(BUILD_ORDER)
     return row_counts(spark, store, BUILD_ORDER)
 
 

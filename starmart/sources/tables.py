@@ -8,20 +8,30 @@ Parquet under one root, one folder per table:
   therefore never destroys the table it was replacing, and a job may rebuild a
   table from its own previous contents: the read and the write touch different
   folders.
-* ``append`` adds files to the newest version, for append-only tables.
+* ``append`` adds a *batch folder* to the newest version. Readers see a batch
+  once it is complete, so a stop halfway leaves nothing to tidy up. A batch
+  with a name of its own is added only once, however often it is tried.
 * ``overwrite_partitions`` replaces only the partitions present in the new
   rows (dynamic partition overwrite), for tables stored by day or by bucket.
+* ``publish`` notes which folders make up every table at one moment.
+  ``published`` reads the tables of the latest such note, so readers get one
+  complete build while the next one is being written.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.sources.schemas import SPECS, typed_table
 
-_VERSION = re.compile(r"^v(\d{6})$")
+# v000002 is a version of a table, v000002-NAME.3 the third try to append the batch NAME to it.
+_FOLDER = re.compile(r"^v(\d{6})(?:-(.+)\.(\d+))?$")
+
+# Table that holds one version per published build: the folders of every table.
+_BUILDS = "_builds"
 
 
 def scan_table(spark: SparkSession, root: str, name: str, typed: bool = True) -> DataFrame:
@@ -82,35 +92,46 @@ class TableStore:
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _versions(self, name: str) -> list[int]:
-        out = []
-        for child in self._fs.children(self.table_dir(name)):
-            m = _VERSION.match(child)
-            if m:
-                out.append(int(m.group(1)))
-        return sorted(out)
+    def _folders(self, name: str) -> dict[str, tuple[int, str | None]]:
+        """Version and batch name of every folder of a table, incomplete ones too."""
+        found = {child: _FOLDER.match(child) for child in self._fs.children(self.table_dir(name))}
+        return {child: (int(m.group(1)), m.group(2)) for child, m in sorted(found.items()) if m}
 
-    def _complete_versions(self, name: str) -> list[int]:
-        return [
-            v for v in self._versions(name) if self._fs.exists(f"{self.table_dir(name)}/v{v:06d}/_SUCCESS")
-        ]
+    def _complete(self, name: str) -> dict[str, str | None]:
+        """The folders that make up a table now, with the names of their batches."""
+        done = {
+            f: held for f, held in self._folders(name).items() if self._fs.exists(f"{self.table_dir(name)}/{f}/_SUCCESS")
+        }
+        newest = max((version for version, _ in done.values()), default=None)
+        return {f: batch for f, (version, batch) in done.items() if version == newest}
 
-    def current_path(self, name: str) -> str | None:
-        done = self._complete_versions(name)
-        return f"{self.table_dir(name)}/v{done[-1]:06d}" if done else None
+    def paths(self, name: str) -> list[str]:
+        """The folders that make up a table now; none if it isn't stored yet."""
+        return [f"{self.table_dir(name)}/{f}" for f in self._complete(name)]
 
     def exists(self, name: str) -> bool:
-        return self.current_path(name) is not None
+        return bool(self.paths(name))
 
     def read(self, name: str) -> DataFrame:
-        path = self.current_path(name)
-        if path is None:
+        paths = self.paths(name)
+        if not paths:
             raise FileNotFoundError(f"table {name!r} has no complete version under {self.root}")
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(*paths)
 
     def read_or_none(self, name: str) -> DataFrame | None:
-        path = self.current_path(name)
-        return None if path is None else self.spark.read.parquet(path)
+        return self.read(name) if self.exists(name) else None
+
+    def publish(self, names: Iterable[str]) -> None:
+        """Let readers of ``published`` switch to the present state of the tables ``names``, all at once."""
+        rows = [(name, f"{name}/{folder}") for name in names for folder in self._complete(name)]
+        self.overwrite(_BUILDS, self.spark.createDataFrame(rows, "table_name string, folder string").coalesce(1))
+
+    def published(self) -> Mapping[str, DataFrame]:
+        """The tables of the latest published build, whatever is written meanwhile."""
+        folders: dict[str, list[str]] = {}
+        for row in self.read(_BUILDS).collect():  # one row per folder of a build
+            folders.setdefault(row.table_name, []).append(f"{self.root}/{row.folder}")
+        return {name: self.spark.read.parquet(*paths) for name, paths in folders.items()}
 
     def note(self, run: str, name: str) -> None:
         """Note that the build named ``run`` has written ``name``."""
@@ -121,28 +142,39 @@ class TableStore:
 
     def overwrite(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Fully rebuild ``name`` as a new version; returns the version folder."""
-        versions = self._versions(name)
-        nxt = (versions[-1] + 1) if versions else 1
-        path = f"{self.table_dir(name)}/v{nxt:06d}"
+        newest = max((version for version, _ in self._folders(name).values()), default=0)
+        path = f"{self.table_dir(name)}/v{newest + 1:06d}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         return path
 
-    def append(self, name: str, df: DataFrame) -> str:
-        """Append rows to the newest version (creating the table on first use)."""
-        path = self.current_path(name)
-        if path is None:
-            return self.overwrite(name, df)
-        df.write.mode("append").parquet(path)
-        return path
+    def batch_path(self, name: str, batch: str | None = None) -> str | None:
+        """The folder that the next try to append ``batch`` writes; None if the table holds that batch."""
+        held = self._complete(name)
+        if batch is not None and batch in held.values():
+            return None
+        version = max((self._folders(name)[f][0] for f in held), default=1)
+        batch = batch or f"{sum(b is not None for b in held.values()) + 1:06d}"
+        tries = [f for f, (_, b) in self._folders(name).items() if b == batch]
+        return f"{self.table_dir(name)}/v{version:06d}-{batch}.{len(tries) + 1}"
+
+    def append(self, name: str, df: DataFrame, batch: str | None = None) -> None:
+        """Add rows to the newest version, creating the table on first use.
+
+        Readers see all rows of a batch or none. Nothing happens if the table already holds a batch of the name ``batch``.
+        """
+        path = self.batch_path(name, batch)
+        if path is not None:
+            df.write.mode("errorifexists").parquet(path)
 
     def overwrite_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> str:
         """Replace only the partitions that ``df`` holds rows for."""
-        path = self.current_path(name)
-        if path is None:
+        paths = self.paths(name)
+        if not paths:
             return self.overwrite(name, df, partition_by)
+        path = paths[0]
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -162,3 +194,11 @@ def materialize_view(df: DataFrame, name: str) -> DataFrame:
     """Publish ``df`` as a temporary view without storing rows."""
     df.createOrReplaceTempView(name)
     return df
+
+
+def publish_views(store: TableStore) -> list[str]:
+    """Make the latest published build readable in SQL: one temporary view per table. Returns their names."""
+    tables = store.published()
+    for name, df in tables.items():
+        materialize_view(df, name)
+    return list(tables)
