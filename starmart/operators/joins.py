@@ -60,7 +60,11 @@ def hot_keys(df: DataFrame, keys: Sequence[str], min_share: float = 0.01, max_sa
     a proven size bound and may be broadcast. The count is a partial
     aggregation.
     """
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    return hot_counts(df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")), keys, min_share, max_salts)
+
+
+def hot_counts(counts: DataFrame, keys: Sequence[str], min_share: float = 0.01, max_salts: int | None = None) -> DataFrame:
+    """As ``hot_keys``, from a table that already holds each key's number of rows ``_n``."""
     unit = counts.agg(F.sum("_n")).scalar() * F.lit(min_share)
     salts = F.greatest(F.lit(2), F.ceil(F.col("_n") / unit).cast("int"))
     if max_salts is not None:
@@ -77,6 +81,7 @@ def skew_safe_join(
     min_share: float = 0.01,
     salt_from: Sequence[str] | None = None,
     partitions: int | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join where a few keys of ``big`` may hold a large share of its rows.
 
@@ -96,12 +101,16 @@ def skew_safe_join(
     output into a few tasks. Then no key may hold more than one partition's
     share: ``min_share`` is at most ``1 / partitions``, and ``salts`` at most
     ``partitions``.
+
+    ``counts`` may give the rows ``_n`` of each key of ``big``, exactly or
+    nearly, if they are known; otherwise ``big`` is read once more to count them.
     """
     keys = list(keys)
     if partitions:
         min_share = min(min_share, 1.0 / partitions)
         salts = min(salts, partitions)
-    hot = F.broadcast(hot_keys(big, keys, min_share, salts))
+    hot = hot_keys(big, keys, min_share, salts) if counts is None else hot_counts(counts, keys, min_share, salts)
+    hot = F.broadcast(hot)  # at most 1 / min_share keys
     cols = list(salt_from) if salt_from else big.columns
     salted_big = big.join(hot, keys, "left").withColumn(
         "_salt",

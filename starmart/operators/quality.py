@@ -125,6 +125,31 @@ def quality_report(tables: Mapping[str, DataFrame], checks: Sequence[RowCheck |
     )
 
 
+def key_usage(
+    tables: Mapping[str, DataFrame], primary_keys: Mapping[str, str], foreign_keys: Sequence[tuple[str, str, str, str]]
+) -> DataFrame:
+    """Every integer key value, with its rows as a key and in each column that refers to it.
+
+    Returns ``key_table``, ``key_column``, ``key_value``, ``key_rows``, and for the i-th foreign key (child table, column,
+    parent table, column) its child rows in ``used_i``. NULLs are left out. Each table is read once for all of its keys, and
+    one grouping serves all tables, so a value costs one row per task, however often it occurs.
+    """
+    keys = list(dict.fromkeys([*primary_keys.items(), *((pt, pc) for _, _, pt, pc in foreign_keys)]))
+    cells: dict[str, list[str]] = {}
+    for table, column in keys:
+        cells.setdefault(table, []).append(f"'{table}', '{column}', -1, cast(`{column}` as bigint)")
+    for i, (table, column, pt, pc) in enumerate(foreign_keys):
+        cells.setdefault(table, []).append(f"'{pt}', '{pc}', {i}, cast(`{column}` as bigint)")
+    values = union_all(
+        tables[t].select(F.expr(f"stack({len(c)}, {', '.join(c)}) as (key_table, key_column, used_by, key_value)"))
+        for t, c in cells.items()
+    )
+    return values.filter(F.col("key_value").isNotNull()).groupBy("key_table", "key_column", "key_value").agg(
+        F.count_if(F.col("used_by") == -1).alias("key_rows"),
+        *(F.count_if(F.col("used_by") == i).alias(f"used_{i}") for i in range(len(foreign_keys))),
+    )
+
+
 def check_constraints(
     tables: Mapping[str, DataFrame],
     specs: Mapping[str, TableSpec],
@@ -164,31 +189,26 @@ def check_constraints(
             )
         )
         parts.append(agg.select(F.lit(t).alias("table_name"), stack))
-    for t, c in primary_keys.items():
-        dup = check_unique(tables[t], [c])
-        parts.append(
-            dup.agg(F.coalesce(F.sum("occurrences"), F.lit(0)).alias("failures")).select(
-                F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), F.lit("primary_key").alias("rule"), "failures"
-            )
-        )
-    for t, c, pt, pc in foreign_keys:
-        orphans = check_relationships(tables[t].select(c), c, tables[pt], pc)
-        parts.append(
-            orphans.agg(F.count(F.lit(1)).alias("failures")).select(
-                F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), F.lit("foreign_key").alias("rule"), "failures"
-            )
-        )
+    rules = [(t, c, "primary_key") for t, c in primary_keys.items()] + [(t, c, "foreign_key") for t, c, _, _ in foreign_keys]
+    repeated = [
+        F.when((F.col("key_table") == t) & (F.col("key_column") == c) & (F.col("key_rows") > 1), F.col("key_rows"))
+        for t, c in primary_keys.items()
+    ]
+    orphans = [F.when(F.col("key_rows") == 0, F.col(f"used_{i}")) for i in range(len(foreign_keys))]
+    failures = key_usage(tables, primary_keys, foreign_keys).agg(*(F.sum(n).alias(f"_{i}") for i, n in enumerate(repeated + orphans)))
+    rows = ", ".join(f"'{t}', '{c}', '{rule}', `_{i}`" for i, (t, c, rule) in enumerate(rules))
+    parts.append(failures.select(F.expr(f"stack({len(rules)}, {rows}) as (table_name, column_name, rule, failures)")))
     return union_all(parts).select(
         "table_name", "column_name", "rule", F.col("failures").cast("bigint").alias("failures")
     ).filter("failures > 0")
 
 
-def orphan_values(child: DataFrame, col: str, parent: DataFrame, key: str, label: str) -> DataFrame:
-    """Orphan values of ``child.col`` with the number of child rows holding each."""
-    orphans = check_relationships(child.select(col), col, parent, key)
-    return orphans.groupBy(col).agg(F.count(F.lit(1)).alias("child_rows")).select(
-        F.lit(label).alias("child"), F.col(col).cast("bigint").alias("key_value"), "child_rows"
-    )
+def orphan_values(tables: Mapping[str, DataFrame], foreign_keys: Sequence[tuple[str, str, str, str]]) -> DataFrame:
+    """Values of foreign keys without a parent row, with the number of child rows holding each."""
+    uses = ", ".join(f"'{t}.{c}', `used_{i}`" for i, (t, c, _, _) in enumerate(foreign_keys))
+    orphans = key_usage(tables, {}, foreign_keys).filter("key_rows = 0")
+    orphans = orphans.select("key_value", F.expr(f"stack({len(foreign_keys)}, {uses}) as (child, child_rows)"))
+    return orphans.filter("child_rows > 0").select("child", "key_value", "child_rows")
 
 
 def _as_text(df: DataFrame) -> DataFrame:

@@ -135,10 +135,7 @@ def accepted_title_values(dvd: DataFrame, accepted=ACCEPTED_TITLES) -> DataFrame
 
 def orphan_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Orphan foreign-key values per relationship, with their child row counts."""
-    parts = [
-        q.orphan_values(tables[ct], cc, tables[pt], pc, f"{ct}.{cc}") for ct, cc, pt, pc in FOREIGN_KEYS
-    ]
-    return union_all(parts)
+    return q.orphan_values(tables, FOREIGN_KEYS)
 
 
 def invalid_membership_payments(stg_payment: DataFrame) -> DataFrame:

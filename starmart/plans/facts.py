@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from starmart.functions.columns import decimal_ratio, percent_stock, run_clock, tier_case
 from starmart.operators.joins import checked_broadcast, join_left_lookup, skew_safe_join
 from starmart.operators.star import ratio_of_sums
+from starmart.session import ensure_checkpoint_dir
 
 # Days in the month used to turn a monthly price into a daily one.
 DAYS_PER_MONTH = 30
@@ -106,10 +107,11 @@ def _rentals_with_dvd(rental: DataFrame, dvd: DataFrame) -> DataFrame:
     return rentals.join(checked_broadcast(dvd.select("dvdid")), "dvdid")
 
 
-def _most_fact_rows(rental: DataFrame, payment: DataFrame) -> int:
-    """Number of rental and payment pairs of all members, from one count per member on each side."""
-    n_r, n_p = (df.groupBy("memberid").agg(F.count(F.lit(1)).alias(name)) for df, name in ((rental, "_nr"), (payment, "_np")))
-    return n_r.join(n_p, "memberid").agg(F.sum(F.col("_nr") * F.col("_np"))).first()[0] or 0
+def _rows_per_member(rental: DataFrame, payment: DataFrame) -> DataFrame:
+    """Rentals ``_n`` and their pairs with payments ``_pairs`` of each member who has both; stored, so both tables are counted once."""
+    ensure_checkpoint_dir(rental.sparkSession)
+    n_r, n_p = (df.groupBy("memberid").agg(F.count(F.lit(1)).alias(name)) for df, name in ((rental, "_n"), (payment, "_np")))
+    return n_r.join(n_p, "memberid").select("memberid", "_n", (F.col("_n") * F.col("_np")).alias("_pairs")).checkpoint()
 
 
 def fact_member(
@@ -121,9 +123,10 @@ def fact_member(
     # Each rental meets all of its member's payments, so the join's output is a
     # multiple of its input: its partitions follow from the rows it makes.
     partitions = int(rental.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partitions = max(partitions, -(-_most_fact_rows(rental, payment) // ROWS_PER_PARTITION))
+    counts = _rows_per_member(rental, payment)
+    partitions = max(partitions, -(-(counts.agg(F.sum("_pairs")).first()[0] or 0) // ROWS_PER_PARTITION))
     rows = skew_safe_join(
-        rentals, mp, ["memberid"], salt_from=["rentalid", "dvdid", "rentalrequestdate"], partitions=partitions
+        rentals, mp, ["memberid"], salt_from=["rentalid", "dvdid", "rentalrequestdate"], partitions=partitions, counts=counts
     )
     return rows.select(
         "memberid", "dvdid", "stateid", "paymentid", "membershipid", "dateid", *_fact_measures()

@@ -13,6 +13,8 @@ parse leaves the target without rows (the write job never commits).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,35 +83,40 @@ def _parse_field(text, type_name: str):
     return value, ok
 
 
-def load_csv_tolerant(
-    spark: SparkSession, path: str, spec: TableSpec, required: tuple[str, ...] | None = None
+def split_lines(
+    lines: DataFrame, spec: TableSpec, required: tuple[str, ...] | None = None, keep: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
-    """Split raw unquoted CSV lines into parsed rows and rejected lines.
+    """Split raw unquoted CSV lines (``raw_line``) into parsed rows and rejected lines.
 
-    Each physical line is one record. A line is kept when it has exactly as many
-    comma-separated fields as ``spec`` has columns, every field parses to its
-    type (empty means NULL) and the ``required`` columns (default: the spec's
-    not-null columns) are present. A header line fails to parse and is rejected.
+    A line is kept when it has exactly as many comma-separated fields as
+    ``spec`` has columns, every field parses to its type (empty means NULL) and
+    the ``required`` columns (default: the spec's not-null columns) are present.
+    A header line fails to parse and is rejected.
 
-    Returns ``(rows, rejects)``: rows in the spec's schema, and rejects with the
-    single column ``raw_line``. Together they hold every line exactly once.
+    Returns ``(rows, rejects)``: rows in the spec's schema, and rejects with
+    ``raw_line``, both followed by the columns ``keep`` of ``lines``. Together
+    they hold every line exactly once.
     """
     required = spec.not_null if required is None else required
-    n = len(spec.columns)
-    lines = spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "raw_line")
     fields = F.split(F.col("raw_line"), ",", -1)
     parsed = []
-    ok = F.size(fields) == F.lit(n)
+    ok = F.size(fields) == F.lit(len(spec.columns))
     for i, (name, type_name) in enumerate(spec.columns):
         value, good = _parse_field(F.get(fields, i), type_name)
         parsed.append(value.alias(name))
         ok = ok & good
         if name in required:
             ok = ok & value.isNotNull()
-    staged = lines.select("raw_line", F.coalesce(ok, F.lit(False)).alias("_ok"), *parsed)
-    rows = staged.filter("_ok").select(*spec.column_names)
-    rejects = staged.filter(~F.col("_ok")).select("raw_line")
-    return rows, rejects
+    staged = lines.select("raw_line", F.coalesce(ok, F.lit(False)).alias("_ok"), *parsed, *keep)
+    return staged.filter("_ok").select(*spec.column_names, *keep), staged.filter(~F.col("_ok")).select("raw_line", *keep)
+
+
+def load_csv_tolerant(
+    spark: SparkSession, path: str, spec: TableSpec, required: tuple[str, ...] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Rows and rejected lines of raw unquoted CSV files, where each physical line is one record (see ``split_lines``)."""
+    lines = spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "raw_line")
+    return split_lines(lines, spec, required)
 
 
 def tolerant_with_status(rows: DataFrame, rejects: DataFrame, spec: TableSpec) -> DataFrame:

@@ -120,3 +120,9 @@ def test_one_members_ratings_read_that_members_reviews_only(spark):
     plan = jobs.member_genre_ratings(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     reviews = [line for line in plan.splitlines() if "dvdreview.parquet" in line]
     assert reviews and all("EqualTo(memberid,29)" in line for line in reviews)
+
+
+@pytest.mark.parametrize(("name", "table", "scans"), [("orphan_foreign_keys", "rental", 1), ("orphan_foreign_keys", "members", 1), ("fact_member_rows", "rental", 1)])
+def test_large_tables_are_read_once(spark, name, table, scans):
+    plan = getattr(jobs, name)(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert sum("FileScan" in line and f"/{table}.parquet" in line for line in plan.splitlines()) == scans
