@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -172,6 +173,16 @@ def exclude_tuples(df: DataFrame, cols: Sequence[str], tuples: Sequence[tuple])
     return df.join(F.broadcast(listed), cond, "left_anti")
 
 
+def align_facts(facts: Sequence[DataFrame], by: Sequence[str]) -> DataFrame:
+    """Several facts side by side: a full outer join on ``by`` in which NULL meets NULL.
+
+    Each fact holds at most one row per combination of ``by``, and measures under names of its own. The facts are stacked
+    and grouped, so any number of them costs one shuffle.
+    """
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), facts)
+    return stacked.groupBy(*by).agg(*(F.max(c).alias(c) for c in stacked.columns if c not in by))
+
+
 @dataclass(frozen=True)
 class Relationship:
     """A dimension of a star: ``fact.fk = dim.pk``, with the attributes it offers."""

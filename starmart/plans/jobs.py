@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starmart.functions.columns import run_clock
 from starmart.operators.history import daily_snapshot, month_end_snapshot, versions_at
 from starmart.operators.joins import asof_version_join
-from starmart.plans import checks, dimensions, dispatch, facts, reports, staging
+from starmart.plans import checks, demand, dimensions, dispatch, facts, overview, reports, staging
 from starmart.plans.dashboard import refresh_dashboard
 from starmart.plans.warehouse import build_warehouse
 from starmart.sources.schemas import RAW_TABLES
@@ -441,3 +441,17 @@ def queue_dispatch(spark: SparkSession, root: str) -> DataFrame:
     shipped = store.read("shipped")
     store.overwrite("rentalqueue", dispatch.waiting_entries(entries, shipped))
     return shipped
+
+
+def genre_month_overview(spark: SparkSession, root: str) -> DataFrame:
+    tables = (src(spark, root, t) for t in ("dvdreview", "rental", "dvd", "genre"))
+    return overview.genre_month_overview(month_end_stock(spark, root), *tables, valued_members(spark, root))
+
+
+def members_missing_from_fact(spark: SparkSession, root: str) -> DataFrame:
+    tables = (src(spark, root, t) for t in ("rental", "dvd", "payment", "membership", "zipcode", "states"))
+    return overview.members_missing_from_fact(staging.current_members(history(spark, root)), *tables, valued_members(spark, root))
+
+
+def stock_against_demand(spark: SparkSession, root: str) -> DataFrame:
+    return demand.stock_against_demand(src(spark, root, "rental"), src(spark, root, "dvd"), AS_OF)

@@ -529,6 +529,42 @@ LEFT JOIN (SELECT DISTINCT * FROM states) st ON st.stateid = z.stateid
 LEFT JOIN s ON s.memberid = r.memberid AND s.dvdid = r.dvdid"""
 
 # Query name -> reference SQL.
+GENRE_MONTH_OVERVIEW_SQL = f"""WITH {MEMBER_VALUE_CTE}, {MONTH_END_CTE},
+dg AS (SELECT d.dvdid, g.genreid FROM dvd d LEFT JOIN genre g ON g.genreid = d.genreid),
+stock AS (
+  SELECT me.monthid, dg.genreid, sum(me.dvdquantityonhand + me.dvdquantityonrent) AS stock_copies, sum(me.dvdquantitylost) AS lost_copies
+  FROM me LEFT JOIN dg ON dg.dvdid = me.dvdid GROUP BY ALL
+),
+stars AS (
+  SELECT year(r.reviewdate) * 100 + month(r.reviewdate) AS monthid, dg.genreid, sum(r.starvalue) AS s, count(r.starvalue) AS c
+  FROM dvdreview r LEFT JOIN dg ON dg.dvdid = r.dvdid WHERE r.reviewdate IS NOT NULL GROUP BY ALL
+),
+renters AS (
+  SELECT DISTINCT year(r.rentalrequestdate) * 100 + month(r.rentalrequestdate) AS monthid, dg.genreid, r.memberid
+  FROM rental r LEFT JOIN dg ON dg.dvdid = r.dvdid WHERE r.rentalrequestdate IS NOT NULL
+),
+worth AS (
+  SELECT monthid, genreid, CAST(sum(value_micro) AS DECIMAL(38,6)) / 1000000 AS member_value
+  FROM renters LEFT JOIN mv ON mv.memberid = renters.memberid GROUP BY ALL
+),
+cells AS (SELECT monthid, genreid FROM stock UNION SELECT monthid, genreid FROM stars UNION SELECT monthid, genreid FROM worth)
+SELECT cells.monthid, cells.genreid, CAST(stock_copies AS BIGINT) AS stock_copies, CAST(lost_copies AS BIGINT) AS lost_copies,
+       {MEAN_SQL.format(s='s', c='c')} AS avg_stars, member_value
+FROM cells
+LEFT JOIN stock ON stock.monthid = cells.monthid AND stock.genreid IS NOT DISTINCT FROM cells.genreid
+LEFT JOIN stars ON stars.monthid = cells.monthid AND stars.genreid IS NOT DISTINCT FROM cells.genreid
+LEFT JOIN worth ON worth.monthid = cells.monthid AND worth.genreid IS NOT DISTINCT FROM cells.genreid"""
+
+MEMBERS_MISSING_FROM_FACT_SQL = f"""WITH {FACT_MEMBER_CTE}
+SELECT c.memberid,
+  c.memberid NOT IN (SELECT r.memberid FROM rental r JOIN dvd ON dvd.dvdid = r.dvdid) AS no_rental,
+  c.memberid NOT IN (SELECT memberid FROM payment) AS no_payment,
+  NOT coalesce(c.membershipid IN (SELECT membershipid FROM membership), FALSE) AS no_plan,
+  NOT coalesce(c.memberaddressid IN (SELECT z.zipcodeid FROM zipcode z JOIN states s ON s.stateid = z.stateid), FALSE) AS no_state,
+  CAST(mv.value_micro AS DECIMAL(38,6)) / 1000000 AS membervalue
+FROM cur c LEFT JOIN mv ON mv.memberid = c.memberid
+WHERE c.memberid NOT IN (SELECT memberid FROM fact_member)"""
+
 REFERENCE_SQL = {
     "stg_date": STG_DATE_SQL,
     "dim_date": DIM_DATE_SQL,
@@ -578,4 +614,6 @@ REFERENCE_SQL = {
     "monthly_rentals_by_genre": MONTHLY_RENTALS_BY_GENRE_SQL,
     "member_cohort_payments": MEMBER_COHORT_PAYMENTS_SQL,
     "rental_wide_table": RENTAL_WIDE_TABLE_SQL,
+    "genre_month_overview": GENRE_MONTH_OVERVIEW_SQL,
+    "members_missing_from_fact": MEMBERS_MISSING_FROM_FACT_SQL,
 }
