@@ -24,13 +24,11 @@ def add_summaries(summaries: DataFrame, more: DataFrame) -> DataFrame:
 
 def distinct_per_period(summaries: DataFrame, periods: Sequence[str] = ("day", "month", "year")) -> DataFrame:
     """Estimated distinct values per ``period`` and ``period_start``, from daily summaries alone."""
-    starts = F.explode(F.array(*(F.struct(F.lit(p).alias("period"), F.trunc("day", p).alias("start")) for p in periods if p != "day"),
-                               *(F.struct(F.lit(p).alias("period"), F.col("day").alias("start")) for p in periods if p == "day")))
-    dated = summaries.withColumn("_at", starts).select(
-        F.col("_at.period").alias("period"), F.col("_at.start").alias("period_start"), *(c for c in summaries.columns if c != "day")
-    )
-    merged = _union_by(dated, "period", "period_start")
+    starts = {p: F.col("day") if p == "day" else F.trunc("day", p) for p in periods}
+    at = F.explode(F.array(*(F.struct(F.lit(p).alias("period"), start.alias("start")) for p, start in starts.items())))
     sketches = [c for c in summaries.columns if c != "day"]
+    dated = summaries.withColumn("_at", at).select(F.col("_at.period"), F.col("_at.start").alias("period_start"), *sketches)
+    merged = _union_by(dated, "period", "period_start")
     return merged.select("period", "period_start", *(F.hll_sketch_estimate(c).cast("double").alias(c) for c in sketches))
 
 

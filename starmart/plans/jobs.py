@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starmart.functions.columns import run_clock
 from starmart.operators.history import daily_snapshot, month_end_snapshot, versions_at
 from starmart.operators.joins import asof_version_join
+from starmart.operators.similarity import similar_items
 from starmart.plans import checks, demand, dimensions, dispatch, facts, overview, reports, staging
 from starmart.plans.dashboard import refresh_dashboard
 from starmart.plans.warehouse import build_warehouse
@@ -455,3 +456,9 @@ def members_missing_from_fact(spark: SparkSession, root: str) -> DataFrame:
 
 def stock_against_demand(spark: SparkSession, root: str) -> DataFrame:
     return demand.stock_against_demand(src(spark, root, "rental"), src(spark, root, "dvd"), AS_OF)
+
+
+def similar_dvds(spark: SparkSession, root: str) -> DataFrame:
+    """Members who rented this DVD also rented: the ten DVDs that share most of its renters."""
+    found = similar_items(src(spark, root, "rental"), "memberid", "dvdid", k=10, min_shared=2)
+    return found.withColumnsRenamed({"item": "dvdid", "similar_item": "similar_dvdid", "shared": "shared_renters"})

@@ -27,7 +27,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.plans import checks, dimensions, facts, staging
+from starmart.plans import checks, dimensions, erasure, facts, staging
 from starmart.operators.sets import union_all
 from starmart.sources.tables import TableStore
 
@@ -82,6 +82,7 @@ def build_warehouse(
         return build(name, lambda: store.append(name, increment_of(store.read_or_none(name))))
 
     stored = store.read_or_none
+    sources = erasure.without_erased(sources, stored(erasure.REQUESTS))
     if delivery is None:
         history = rebuild("members_snapshot", lambda: staging.members_snapshot(sources["members"], stored("members_snapshot")))
     else:

@@ -21,7 +21,7 @@ Parquet under one root, one folder per table:
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -80,6 +80,10 @@ class HadoopFS:
         path, fs = self._path(p)
         fs.mkdirs(path)
 
+    def remove(self, p: str) -> None:
+        path, fs = self._path(p)
+        fs.delete(path, True)
+
 
 class TableStore:
     """Parquet tables under ``root``, each in versioned folders (see module doc)."""
@@ -88,6 +92,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._fs = HadoopFS(spark)
+        self._made: set[str] = set()  # folders written by this object, the only ones it may remove
 
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -144,6 +149,7 @@ class TableStore:
         """Fully rebuild ``name`` as a new version; returns the version folder."""
         newest = max((version for version, _ in self._folders(name).values()), default=0)
         path = f"{self.table_dir(name)}/v{newest + 1:06d}"
+        self._made.add(path)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -153,7 +159,7 @@ class TableStore:
     def batch_path(self, name: str, batch: str | None = None) -> str | None:
         """The folder that the next try to append ``batch`` writes; None if the table holds that batch."""
         held = self._complete(name)
-        if batch is not None and batch in held.values():
+        if batch is not None and (batch in held.values() or self.noted(f"batches-{name}", batch)):
             return None
         version = max((self._folders(name)[f][0] for f in held), default=1)
         batch = batch or f"{sum(b is not None for b in held.values()) + 1:06d}"
@@ -167,8 +173,26 @@ class TableStore:
         """
         path = self.batch_path(name, batch)
         if path is not None:
+            self._made.add(path)
             df.write.mode("errorifexists").parquet(path)
 
+    def rewrite(self, name: str, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace all rows of a table by what ``change`` makes of them; its batches still count as added."""
+        for batch in filter(None, self._complete(name).values()):
+            self.note(f"batches-{name}", batch)
+        self.overwrite(name, change(self.read(name)))
+
+    def remove_older(self, name: str) -> list[str]:
+        """Remove the folders of a table that its present state doesn't use, if this object wrote them.
+
+        Folders of earlier runs are never touched. They are returned, for their owner to remove.
+        """
+        used = set(self.paths(name))
+        older = [path for f in self._folders(name) if (path := f"{self.table_dir(name)}/{f}") not in used]
+        for path in self._made.intersection(older):
+            self._fs.remove(path)
+        return [path for path in older if path not in self._made]
+
     def overwrite_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> str:
         """Replace only the partitions that ``df`` holds rows for."""
         paths = self.paths(name)
