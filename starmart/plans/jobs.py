@@ -15,7 +15,7 @@ from starmart.functions.columns import run_clock
 from starmart.operators.history import daily_snapshot, month_end_snapshot, versions_at
 from starmart.operators.joins import asof_version_join
 from starmart.operators.similarity import similar_items
-from starmart.plans import checks, demand, dimensions, dispatch, facts, overview, reports, staging
+from starmart.plans import checks, demand, dimensions, dispatch, facts, migration, overview, reports, staging
 from starmart.plans.dashboard import refresh_dashboard
 from starmart.plans.warehouse import build_warehouse
 from starmart.sources.schemas import RAW_TABLES
@@ -462,3 +462,8 @@ def similar_dvds(spark: SparkSession, root: str) -> DataFrame:
     """Members who rented this DVD also rented: the ten DVDs that share most of its renters."""
     found = similar_items(src(spark, root, "rental"), "memberid", "dvdid", k=10, min_shared=2)
     return found.withColumnsRenamed({"item": "dvdid", "similar_item": "similar_dvdid", "shared": "shared_renters"})
+
+
+def migration_copy(spark: SparkSession, root: str) -> DataFrame:
+    """Copy the rental database for a system that enforces keys; how many rows of each table pass."""
+    return migration.migration_copy(_tables(spark, root, migration.TABLES), _store(spark, "migration"))

@@ -135,7 +135,7 @@ ZIPCODE = _spec(
     "zipcode",
     [("zipcodeid", INT), ("zipcode", INT), ("stateid", INT), ("cityid", INT)],
     pk="zipcodeid",
-    fks=[("stateid", "states", "stateid")],
+    fks=[("stateid", "states", "stateid"), ("cityid", "city", "cityid")],
 )
 CALENDAR = _spec(
     "calendar",
