@@ -34,8 +34,8 @@ def benchmark_sketches(benchmark: DataFrame, shingle_words: int, containment: fl
     return (
         benchmark.select(F.col(item_id).alias("item_id"), words.alias("words"))
         .where(F.size("words") > 0)
-        .select("item_id", shingles.alias("shingles"))
-        .select("item_id", "shingles", F.explode(F.slice("shingles", F.lit(1), length)).alias("h"))
+        .select("item_id", F.least(F.size("words"), F.lit(shingle_words)).alias("length"), shingles.alias("shingles"))
+        .select("item_id", "length", "shingles", F.explode(F.slice("shingles", F.lit(1), length)).alias("h"))
     )
 
 
@@ -50,27 +50,37 @@ def benchmark_matches(
     """Pairs of a document and a benchmark item it holds: ``row``, ``doc_id``, ``item_id``, ``containment``.
 
     A match holds at least ``containment`` of the item's distinct shingles of
-    ``shingle_words`` words, A to Z lower-cased. A shorter text is one shingle,
-    so a shorter item matches only documents of exactly its words. Null and
-    blank texts and items match nothing.
+    ``shingle_words`` words, A to Z lower-cased. An item of fewer words is one
+    shingle of its own length, and matches documents with all its words in a
+    row. Null and blank texts and items match nothing.
+
+    Sketches go to every task if they are small. Otherwise only hashes meet in a
+    shuffle, and texts are compared for the pairs that share one.
     """
     sketches = benchmark_sketches(benchmark, shingle_words, containment).dropDuplicates()
-    size = sketches.agg(F.sum(F.size("shingles") + 4)).first()[0] or 0
-    if size <= BROADCAST_SHINGLES:
-        sketches = F.broadcast(sketches)
+    size, short = sketches.agg(F.sum(F.size("shingles") + 4), F.collect_set(F.when(F.col("length") < shingle_words, F.col("length")))).first()
     words = F.col("words")
-    held = F.array_intersect("shingles", F.transform(_starts(words, shingle_words), lambda i: _shingle(words, i, shingle_words)))
+
+    def places(n: int) -> Column:
+        return F.transform(_starts(words, n), lambda i: F.struct(i.alias("start"), F.lit(n).alias("length")))
+
+    texts = docs.select(
+        F.col(doc_id).alias("doc_id"),
+        row_key(F.col(doc_id), F.col(text)).alias("row"),
+        word_array(lower_ascii(F.col(text))).alias("words"),
+    ).where(F.size("words") > 0)
+    placed = texts.select("doc_id", "row", "words", F.explode(F.concat(*map(places, [shingle_words, *sorted(short)]))).alias("at"))
+    hashed = placed.select("doc_id", "row", "words", F.xxhash64(F.slice("words", F.col("at.start"), F.col("at.length"))).alias("h"))
+    if (size or 0) <= BROADCAST_SHINGLES:
+        pairs = hashed.join(F.broadcast(sketches), "h")
+    else:
+        items = sketches.withColumn("item", F.xxhash64("item_id", "shingles"))
+        meeting = hashed.select("row", "h").join(items.select("h", "item"), "h").select("row", "item").distinct()
+        pairs = meeting.join(texts.dropDuplicates(["row"]), "row").join(items.drop("h").dropDuplicates(["item"]), "item")
+    shingles = F.transform(_starts(words, shingle_words), lambda i: _shingle(words, i, shingle_words))
+    held = F.size(F.array_intersect("shingles", shingles)) / F.size("shingles")
     return (
-        docs.select(
-            F.col(doc_id).alias("doc_id"),
-            row_key(F.col(doc_id), F.col(text)).alias("row"),
-            word_array(lower_ascii(F.col(text))).alias("words"),
-        )
-        .where(F.size("words") > 0)
-        .select("doc_id", "row", "words", F.explode(_starts(words, shingle_words)).alias("i"))
-        .select("doc_id", "row", "words", _shingle(words, F.col("i"), shingle_words).alias("h"))
-        .join(sketches, "h")
-        .select("row", "doc_id", "item_id", (F.size(held) / F.size("shingles")).alias("containment"))
+        pairs.select("row", "doc_id", "item_id", F.when(F.col("length") < shingle_words, 1.0).otherwise(held).alias("containment"))
         .groupBy("row", "doc_id", "item_id")
         .agg(F.max("containment").alias("containment"))  # an aggregate keeps the exact check out of the join's own condition
         .where(F.col("containment") >= containment)
@@ -79,5 +89,6 @@ def benchmark_matches(
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
-    found = benchmark_matches(docs, benchmark, doc_id=doc_id, text=text).select(F.col("row").alias("_matched_row")).distinct()
-    return docs.join(found, row_key(docs[doc_id], docs[text]) == F.col("_matched_row"), "left_anti")
+    found = benchmark_matches(docs, benchmark, doc_id=doc_id, text=text).select("row").distinct()
+    packed = docs.select(row_key(F.col(doc_id), F.col(text)).alias("row"), F.struct(*docs.columns).alias("document"))
+    return packed.join(found, "row", "left_anti").select("document.*")

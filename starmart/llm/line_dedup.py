@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.tables import checkpointed
@@ -34,12 +34,9 @@ def repeated_line_bitmaps(docs: DataFrame, min_documents: int, doc_id: str = "do
         .where("key != ''")
         .select("row", "pos", F.xxhash64("key").alias("h"), F.hash("key").alias("g"))
     )
-    firsts = (
-        lines.repartitionByRange("h", "g", "row")
-        .sortWithinPartitions("h", "g", "row", "pos")
-        .groupBy("h", "g", "row")
-        .agg(F.first("pos").alias("pos"))
-    )
+    # Range partitions keep a document's copies of a line together, so the window sorts each where it is and streams it.
+    in_document = F.row_number().over(Window.partitionBy("h", "g", "row").orderBy("pos"))
+    firsts = lines.repartitionByRange("h", "g", "row").withColumn("nth", in_document).where("nth = 1")
     frequent = firsts.groupBy("h", "g").count().where(F.col("count") >= min_documents).select("h", "g")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("pos") % 64)
     return (

@@ -87,7 +87,7 @@ def curriculum(
     start, end = F.when(heavy, 1 + tilt).otherwise(1 - tilt), F.when(heavy, 1 - tilt).otherwise(1 + tilt)
     passes = F.array(*(F.lit(n) for n in range(most)))
     reads = F.filter(
-        F.transform(passes, lambda n: (n * F.col("source_size") + middle) / F.col("target")),
+        F.transform(passes, lambda n: (n * F.col("source_size") + middle) / F.nullif("target", F.lit(0.0))),  # 0: a source without words
         lambda part: (part < 1) & (F.col("size") > 0),
     )
     return (
@@ -101,6 +101,6 @@ def curriculum(
 def mixed_documents(docs: DataFrame, weights: list[float], share: float = 1.5, most: int = 2) -> DataFrame:
     """The documents in training order, with all their columns: one row for each time a document is read."""
     plan = curriculum(docs, weights, share, most).where("taken > 0").dropDuplicates(["row"])
-    reads = plan.select(F.col("row").alias("_row"), F.explode("positions").alias("_position"))
-    joined = docs.join(reads, row_key(docs["doc_id"], docs["text"], docs["source"]) == F.col("_row"))
-    return joined.orderBy("_position", "_row").select(*(docs[c] for c in docs.columns))
+    reads = plan.select("row", F.explode("positions").alias("position"))
+    packed = docs.select(row_key(F.col("doc_id"), F.col("text"), F.col("source")).alias("row"), F.struct(*docs.columns).alias("document"))
+    return packed.join(reads, "row").orderBy("position", "row").select("document.*")

@@ -221,5 +221,6 @@ def one_of_each_group(docs: DataFrame, length: int = 5, similarity: float = 0.75
     group with one. Of rows that repeat whole, one stays.
     """
     groups = near_duplicate_groups(docs, length, similarity)
-    kept = groups.where("n_shingles = 0 or doc_id <=> component_id").select(F.col("row").alias("_row")).distinct()
-    return docs.withColumn("_row", row_key(F.col("doc_id"), F.col("text"))).join(kept, "_row").dropDuplicates(["_row"]).select(*(docs[c] for c in docs.columns))
+    kept = groups.where("n_shingles = 0 or doc_id <=> component_id").select("row").distinct()
+    packed = docs.select(row_key(F.col("doc_id"), F.col("text")).alias("row"), F.struct(*docs.columns).alias("document"))
+    return packed.join(kept, "row").dropDuplicates(["row"]).select("document.*")

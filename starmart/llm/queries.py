@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import decontamination, language, line_dedup, mixing, near_duplicates, passage_dedup, ranked_search, scoring, sharding, toxicity, vector_search
+from starmart.session import new_work_dir
+from starmart.sources.tables import TableStore
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,7 +36,7 @@ def shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents dealt to 40 shards of nearly equal bytes."""
     docs = _table(spark, folder, "documents").select("doc_id", "text", F.crc32(F.encode("text", "UTF-8")).alias("text_crc32"))
     docs = docs.withColumn("text_crc32", F.coalesce("text_crc32", F.lit(0)).cast("bigint"))
-    return sharding.with_shards(docs, shards=40).select(
+    return sharding.with_shards(docs, 40, TableStore(spark, new_work_dir(spark, "shards"))).select(
         "doc_id",
         F.col("shard_bytes").alias("size"),
         "text_crc32",
@@ -64,7 +66,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of every document, learned from the labels of four fifths of them."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     labels = _table(spark, folder, "labels").where(~held_out(5, 0)).select("doc_id", "toxic").dropDuplicates(["doc_id"])
-    scores = toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs.join(labels, "doc_id")))
+    scores = toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, labels))
     return scores.select("doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

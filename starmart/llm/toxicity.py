@@ -55,8 +55,8 @@ def _log_odds(counts: np.ndarray, documents: np.ndarray) -> np.ndarray:
     return np.log(seen[1] / seen[0] * usual[0] / usual[1]).astype(np.float32)
 
 
-def learn_evidence(labelled: DataFrame) -> Evidence:
-    """Word and trigram statistics of all labelled documents; columns ``text`` and ``toxic``."""
+def learn_evidence(labelled: DataFrame) -> Evidence | None:
+    """Word and trigram statistics of all labelled documents; columns ``text`` and ``toxic``. None if they don't hold both labels."""
     letters, words = (1 << _LETTER_BITS) + 1, 1 << _WORD_BITS
     tables = np.cumsum([0, 2 * words, 2 * letters, 2])
 
@@ -74,6 +74,8 @@ def learn_evidence(labelled: DataFrame) -> Evidence:
 
     counts = corpus_counts(labelled.select("text", "toxic"), int(tables[-1]), add)
     by_word, by_letter, documents = (counts[a:b].reshape(2, -1) for a, b in zip(tables, tables[1:], strict=False))
+    if not documents.all():
+        return None
     return Evidence(_log_odds(by_word, documents[:, 0]), _log_odds(by_letter, documents[:, 0]) * (np.arange(letters) < letters - 1))
 
 
@@ -178,21 +180,25 @@ def fit_network(x: np.ndarray, y: np.ndarray, rounds: int = 400, batch: int = 25
     return net
 
 
-def learn_toxicity(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text", toxic: str = "toxic") -> ToxicityModel | None:
-    """Learn from labelled documents; None if they don't hold both labels.
+def learn_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", toxic: str = "toxic") -> ToxicityModel | None:
+    """Learn from ``docs`` that have a label (``doc_id``, ``toxic``); None if they don't hold both labels.
 
     Word and letter statistics come from all of them. The network is fitted to
     about FIT_DOCUMENTS of each label at most, drawn by a hash of the id: from
     each the window with the strongest word, and from clean ones also their first
     window. A toxic document needs only one toxic window.
+
+    Texts are shuffled once, for the statistics. Those that fit the network are found by their few labels.
     """
-    labelled = labelled.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(toxic).alias("toxic")).where("toxic in (0, 1)")
-    count = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
-    if len(count) < 2:
+    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    labels = labels.select(F.col(doc_id).alias("doc_id"), F.col(toxic).cast("int").alias("toxic")).where("toxic in (0, 1)")
+    evidence = learn_evidence(docs.join(labels.hint("merge"), "doc_id"))
+    if evidence is None:
         return None
-    evidence = learn_evidence(labelled)
+    count = {r.toxic: r["count"] for r in labels.groupBy("toxic").count().collect()}
     share = F.when(F.col("toxic") == 1, FIT_DOCUMENTS / count[1]).otherwise(FIT_DOCUMENTS / count[0])
-    drawn = labelled.where(F.pmod(F.xxhash64("doc_id", F.lit("fit")), F.lit(1 << 20)) < share * (1 << 20))
+    drawn = labels.where(F.pmod(F.xxhash64("doc_id", F.lit("fit")), F.lit(1 << 20)) < share * (1 << 20))
+    drawn = docs.join(F.broadcast(drawn), "doc_id")  # about 2 * FIT_DOCUMENTS labels
 
     def strongest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in steps(batches):
@@ -205,7 +211,7 @@ def learn_toxicity(labelled: DataFrame, doc_id: str = "doc_id", text: str = "tex
                 labels += [label] * (2 - label)
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), pa.array(labels, pa.int32())], ["x", "y"])
 
-    windows = drawn.select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(strongest, "x binary, y int").toArrow()
+    windows = drawn.select("text", "toxic").mapInArrow(strongest, "x binary, y int").toArrow()
     x = np.frombuffer(b"".join(windows["x"].to_pylist()), np.float32).reshape(-1, WINDOW, 3)
     y = windows["y"].to_numpy().astype(np.float32)
     if len(set(y.tolist())) < 2:

@@ -111,9 +111,13 @@ def _search(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
                     found += bucket.search(columns["vec_id"][a:b], matrix[a:b], columns["norm"][a:b], columns["least"][a:b], k)
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (zip(*found, strict=True) if found else ([], [], []))], ["query_id", "vec_id", "score"])
 
-    both = vectors.select("bucket", F.lit(False).alias("query"), "vec_id", "norm", F.lit(0.0).alias("least"), "v").unionByName(
-        queries.select("bucket", F.lit(True).alias("query"), "vec_id", "norm", "least", "v")
-    )
+    # A bucket with many queries is copied, so that every task gets about BUCKET queries at most.
+    copies = queries.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BUCKET).cast("int").alias("copies"))
+    copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy")
+    held = vectors.join(copies, "bucket").select("bucket", copy, F.lit(False).alias("query"), "vec_id", "norm", F.lit(0.0).alias("least"), "v")
+    asked = queries.join(copies, "bucket").withColumn("copy", F.pmod(F.xxhash64("vec_id"), F.col("copies")).cast("int"))
+    both = held.unionByName(asked.select("bucket", "copy", F.lit(True).alias("query"), "vec_id", "norm", "least", "v"))
+    both = both.withColumn("bucket", F.xxhash64("bucket", "copy")).drop("copy")
     # Each bucket's vectors come before its queries, which then pass by batch after batch.
     return both.repartition("bucket").sortWithinPartitions("bucket", "query").mapInArrow(run, "query_id long, vec_id long, score long")
 
@@ -126,10 +130,10 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
 def exact_top_k(vectors: DataFrame, is_query: str, k: int = 5) -> DataFrame:
     """The k vectors with the largest inner product for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-    ``vectors`` comes from ``integer_vectors`` and all vectors have one length
-    of components; ``is_query`` is an SQL condition on ``vec_id``. A query is no
-    candidate for itself; ties go to the smaller id; queries with fewer than k
-    candidates get them all.
+    ``vectors`` comes from ``integer_vectors``, with unique ids; ``is_query`` is an
+    SQL condition on ``vec_id``. A query is no candidate for itself; ties go to the
+    smaller id; queries with fewer than k candidates get them all. Components that
+    a shorter vector lacks count as 0, so an empty vector has the product 0 with all.
 
     Vectors are range-partitioned by norm into buckets. Every query first meets
     the bucket of the longest vectors, whose k-th best score is a floor. It then
@@ -137,7 +141,9 @@ def exact_top_k(vectors: DataFrame, is_query: str, k: int = 5) -> DataFrame:
     local cosine threshold: a high one looks up vectors by the query's largest
     coordinate, a low one takes those that are long enough. Products decide.
     """
-    count = vectors.count()
+    count, width = vectors.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("v")), F.lit(0))).first()
+    missing = F.array_repeat(F.lit(0).cast("bigint"), max(1, width) - F.size("v"))
+    vectors = vectors.withColumn("v", F.concat("v", missing))
     buckets = max(1, -(-count // BUCKET))
     placed = vectors.repartitionByRange(buckets, F.col("norm").desc(), "vec_id").withColumn("bucket", F.spark_partition_id())
     placed = checkpointed(placed)

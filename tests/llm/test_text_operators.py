@@ -25,6 +25,9 @@ from starmart.llm import (
     vector_search,
 )
 
+from starmart.session import new_work_dir
+from starmart.sources.tables import TableStore
+
 DDL = "doc_id bigint, text string, lang string, source string, row string, h bigint"  # the last two clash with names the operators use
 
 
@@ -133,13 +136,18 @@ def test_signature_tree_finds_every_chain():
     assert found.tolist() == group
 
 
-def test_benchmark_items_are_found(docs, nothing, spark):
+def test_benchmark_items_are_found(docs, nothing, spark, monkeypatch):
     long = TEXTS[-1].split()
     items = [(1, " ".join(long[500:540])), (2, " ".join([*long[9:49], "new"])), (3, "one"), (4, None), (5, " "), (6, " ".join(reversed(long[:30])))]
+    items += [(7, " ".join(long[700:703]).upper()), (8, f"{long[5]} zzz")]  # shorter than a shingle
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
-    want = {(i, j) for i, t in enumerate(TEXTS) for j, x in items if (s := _shingles(x)) and len(s & _shingles(t)) >= 0.75 * len(s)}
+    whole = lambda t: b" " + b" ".join(_words(t)) + b" "
+    short = lambda x, t: 0 < len(_words(x)) < 5 and whole(x) in whole(t)
+    want = {(i, j) for i, t in enumerate(TEXTS) for j, x in items if short(x, t) or (s := _shingles(x)) and len(s & _shingles(t)) >= 0.75 * len(s)}
     got = decontamination.benchmark_matches(docs, benchmark)
-    assert {(r.doc_id, r.item_id) for r in got.collect()} == want and len(want) == 4
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == want and {1, 2, 3, 7} <= {j for _, j in want}
+    monkeypatch.setattr(decontamination, "BROADCAST_SHINGLES", 0)
+    assert sorted(decontamination.benchmark_matches(docs, benchmark).collect()) == sorted(got.collect())
     clean = decontamination.without_benchmark(docs, benchmark)
     assert clean.columns == docs.columns and clean.count() == len(TEXTS) - len({i for i, _ in want})
     assert decontamination.benchmark_matches(nothing, benchmark).count() == 0
@@ -158,14 +166,24 @@ def test_mix_meets_its_targets(docs, nothing):
         assert all(r.taken == r["size"] * len(r.positions) <= 2 * r["size"] and all(0 <= p <= 1 for p in r.positions) for r in mine)
     assert mixing.mixed_documents(docs, [5, 2, 1]).count() == sum(len(r.positions) for r in plan)
     assert mixing.curriculum(nothing, [5, 2, 1]).count() == 0
+    wordless = docs.withColumn("text", F.when(F.col("source") == "s1", F.lit(" ")).otherwise(F.col("text")))
+    assert {(r.target, r.taken, len(r.positions)) for r in mixing.curriculum(wordless, [5, 2, 1]).where("source = 's1'").collect()} == {(0, 0, 0)}
 
 
 def test_shards_are_gapless_and_rebalancing_moves_little(docs, nothing):
-    got = sharding.with_shards(docs, 3).collect()
+    store = lambda: TableStore(docs.sparkSession, new_work_dir(docs.sparkSession, "shards"))
+    kept = store()
+    got = sharding.with_shards(docs, 3, kept).collect()
     for shard in range(3):
         mine = sorted(r.slot for r in got if r.shard == shard)
         assert mine == list(range(len(mine)))
-    assert sorted(r.doc_id for r in got) == list(range(len(TEXTS))) and sharding.with_shards(nothing, 3).count() == 0
+    assert sorted(r.doc_id for r in got) == list(range(len(TEXTS))) and sharding.with_shards(nothing, 3, store()).count() == 0
+    again = sharding.with_shards(docs, 3, kept).collect()
+    grown = {r.doc_id: r for r in sharding.with_shards(docs, 4, kept).collect()}
+    assert {r.map_version for r in got} == {r.map_version for r in again} == {2} and sorted(got) == sorted(again)
+    assert {r.map_version for r in grown.values()} == {3} and {r.shard for r in grown.values()} == {0, 1, 2, 3}
+    assert sum(r.shard != grown[r.doc_id].shard for r in got) < len(got) / 2
+    assert sharding.stored_slot_map(kept)[0] == 3
     sizes = {slot: 1 + slot % 50 for slot in range(sharding.SLOTS)}
     before = sharding.rebalanced(sharding.first_slot_map(40), sizes, 40)
     after = sharding.rebalanced(before, sizes, 41)
@@ -177,13 +195,14 @@ def test_largest_products_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     rows = [(i, [float(x) for x in rng.normal(0, 1 + i % 5, 6)]) for i in range(300)]
     rows += [(300 + i, rows[7][1]) for i in range(20)] + [(400, None), (401, [1.0, None, 0.0, 0.0, 0.0, 0.0]), (402, [float("nan")] * 6), (403, [float("inf")] * 6), (450, [0.0] * 6)]
+    rows += [(500, []), (501, []), (502, [3.0, -1.0]), (550, [2.0] * 9)]  # missing components count as 0
     vectors = vector_search.integer_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"))
     old, vector_search.BUCKET = vector_search.BUCKET, 64
     try:
         got = {(r.query_id, r.rank, r.vec_id, r.score) for r in vector_search.exact_top_k(vectors, "vec_id % 50 = 0").collect()}
     finally:
         vector_search.BUCKET = old
-    whole = {i: np.floor(np.array(v) * 256) for i, v in rows if i < 400 or i == 450}
+    whole = {i: np.floor(np.array([*v, *[0.0] * 9])[:9] * 256) for i, v in rows if i not in range(400, 404)}
     want = set()
     for q in (i for i in whole if i % 50 == 0):
         best = sorted((-int(whole[q] @ v), i) for i, v in whole.items() if i != q)[:5]
@@ -222,9 +241,9 @@ def test_languages_and_toxicity_on_held_out_texts(spark, nothing):
     known = texts.where("doc_id < 300")
     found = {r.doc_id: r for r in language.identify_languages(texts, language.learn_languages(known)).collect()}
     assert all(found[i].lang_pred == lang for i, _, lang, _ in rows) and found[900].lang_pred == found[901].lang_pred == "und"
-    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(texts, toxicity.learn_toxicity(known)).collect()}
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(texts, toxicity.learn_toxicity(known, known)).collect()}
     assert np.mean([(scores[i] >= 0.5) == toxic for i, _, _, toxic in rows[300:]]) >= 0.95 and all(0 <= s <= 1 for s in scores.values())
-    assert toxicity.learn_toxicity(texts.limit(0)) is None
+    assert toxicity.learn_toxicity(texts.limit(0), texts) is None
     assert {r.lang_pred for r in language.identify_languages(texts, language.learn_languages(texts.limit(0))).collect()} == {"und"}
 
 
