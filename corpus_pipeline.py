@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm import decontamination, language, mixing, near_duplicates, sharding
 from starmart.session import new_work_dir
+from starmart.sources.tables import TableStore
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -19,8 +20,10 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     If no document has a language, there is none to learn from, and all stay without one.
     """
-    found = language.identify_languages(docs.where(language.has_letters(F.col("text"))), language.learn_languages(docs), keep=docs.columns)
-    return found.withColumn("lang", F.coalesce("lang", F.nullif("lang_pred", F.lit(language.UNKNOWN)))).select(*docs.columns)
+    packed = docs.where(language.has_letters(F.col("text"))).select(F.struct(*docs.columns).alias("document"), "text")
+    found = language.identify_languages(packed, language.learn_languages(docs), keep=["document"])
+    lang = F.coalesce("document.lang", F.nullif("lang_pred", F.lit(language.UNKNOWN)))
+    return found.withColumn("document", F.col("document").withField("lang", lang)).select("document.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def deal_to_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Deal the documents to 40 shards of nearly equal bytes."""
-    return sharding.with_shards(docs, shards=40)
+    return sharding.with_shards(docs, 40, TableStore(spark, new_work_dir(spark, "shards")))
 
 
 STAGES = [
