@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,21 +63,23 @@ def benchmark_matches(
     size, short = sketches.agg(F.sum(F.size("shingles") + 4), F.collect_set(F.when(F.col("length") < shingle_words, F.col("length")))).first()
     words = F.col("words")
 
-    def places(n: int) -> Column:
-        return F.transform(_starts(words, n), lambda i: F.struct(i.alias("start"), F.lit(n).alias("length")))
-
     texts = docs.select(
         F.col(doc_id).alias("doc_id"),
         row_key(F.col(doc_id), F.col(text)).alias("row"),
         word_array(lower_ascii(F.col(text))).alias("words"),
     ).where(F.size("words") > 0)
-    placed = texts.select("doc_id", "row", "words", F.explode(F.concat(*map(places, [shingle_words, *sorted(short)]))).alias("at"))
-    hashed = placed.select("doc_id", "row", "words", F.xxhash64(F.slice("words", F.col("at.start"), F.col("at.length"))).alias("h"))
+
+    def hashed(n: int) -> DataFrame:
+        """The hash of every run of n words."""
+        runs = texts.select("doc_id", "row", "words", F.explode(_starts(words, n)).alias("i"))
+        return runs.select("doc_id", "row", "words", _shingle(words, F.col("i"), n).alias("h"))
+
+    runs = reduce(DataFrame.unionAll, map(hashed, [shingle_words, *sorted(short)]))  # shorter ones only if some item is
     if (size or 0) <= BROADCAST_SHINGLES:
-        pairs = hashed.join(F.broadcast(sketches), "h")
+        pairs = runs.join(F.broadcast(sketches), "h")
     else:
         items = sketches.withColumn("item", F.xxhash64("item_id", "shingles"))
-        meeting = hashed.select("row", "h").join(items.select("h", "item"), "h").select("row", "item").distinct()
+        meeting = runs.select("row", "h").join(items.select("h", "item"), "h").select("row", "item").distinct()
         pairs = meeting.join(texts.dropDuplicates(["row"]), "row").join(items.drop("h").dropDuplicates(["item"]), "item")
     shingles = F.transform(_starts(words, shingle_words), lambda i: _shingle(words, i, shingle_words))
     held = F.size(F.array_intersect("shingles", shingles)) / F.size("shingles")
