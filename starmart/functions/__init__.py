@@ -1,50 +1 @@
-"""Column-level functions: every function returns a ``Column`` built from Spark built-ins."""
-
-from starmart.functions.calendars import day_calendar, month_calendar
-from starmart.functions.columns import (
-    MONTH_LABELS,
-    cast_temporal,
-    date_parts,
-    current_flag,
-    date_key,
-    days_between,
-    decimal_ratio,
-    default_if_blank,
-    initials,
-    is_blank,
-    month_id,
-    month_label,
-    null_safe_equal_all,
-    percent_stock,
-    round_half_up,
-    run_clock,
-    strip_literal,
-    strip_pattern,
-    surrogate_key,
-    tier_case,
-)
-
-__all__ = [
-    "MONTH_LABELS",
-    "cast_temporal",
-    "date_parts",
-    "current_flag",
-    "date_key",
-    "day_calendar",
-    "days_between",
-    "decimal_ratio",
-    "default_if_blank",
-    "initials",
-    "is_blank",
-    "month_calendar",
-    "month_id",
-    "month_label",
-    "null_safe_equal_all",
-    "percent_stock",
-    "round_half_up",
-    "run_clock",
-    "strip_literal",
-    "strip_pattern",
-    "surrogate_key",
-    "tier_case",
-]
+"""Column expressions and generated calendars."""

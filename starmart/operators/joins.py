@@ -9,19 +9,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that is ever broadcast on an explicit hint.
+# Largest side that is ever broadcast on an explicit hint.
 BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows and about ``max_bytes``, else ``df`` unchanged.
 
-    The check runs ``limit(max_rows + 1).count()``, which stops reading once the
-    bound is passed. Beyond the bound the join stays a shuffle join, which AQE
-    may still turn into a broadcast from runtime sizes.
+    The check looks at ``max_rows + 1`` rows at most and counts texts by their
+    length and other columns as 16 bytes. Beyond the bounds the join stays a
+    shuffle join, which AQE may still turn into a broadcast from runtime sizes.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    texts = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+    width = F.lit(16 * len(df.columns))
+    for c in texts:
+        width = width + F.coalesce(F.octet_length(F.col(f"`{c}`")), F.lit(0))
+    n, size = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.sum(width)).first()
+    return F.broadcast(df) if n <= max_rows and (size or 0) <= max_bytes else df
 
 
 def join_left_lookup(df: DataFrame, dim: DataFrame, key: str, keep: Sequence[str] = ()) -> DataFrame:

@@ -55,12 +55,6 @@ def check_accepted_values(df: DataFrame, col: str, values: Sequence) -> DataFram
     return df.filter(F.col(col).isNotNull() & ~F.col(col).isin(list(values)))
 
 
-def check_relationships(child: DataFrame, col: str, parent: DataFrame, key: str) -> DataFrame:
-    """Child rows whose non-NULL ``col`` has no parent row."""
-    parents = parent.select(F.col(key).alias("_pk")).filter(F.col("_pk").isNotNull()).distinct()
-    return child.filter(F.col(col).isNotNull()).join(parents, F.col(col) == F.col("_pk"), "left_anti")
-
-
 def check_membership_cost(df: DataFrame, col: str, fees: Sequence = (20, 25)) -> DataFrame:
     """Rows whose amount is none of the accepted fees, with the amount as ``amount_paid``."""
     return check_accepted_values(df, col, fees).withColumnRenamed(col, "amount_paid")

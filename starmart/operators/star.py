@@ -99,28 +99,6 @@ def rank_within(df: DataFrame, group: str, order: Sequence[Column], name: str) -
     return joined.withColumn(name, (F.col("_g") - F.col("_g0") + 1).cast("bigint")).drop("_g", "_g0")
 
 
-def with_next_row(
-    df: DataFrame, key: str, order: Sequence[Column], cols: Sequence[str], prefix: str = "next_"
-) -> DataFrame:
-    """Each row with columns of the next row of the same ``key`` in ``order``.
-
-    A windowed ``lead`` would put every row of a key into one task. Here rows
-    are numbered once across the cluster in (key, order), and each row meets
-    the row numbered one higher through an equi-join on (key, number), whose
-    keys are unique, so a key as large as a third of the table spreads over
-    many tasks. The last row of a key gets NULLs. ``order`` must be a total
-    order within a key.
-    """
-    numbered = global_row_number(df, [F.col(key).asc_nulls_last(), *order], "_seq")
-    following = numbered.select(
-        F.col(key).alias("_nk"), (F.col("_seq") - 1).alias("_nseq"), *[F.col(c).alias(f"{prefix}{c}") for c in cols]
-    )
-    joined = numbered.join(
-        following, (numbered[key] == following["_nk"]) & (numbered["_seq"] == following["_nseq"]), "left"
-    )
-    return joined.drop("_nk", "_nseq", "_seq")
-
-
 def nearest_rank_percentiles(hist: DataFrame, key: str, value: str, count: str, percents: Mapping[str, int]) -> DataFrame:
     """Exact nearest-rank percentiles of ``value`` per ``key`` from a histogram.
 
@@ -143,18 +121,6 @@ def nearest_rank_percentiles(hist: DataFrame, key: str, value: str, count: str,
     )
 
 
-def top_n_groups(df: DataFrame, dim: str, measure: str, n: int) -> DataFrame:
-    """Rows of the ``n`` groups of ``dim`` with the highest ``sum(measure)``."""
-    sums = df.groupBy(dim).agg(F.sum(measure).alias("_sum"))
-    top = sums.orderBy(F.col("_sum").desc_nulls_last(), F.col(dim).asc_nulls_last()).limit(n).select(dim)
-    return df.join(F.broadcast(top), df[dim].eqNullSafe(top[dim]), "left_semi")
-
-
-def sort_by_measure(df: DataFrame, dim: str, measure: str, name: str = "total") -> DataFrame:
-    """Groups ordered by ``sum(measure)`` descending, NULL sums last."""
-    return df.groupBy(dim).agg(F.sum(measure).alias(name)).orderBy(F.col(name).desc_nulls_last(), F.col(dim))
-
-
 def exclude_tuples(df: DataFrame, cols: Sequence[str], tuples: Sequence[tuple]) -> DataFrame:
     """Rows whose ``cols`` combination is not in ``tuples`` (NULL matches NULL).
 

@@ -48,17 +48,17 @@ def shipped_entries(entries: DataFrame, places: DataFrame, dvd: DataFrame) -> Da
     copies = dvd.filter("dvdquantityonhand > 0").select("dvdid", F.col("dvdquantityonhand").alias("copies")).dropDuplicates(["dvdid"])
     served = entries.join(places, "memberid").join(copies, "dvdid")
     waiting = global_row_number(served, [F.col(c).asc_nulls_last() for c in SERVING_ORDER], "_turn").checkpoint()
-    left = waiting.count()
     own_queue = Window.partitionBy("memberid").orderBy("_turn")  # no longer than the catalogue
     while True:
         asked = waiting.withColumn("_own", F.row_number().over(own_queue)).filter("_own <= places")
-        ranked = rank_within(asked.select("dvdid", "copies", "_turn"), "dvdid", [F.col("_turn")], "_place")
-        last_copy = ranked.filter("_place = copies").select("dvdid", F.col("_turn").alias("_last"))
-        kept = waiting.join(last_copy, "dvdid", "left").filter("_last IS NULL OR _turn <= _last").drop("_last").checkpoint()
-        before, left = left, kept.count()
-        if left == before:
+        # Only DVDs that are short of copies are ranked; each of them turns away at least one entry.
+        short = asked.groupBy("dvdid").agg(F.count(F.lit(1)).alias("_asked"), F.max("copies").alias("_copies")).filter("_asked > _copies")
+        short = short.select("dvdid").checkpoint()
+        if short.isEmpty():
             return asked.select(*QUEUE_COLUMNS)
-        waiting = kept
+        ranked = rank_within(asked.join(short, "dvdid", "left_semi").select("dvdid", "copies", "_turn"), "dvdid", [F.col("_turn")], "_place")
+        last_copy = ranked.filter("_place = copies").select("dvdid", F.col("_turn").alias("_last"))
+        waiting = waiting.join(last_copy, "dvdid", "left").filter("_last IS NULL OR _turn <= _last").drop("_last").checkpoint()
 
 
 def waiting_entries(entries: DataFrame, shipped: DataFrame) -> DataFrame:

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.columns import decimal_ratio
 from starmart.operators.joins import checked_broadcast, join_left_lookup
-from starmart.operators.star import align_facts
+from starmart.operators.star import align_facts, group_avg, group_sum
 
 
 def _month(ts: str) -> Column:
@@ -26,13 +25,10 @@ def genre_month_overview(
     """
     genres = checked_broadcast(join_left_lookup(dvd.select("dvdid", "genreid"), checked_broadcast(genre.select("genreid")), "genreid"))
     by = ["monthid", "genreid"]
-    copies = F.sum(F.col("dvdquantityonhand") + F.col("dvdquantityonrent")).cast("bigint")
-    stock = month_end.join(genres, "dvdid", "left").groupBy(*by).agg(
-        copies.alias("stock_copies"), F.sum("dvdquantitylost").cast("bigint").alias("lost_copies")
-    )
+    copies = {"stock_copies": F.col("dvdquantityonhand") + F.col("dvdquantityonrent"), "lost_copies": F.col("dvdquantitylost")}
+    stock = group_sum(month_end.join(genres, "dvdid", "left"), by, copies)
     reviews = dvdreview.filter(F.col("reviewdate").isNotNull()).select("dvdid", _month("reviewdate"), "starvalue")
-    stars = reviews.join(genres, "dvdid", "left").groupBy(*by).agg(F.sum("starvalue").alias("_s"), F.count("starvalue").alias("_c"))
-    stars = stars.select(*by, decimal_ratio("_s", "_c", 2).cast("decimal(38,2)").alias("avg_stars"))
+    stars = group_avg(reviews.join(genres, "dvdid", "left"), by, "starvalue", "avg_stars")
     rentals = rental.filter(F.col("rentalrequestdate").isNotNull()).select("dvdid", _month("rentalrequestdate"), "memberid")
     renters = rentals.join(genres, "dvdid", "left").select(*by, "memberid").distinct()
     value = renters.join(valued.select("memberid", "membervalue"), "memberid", "left").groupBy(*by).agg(

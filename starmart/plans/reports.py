@@ -12,6 +12,7 @@ from starmart.operators.joins import asof_version_join, checked_broadcast
 from starmart.operators.star import (
     Relationship,
     exclude_tuples,
+    filter_aggregate,
     global_row_number,
     nearest_rank_percentiles,
     rank_within,
@@ -91,7 +92,7 @@ def most_valuable_members(
         "memberid", (F.col("discount") * F.col("fact_rows")).cast("decimal(38,2)").alias("discount_sum")
     )
     tuples = dim_members.select("memberfirstname", "memberid", "memberlastname").distinct()
-    rows = tuples.join(sums, "memberid").filter(F.col("discount_sum").isNotNull())
+    rows = filter_aggregate(tuples.join(sums, "memberid"), "discount_sum")
     order = [
         F.col("discount_sum").desc(),
         F.col("memberid").asc(),
@@ -248,7 +249,8 @@ def dvd_recommendations_by_genre(
     wants = wants.withColumn(
         "_pop_rank", F.explode(F.sequence(F.lit(1), F.lit(per_genre) + F.coalesce("_seen", F.lit(0)).cast("int")))
     )
-    candidates = wants.join(ranked_dvds, ["genreid", "_pop_rank"])
+    # Everyone who likes a genre wants its first ranks, so these must not meet on one shuffle key.
+    candidates = wants.join(checked_broadcast(ranked_dvds), ["genreid", "_pop_rank"])
     unseen = candidates.join(seen.select("memberid", "dvdid"), ["memberid", "dvdid"], "left_anti")
     w = Window.partitionBy("memberid", "genreid").orderBy("_pop_rank")
     picked = unseen.withColumn("recommendation_rank", F.row_number().over(w)).filter(

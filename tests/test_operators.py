@@ -186,20 +186,6 @@ def test_most_valuable_members_ranks_before_exclusion(spark):
     assert {r.memberid: r.discount_sum for r in kept}[12] == Decimal("24.00")
 
 
-def test_with_next_row_equals_lead(spark):
-    from starmart.operators.star import with_next_row
-
-    rnd = random.Random(11)
-    # Key 0 holds most rows, as a very active member would.
-    rows = [(0 if rnd.random() < 0.5 else rnd.randint(1, 30), i, rnd.randint(0, 100)) for i in range(3000)]
-    df = spark.createDataFrame(rows, "k bigint, id bigint, t bigint").repartition(5)
-    order = [F.col("t").asc(), F.col("id").asc()]
-    got = {r.id: r.next_id for r in with_next_row(df, "k", order, ["id"]).collect()}
-    w = Window.partitionBy("k").orderBy(*order)
-    want = {r.id: r.n for r in df.withColumn("n", F.lead("id").over(w)).collect()}
-    assert got == want
-
-
 def test_union_all_keeps_every_row_of_every_frame(spark):
     from starmart.operators.sets import union_all
 
