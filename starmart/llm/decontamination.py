@@ -74,17 +74,23 @@ def benchmark_matches(
         runs = texts.select("doc_id", "row", "words", F.explode(_starts(words, n)).alias("i"))
         return runs.select("doc_id", "row", "words", _shingle(words, F.col("i"), n).alias("h"))
 
-    runs = reduce(DataFrame.unionAll, map(hashed, [shingle_words, *sorted(short)]))  # shorter ones only if some item is
-    if (size or 0) <= BROADCAST_SHINGLES:
-        pairs = runs.join(F.broadcast(sketches), "h")
+    small = (size or 0) <= BROADCAST_SHINGLES
+    long = sketches.where(F.col("length") == shingle_words)
+    if small:
+        pairs = hashed(shingle_words).join(F.broadcast(long), "h")
     else:
-        items = sketches.withColumn("item", F.xxhash64("item_id", "shingles"))
-        meeting = runs.select("row", "h").join(items.select("h", "item"), "h").select("row", "item").distinct()
+        items = long.withColumn("item", F.xxhash64("item_id", "shingles"))
+        meeting = hashed(shingle_words).select("row", "h").join(items.select("h", "item"), "h").select("row", "item").distinct()
         pairs = meeting.join(texts.dropDuplicates(["row"]), "row").join(items.drop("h").dropDuplicates(["item"]), "item")
     shingles = F.transform(_starts(words, shingle_words), lambda i: _shingle(words, i, shingle_words))
     held = F.size(F.array_intersect("shingles", shingles)) / F.size("shingles")
+    found = [pairs.select("row", "doc_id", "item_id", held.alias("containment"))]
+    for n in sorted(short):  # the one shingle that a short item has decides
+        items = sketches.where(F.col("length") == n).select("h", "item_id")
+        runs = hashed(n).select("row", "doc_id", "h").join(F.broadcast(items) if small else items, "h")
+        found.append(runs.select("row", "doc_id", "item_id", F.lit(1.0).alias("containment")))
     return (
-        pairs.select("row", "doc_id", "item_id", F.when(F.col("length") < shingle_words, 1.0).otherwise(held).alias("containment"))
+        reduce(DataFrame.unionAll, found)
         .groupBy("row", "doc_id", "item_id")
         .agg(F.max("containment").alias("containment"))  # an aggregate keeps the exact check out of the join's own condition
         .where(F.col("containment") >= containment)
