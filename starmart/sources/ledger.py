@@ -12,8 +12,9 @@ def source_file() -> Column:
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``source_file`` of every file under ``folder``, empty ones too; no content is read."""
-    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).select(source_file())
+    """``source_file`` of every file under ``folder``, empty ones too. The names come from the listing that any read makes."""
+    names = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).inputFiles()
+    return spark.createDataFrame([(name,) for name in names], "source_file string")
 
 
 def rows_per_file(files: DataFrame, **tables: DataFrame) -> DataFrame:
