@@ -21,6 +21,8 @@ BLOCK = 4096
 #: Each size class of sets is so many times the one before.
 _CLASS = 1.2
 _BYTES = 5  # of each shingle hash that groups are compared by
+#: Odd factors that order the shingles in ways of their own; each two of them give one band.
+_ORDERS = np.random.default_rng(5).integers(1, 2**63, 10, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def _shingle_sets(words: Words, length: int) -> Iterator[np.ndarray]:
@@ -49,6 +51,12 @@ def _prefix(shingles: np.ndarray, rarity: np.ndarray, similarity: float) -> np.n
     return np.sort(key)[:length]
 
 
+def _bands(shingles: np.ndarray) -> np.ndarray:
+    """Five hashes of a set; sets with three quarters of their shingles in common nearly always share one, others rarely."""
+    least = np.array([(shingles * factor).min() for factor in _ORDERS])
+    return mix(least[::2] * _ORDERS[0] + least[1::2] + np.arange(len(least) // 2, dtype=np.uint64))
+
+
 def _without_covered(members: DataFrame) -> DataFrame:
     """Leave out groups whose members all belong to one other group as well: that of their first member's smallest group."""
     parents = members.where("group != set").groupBy("set").agg(F.min("group").alias("parent")).withColumnRenamed("set", "group")
@@ -115,6 +123,18 @@ def _parted(members: DataFrame, sketches: DataFrame, find: Callable[[list[np.nda
     return linked.select(F.col("b").alias("group"), F.explode(F.array("a", "b")).alias("set")).distinct()
 
 
+def _likely_clusters(sets: DataFrame, sketches: DataFrame, find: Callable[[list[np.ndarray]], np.ndarray]) -> DataFrame:
+    """Join sets that share one of their ``bands`` and that ``find`` links by their ``sketch``: ``set``, ``cluster``.
+
+    A cluster is named by its smallest set, which has no row of its own.
+    """
+    banded = sets.select("set", F.explode("bands").alias("band"))
+    met = banded.groupBy("band").agg(F.min("set").alias("group"), F.count("*").alias("sets")).where("sets > 1").select("band", "group")
+    members = checkpointed(banded.join(met, "band").select("group", "set").distinct())
+    clusters = connected_components(_linked_within(_by_group(members, sketches), "sketch", find))
+    return clusters.select(F.col("node").alias("set"), F.col("component").alias("cluster"))
+
+
 def near_duplicate_groups(docs: DataFrame, length: int = 5, similarity: float = 0.75, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The near-duplicate group of every document: ``row``, ``doc_id``, ``n_shingles``, ``component_id``.
 
@@ -122,11 +142,13 @@ def near_duplicate_groups(docs: DataFrame, length: int = 5, similarity: float =
     shingles, A to Z lower-cased, reaches ``similarity``. ``component_id`` is
     the smallest id that links lead to. Texts without words are linked to none.
 
-    Documents with equal sets count as one set. Two similar sets share one of
+    Documents with equal sets count as one set. Most copies meet early, by a few
+    hashes of their sets, and form clusters. Two similar sets also share one of
     their rarest shingles, so sets that share one meet in a group, named by its
-    smallest member, unless their sizes are too far apart. A signature tree over
-    small bitmaps of the sets first parts those that cannot be similar, such as texts
-    that share a passage alone. A second tree over the whole sets then finds the links.
+    smallest member, unless they are in one cluster already or their sizes are too
+    far apart. A signature tree over small bitmaps of the sets parts those that cannot
+    be similar, such as texts that share a passage alone. A second tree over the
+    whole sets of each cluster and group then finds the links.
     """
     rows = docs.select(row_key(F.col(doc_id), F.col(text)).alias("row"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
 
@@ -143,11 +165,12 @@ def near_duplicate_groups(docs: DataFrame, length: int = 5, similarity: float =
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for part in steps(batches):
-            found, sizes, prefixes, sketches = [], [], [], []
+            found, sizes, prefixes, bands, sketches = [], [], [], [], []
             for row, shingles in zip(part["row"].to_pylist(), _shingle_sets(split_words(part["text"], lower=True), length), strict=True):
                 key = _set_key(shingles) if len(shingles) else row
                 new = len(shingles) and key not in seen
                 prefixes.append(_prefix(shingles, rarity, similarity) if new else shingles[:0])
+                bands.append(_bands(shingles).view(np.int64) if new else None)
                 sketches.append(len(shingles).to_bytes(8, "little") + sketch(shingles) if new else None)
                 found.append(key)
                 sizes.append(len(shingles))
@@ -156,36 +179,40 @@ def near_duplicate_groups(docs: DataFrame, length: int = 5, similarity: float =
             offsets = np.concatenate(([0], np.cumsum([len(p) for p in prefixes]))).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(prefixes).view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [part["row"], part["doc_id"], pa.array(found, pa.int64()), pa.array(sizes, pa.int64()), lists, pa.array(sketches, pa.binary())],
-                ["row", "doc_id", "set", "n_shingles", "keys", "sketch"],
+                [part["row"], part["doc_id"], pa.array(found, pa.int64()), pa.array(sizes, pa.int64()), lists, pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
+                ["row", "doc_id", "set", "n_shingles", "keys", "bands", "sketch"],
             )
 
     def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [(b["key"].to_numpy(), b["set"].to_numpy()) for b in batches if b.num_rows]  # two numbers for each row of a shuffle partition
+        parts = [[b[x].to_numpy() for x in ("key", "set", "cluster")] for b in batches if b.num_rows]  # three numbers for each row of a shuffle partition
         if not parts:
             return
-        key, member = (np.concatenate(x) for x in zip(*parts, strict=True))
+        key, member, cluster = (np.concatenate(x) for x in zip(*parts, strict=True))
         order = np.lexsort((member, key))
-        key, member = key[order], member[order]
+        key, member, cluster = key[order], member[order], cluster[order]
         apart = (member[1:] >> 56) - (member[:-1] >> 56) > np.log(1 / similarity) / np.log(_CLASS) + 1  # too different in size
         at = np.flatnonzero(np.concatenate(([True], (key[1:] != key[:-1]) | apart)))
         sizes = np.diff(np.append(at, len(key)))
         first = np.repeat(member[at], sizes)
-        more = np.repeat(np.maximum.reduceat(member, at) != member[at], sizes)
+        more = np.repeat(np.maximum.reduceat(cluster, at) != np.minimum.reduceat(cluster, at), sizes)  # a cluster's own sets meet in any case
         pairs = np.unique(np.stack([first[more], member[more]], 1), axis=0)
         yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["group", "set"])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
-    sets = checkpointed(rows.mapInArrow(keys, f"row long, doc_id {kind}, set long, n_shingles long, keys array<long>, sketch binary"))
-    shared = sets.select("set", F.explode("keys").alias("key")).repartition("key").mapInArrow(groups, "group long, set long")
-    members = _without_covered(checkpointed(shared.distinct()))
+    sets = checkpointed(rows.mapInArrow(keys, f"row long, doc_id {kind}, set long, n_shingles long, keys array<long>, bands array<long>, sketch binary"))
+    distinct = sets.where("sketch is not null").select("set", "keys", "bands", "sketch").dropDuplicates(["set"])
+    sketches = distinct.select("set", "sketch")
 
     def maybe_linked(packed: list[np.ndarray]) -> np.ndarray:
         words = [np.frombuffer(p.tobytes(), np.uint64) for p in packed]  # the size of the set, then its bitmap
         return maybe_similar_sets([w[1:] for w in words], np.array([int(w[0]) for w in words]), similarity)
 
-    sketches = sets.where("sketch is not null").select("set", "sketch").dropDuplicates(["set"])
-    members = _without_covered(checkpointed(_parted(members, sketches, maybe_linked)))
+    clusters = _likely_clusters(distinct, sketches, maybe_linked)
+    keyed = distinct.select("set", "keys").join(clusters, "set", "left").select("set", F.coalesce("cluster", "set").alias("cluster"), F.explode("keys").alias("key"))
+    shared = keyed.repartition("key").mapInArrow(groups, "group long, set long")
+    across = _parted(_without_covered(checkpointed(shared.distinct())), sketches, maybe_linked)
+    within = clusters.select(F.col("cluster").alias("group"), F.explode(F.array("set", "cluster")).alias("set"))
+    members = _without_covered(checkpointed(within.unionByName(across).distinct()))
     wanted = filter_of(members, "set")
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,7 +236,7 @@ def near_duplicate_groups(docs: DataFrame, length: int = 5, similarity: float =
     links = _linked_within(_by_group(members, texts), "shingles", linked)
     grouped = connected_components(links)
 
-    named = sets.drop("keys", "sketch").join(grouped.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
+    named = sets.drop("keys", "bands", "sketch").join(grouped.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return named.join(smallest, "component").select("row", "doc_id", "n_shingles", "component_id")
 
