@@ -36,6 +36,8 @@ _SLOT_BITS = 23
 _GATES = 2 * (_INPUTS + 1)
 #: Bits of a text after which its weights are adapted again.
 BLOCK = 256
+#: Bytes of a long text that are coded at a time.
+PIECE = 1 << 18
 #: How firmly a text's weights hold to those of the corpus.
 _PRIOR = 50.0
 #: The most frequent words, which every task holds, at 25 bytes and 4 for each kind; all others are joined.
@@ -70,6 +72,19 @@ class Bits(NamedTuple):
     first: np.ndarray  # index of each text's first bit, and the number of bits
 
 
+class Earlier:
+    """What the next piece of a long text needs to know of the pieces before it."""
+
+    def __init__(self, kinds: int) -> None:
+        self.words = np.full(2, 2, np.uint64)  # the last two
+        self.kinds = np.zeros(kinds)  # how much likelier they all are in each kind of text
+        self.keys = np.zeros(0, np.uint64)  # what the text has used, in order, with its zeros and ones
+        self.used = np.zeros((0, 2), np.uint8)
+        self.weights = np.zeros((1, _INPUTS), np.float32)
+        self.bend = np.full((1, _INPUTS), _PRIOR, np.float32)
+        self.total = np.zeros(1)
+
+
 def huffman_codes(uses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The code of each symbol and its length in bits."""
     count = len(uses)
@@ -112,10 +127,14 @@ def _find(h: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray
     return at, vocabulary.h[at] == h
 
 
-def _likeliest_kind(at: np.ndarray, hit: np.ndarray, first: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+def _likeliest_kind(at: np.ndarray, hit: np.ndarray, first: np.ndarray, vocabulary: Vocabulary, earlier: Earlier | None) -> np.ndarray:
     """For each token, the kind of text that the tokens before it point to."""
     total = np.zeros((len(at) + 1, vocabulary.by_kind.shape[1]))
     np.cumsum(np.where(hit[:, None], vocabulary.by_kind[at], 0), axis=0, out=total[1:])
+    if earlier:
+        total += earlier.kinds
+        earlier.kinds = total[-1].copy()
+        return total[:-1].argmax(1).astype(np.uint64)
     return (total[:-1] - np.repeat(total[first[:-1]], np.diff(first), 0)).argmax(1).astype(np.uint64)
 
 
@@ -135,17 +154,27 @@ def _spelling(words: Words, which: np.ndarray, before: np.ndarray) -> tuple[np.n
     return data, mix(contexts), sizes
 
 
-def coded_bits(words: Words, vocabulary: Vocabulary) -> Bits:
-    """Code the texts, and look up the contexts of each bit."""
+def coded_bits(words: Words, vocabulary: Vocabulary, earlier: Earlier | None = None, ends: bool = True) -> Bits:
+    """Code the texts, and look up the contexts of each bit.
+
+    With ``earlier``, the words go on with one text, which ends here if ``ends`` holds.
+    """
     h, first, token = _tokens(words)
+    if not ends:
+        h, first = h[:-1], np.array([0, len(h) - 1])
     at, hit = _find(h, vocabulary)
     back = [np.full(len(h), 2, np.uint64), np.full(len(h), 2, np.uint64)]  # the words before; 2 where the text begins
     place = np.arange(len(h)) - np.repeat(first[:-1], np.diff(first))
-    for k, earlier in enumerate(back, 1):
-        earlier[k:] = np.where(place[k:] >= k, h[:-k], 2)
-    of_word = np.stack([np.zeros(len(h), np.uint64), _likeliest_kind(at, hit, first, vocabulary) + np.uint64(3), back[0], back[0] * _ODD + back[1], back[1]])
+    for k, before in enumerate(back, 1):
+        before[k:] = np.where(place[k:] >= k, h[:-k], 2)
+        if earlier:
+            before[:k] = earlier.words[-k:][: len(h)]
+    of_word = np.stack([np.zeros(len(h), np.uint64), _likeliest_kind(at, hit, first, vocabulary, earlier) + np.uint64(3), back[0], back[0] * _ODD + back[1], back[1]])
     of_word = mix(of_word + (np.arange(ORDERS, dtype=np.uint64) << np.uint64(50))[:, None])
 
+    if earlier:
+        earlier.words = np.concatenate((earlier.words, h))[-2:]
+
     # A symbol is a word or the escape; the bytes of a spelled word follow as symbols of their own.
     spelled = ~hit | vocabulary.spelled[at]
     which = np.flatnonzero(spelled[token])
@@ -176,9 +205,34 @@ def coded_bits(words: Words, vocabulary: Vocabulary) -> Bits:
     return Bits(bit, slots, (own + text * np.uint64(0xD6E8FEB86659FD93)) * _ODD, is_byte[symbol], first_bit)
 
 
-def _used_before(key: np.ndarray, bit: np.ndarray) -> np.ndarray:
+def coded_pieces(words: Words, vocabulary: Vocabulary) -> Iterator[tuple[Bits, Earlier | None]]:
+    """Code the texts at once, or one long text piece by piece, so that memory depends on PIECE and on the longest word.
+
+    Each piece but the last holds whole blocks of bits, so a text's weights adapt as if it were coded at once.
+    """
+    if len(words.first) != 2 or words.texts[-1] <= PIECE:
+        yield coded_bits(words, vocabulary), None
+        return
+    earlier = Earlier(vocabulary.by_kind.shape[1])
+    left, at, count = None, 0, len(words.starts)
+    while True:
+        until = max(at + 1, int(np.searchsorted(words.ends, words.starts[at] + PIECE, "right"))) if at < count else count
+        piece = words._replace(starts=words.starts[at:until], ends=words.ends[at:until], first=np.array([0, until - at]))
+        bits = coded_bits(piece, vocabulary, earlier, until == count)
+        if left:
+            bits = Bits(*(np.concatenate((a, b), -1) for a, b in zip(left[:4], bits[:4], strict=True)), bits.first)
+        whole = len(bits.bit) if until == count else len(bits.bit) // BLOCK * BLOCK
+        left = Bits(*(x[..., whole:].copy() for x in bits[:4]), bits.first)
+        if whole:
+            yield Bits(*(x[..., :whole] for x in bits[:4]), np.array([0, whole])), earlier
+        if until == count:
+            return
+        at = until
+
+
+def _used_before(key: np.ndarray, bit: np.ndarray, earlier: Earlier | None) -> np.ndarray:
     """Log odds of each bit by the earlier bits with the same key."""
-    width = np.uint64(max(1, len(key).bit_length()))
+    width = np.uint64(max(24 if earlier else 1, len(key).bit_length()))  # pieces of one text keep the same bits of a key
     both = np.sort(key >> width << width | np.arange(len(key), dtype=np.uint64))
     order = (both & ((np.uint64(1) << width) - np.uint64(1))).astype(np.int64)
     new = np.ones(len(key), bool)
@@ -187,12 +241,27 @@ def _used_before(key: np.ndarray, bit: np.ndarray) -> np.ndarray:
     ones = np.concatenate(([0], np.cumsum(bit[order], dtype=np.int64)))
     n1 = ones[:-1] - ones[begin]
     n0 = np.arange(len(key)) - begin - n1
+    if earlier:
+        heads = np.flatnonzero(new)
+        keys, group = both[heads] >> width, np.cumsum(new) - 1
+        place = np.searchsorted(earlier.keys, keys)
+        known = place < len(earlier.keys)
+        known[known] = earlier.keys[place[known]] == keys[known]
+        used = np.zeros((len(keys), 2), np.int64)
+        used[known] = earlier.used[place[known]]
+        n0, n1 = n0 + used[group, 0], n1 + used[group, 1]
+        last = np.append(heads[1:], len(key)) - 1
+        one = bit[order[last]]
+        used = np.minimum(np.stack([n0[last] + (one == 0), n1[last] + one], 1), 255).astype(np.uint8)
+        earlier.used[place[known]] = used[known]
+        earlier.keys = np.insert(earlier.keys, place[~known], keys[~known])
+        earlier.used = np.insert(earlier.used, place[~known], used[~known], 0)
     out = np.empty(len(key), np.float32)
     out[order] = _STRETCHED[np.minimum(n1, 255) << 8 | np.minimum(n0, 255)]
     return out
 
 
-def _inputs(bits: Bits, counts: np.ndarray, without_itself: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def _inputs(bits: Bits, counts: np.ndarray, earlier: Earlier | None, without_itself: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """The predictions for each bit and its gate; a training bit can be left out of the counts that predict it."""
     x = np.empty((len(bits.bit), _INPUTS), np.float32)
     itself = np.where(bits.bit == 1, 256, 1).astype(np.uint16)
@@ -202,15 +271,15 @@ def _inputs(bits: Bits, counts: np.ndarray, without_itself: bool = False) -> tup
             found = counts[bits.slots[k]]
             known = _STRETCHED[found - itself if without_itself else found]
         else:
-            known = _used_before(bits.own, bits.bit)
+            known = _used_before(bits.own, bits.bit, earlier)
         x[:, k] = known
         gate += known != 0
     return x, gate
 
 
-def _learn(weights: np.ndarray, bend: np.ndarray, bits: Bits, counts: np.ndarray) -> None:
+def _learn(weights: np.ndarray, bend: np.ndarray, bits: Bits, counts: np.ndarray, earlier: Earlier | None) -> None:
     """Move the weights of each gate by one Newton step; ``bend`` holds the second derivatives of all steps so far."""
-    x, gate = _inputs(bits, counts, without_itself=True)
+    x, gate = _inputs(bits, counts, earlier, without_itself=True)
     for g in range(_GATES):
         mine = np.flatnonzero(gate == g)
         if len(mine):
@@ -220,9 +289,9 @@ def _learn(weights: np.ndarray, bend: np.ndarray, bits: Bits, counts: np.ndarray
             weights[g] += np.linalg.solve(bend[g], here.T @ (bits.bit[mine] - p))
 
 
-def log10_of_texts(bits: Bits, counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Log10 probability of each text, by weights that are adapted after every BLOCK bits of it."""
-    x, gate = _inputs(bits, counts)
+def log10_of_texts(bits: Bits, counts: np.ndarray, weights: np.ndarray, earlier: Earlier | None = None) -> np.ndarray:
+    """Log10 probability of each text so far, by weights that are adapted after every BLOCK bits of it."""
+    x, gate = _inputs(bits, counts, earlier)
     texts = len(bits.first) - 1
     text = np.repeat(np.arange(texts), np.diff(bits.first))
     turn = (np.arange(len(text)) - bits.first[text]) // BLOCK
@@ -231,6 +300,8 @@ def log10_of_texts(bits: Bits, counts: np.ndarray, weights: np.ndarray) -> np.nd
     x, gate, text, sign = x[order], gate[order], text[order], bits.bit[order].astype(np.float32) * 2 - 1
     weights = weights.astype(np.float32)
     own, bend, total = np.zeros((texts, _INPUTS), np.float32), np.full((texts, _INPUTS), _PRIOR, np.float32), np.zeros(texts)
+    if earlier:
+        own, bend, total = earlier.weights, earlier.bend, earlier.total
     for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
         here, of = x[a:b], text[a:b]
         start = np.flatnonzero(np.concatenate(([True], of[1:] != of[:-1])))
@@ -298,9 +369,9 @@ def learn_contexts(texts: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray
 
     def add(table: np.ndarray, batch: pa.RecordBatch) -> None:
         for part in steps([batch]):
-            bits = coded_bits(split_words(part["text"], lower=True), vocabulary)
-            for slots in bits.slots:
-                np.add.at(table, slots * np.int64(2) + bits.bit, 1)
+            for bits, _ in coded_pieces(split_words(part["text"], lower=True), vocabulary):
+                for slots in bits.slots:
+                    np.add.at(table, slots * np.int64(2) + bits.bit, 1)
 
     found = corpus_counts(texts, 2 << _SLOT_BITS, add).reshape(-1, 2)
     counts = np.empty(len(found), np.uint16)
@@ -313,7 +384,8 @@ def learn_contexts(texts: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, bend = np.full((_GATES, _INPUTS), 0.3), np.tile(np.eye(_INPUTS), (_GATES, 1, 1))
         for part in steps(batches):
-            _learn(weights, bend, coded_bits(split_words(part["text"], lower=True), vocabulary), counts)
+            for bits, earlier in coded_pieces(split_words(part["text"], lower=True), vocabulary):
+                _learn(weights, bend, bits, counts, earlier)
         yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in (weights, bend)], ["weights", "bend"])
 
     # The tasks' weights count by how sharply their texts determine them.
@@ -336,6 +408,9 @@ def score_texts(docs: DataFrame, learn: Column, kind: str | None = None, doc_id:
     log10((c + 1) / (N + V + 1)) over tokens seen c times, N: all training
     tokens, V: distinct ones), ``score`` and ``bits_per_byte``.
 
+    A long text is coded in pieces, so it needs little more memory than its words do;
+    a single word of many megabytes is coded whole, at about 1 KB a byte.
+
     Each task counts its distinct words before Spark adds them up. The most
     frequent words go to every task; the counts of each document's other words
     are joined from the table of all words.
@@ -358,6 +433,8 @@ def score_texts(docs: DataFrame, learn: Column, kind: str | None = None, doc_id:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in steps(batches):
             words = split_words(part["text"], lower=True)
+            for bits, earlier in coded_pieces(words, vocabulary):
+                found = log10_of_texts(bits, counts, weights, earlier)
             h, first, _ = _tokens(words)
             at, hit = _find(h, vocabulary)
             uses = np.where(hit, vocabulary.uses[at], 0)
@@ -377,7 +454,7 @@ def score_texts(docs: DataFrame, learn: Column, kind: str | None = None, doc_id:
                     pa.array(np.diff(first), pa.int64()),
                     pa.array(np.add.reduceat(uses > 0, first[:-1], dtype=np.int64)),
                     pa.array(np.add.reduceat(base, first[:-1])),
-                    pa.array(log10_of_texts(coded_bits(words, vocabulary), counts, weights)),
+                    pa.array(found),
                     pa.ListArray.from_arrays(pa.array(lists), pairs),
                 ],
                 ["row", "doc_id", "bytes", "n_tokens", "n_known", "base_score", "score", "rare"],

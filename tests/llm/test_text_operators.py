@@ -8,6 +8,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ from starmart.llm import (
     vector_search,
 )
 
+from starmart.llm.text import hash_words, split_words
 from starmart.session import new_work_dir
 from starmart.sources.tables import TableStore
 
@@ -248,9 +250,6 @@ def test_languages_and_toxicity_on_held_out_texts(spark, nothing):
 
 
 def test_word_hashes_do_not_depend_on_their_place():
-    import pyarrow as pa
-
-    from starmart.llm.text import hash_words, split_words
 
     texts = pa.array(["ab cd", None, "x" * 40_000 + " ab", "cd"])
     h = hash_words(split_words(texts))
@@ -291,3 +290,25 @@ def test_word_order_counts_for_scores(spark):
     for i in range(300, 340):
         assert got[i].score > 0.6 * got[i + 1000].score and math.isclose(got[i].base_score, got[i + 1000].base_score)
     assert sum(got[i].score for i in range(300, 340)) > -0.6 * 40 * 80  # a choice of two words is 0.3
+
+
+def test_long_texts_score_the_same_in_pieces(monkeypatch):
+    """Words known and new, cut at many places, and a word longer than a piece."""
+    rng = np.random.default_rng(3)
+    known = [f"word{k}" for k in range(40)]
+    text = " ".join(str(rng.choice(known)) if rng.random() < 0.7 else f"new{rng.integers(300)}" for _ in range(3000)) + " " + "ab" * 900 + " word1"
+    words = split_words(pa.array([text]))
+    hashes = np.sort(hash_words(split_words(pa.array([" ".join(known)]))).view(np.int64))
+    table = pa.table({"h": hashes, "n0": np.arange(40) + 2, "n1": np.arange(40)[::-1] + 2, "n": np.full(40, 43)})
+    vocabulary = scoring._vocabulary(table, ["n0", "n1"], 2000)
+    counts = rng.integers(0, 1 << 12, 1 << scoring._SLOT_BITS).astype(np.uint16)
+    weights = np.full((scoring._GATES, scoring._INPUTS), 0.2)
+
+    whole = scoring.log10_of_texts(scoring.coded_bits(words, vocabulary), counts, weights)
+    monkeypatch.setattr(scoring, "PIECE", 700)
+    pieces = list(scoring.coded_pieces(words, vocabulary))
+    assert len(pieces) > 20
+    assert np.array_equal(np.concatenate([bits.slots for bits, _ in pieces], 1), scoring.coded_bits(words, vocabulary).slots)
+    for bits, earlier in scoring.coded_pieces(words, vocabulary):
+        found = scoring.log10_of_texts(bits, counts, weights, earlier)
+    assert found == pytest.approx(whole, rel=1e-4)
