@@ -8,13 +8,18 @@ from pyspark.sql import functions as F
 
 def source_file() -> Column:
     """Path of the file that a row of a file source was read from, as column ``source_file``."""
-    return F.col("_metadata.file_path").alias("source_file")
+    return _one_form(F.col("_metadata.file_path")).alias("source_file")
+
+
+def _one_form(path: Column) -> Column:
+    """Spark names local files ``file:/a`` in some reads and ``file:///a`` in others; this is the latter."""
+    return F.regexp_replace(path, "^file:/+", "file:///")
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """``source_file`` of every file under ``folder``, empty ones too. The names come from the listing that any read makes."""
     names = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).inputFiles()
-    return spark.createDataFrame([(name,) for name in names], "source_file string")
+    return spark.createDataFrame([(name,) for name in names], "source_file string").select(_one_form(F.col("source_file")).alias("source_file"))
 
 
 def rows_per_file(files: DataFrame, **tables: DataFrame) -> DataFrame:
