@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.components import connected_components
 from starmart.llm.signature_tree import maybe_similar_sets, similar_sets, sketch
-from starmart.llm.tables import checkpointed, corpus_counts, filter_of, may_hold
+from starmart.llm.tables import corpus_counts, filter_of, may_hold, stored
 from starmart.llm.text import Words, hash_runs, hash_words, mix, row_key, split_words, steps
 
 #: Hashed counters of how many texts hold a shingle.
@@ -68,7 +68,7 @@ def _without_covered(members: DataFrame) -> DataFrame:
         .agg(F.count_if(F.col("there").isNull()).alias("missing"))
         .where("missing = 0")
     )
-    return checkpointed(members.join(covered, "group", "left_anti"))
+    return stored(members.join(covered, "group", "left_anti"))
 
 
 def _by_group(members: DataFrame, contents: DataFrame) -> DataFrame:
@@ -130,7 +130,7 @@ def _likely_clusters(sets: DataFrame, sketches: DataFrame, find: Callable[[list[
     """
     banded = sets.select("set", F.explode("bands").alias("band"))
     met = banded.groupBy("band").agg(F.min("set").alias("group"), F.count("*").alias("sets")).where("sets > 1").select("band", "group")
-    members = checkpointed(banded.join(met, "band").select("group", "set").distinct())
+    members = stored(banded.join(met, "band").select("group", "set").distinct())
     clusters = connected_components(_linked_within(_by_group(members, sketches), "sketch", find))
     return clusters.select(F.col("node").alias("set"), F.col("component").alias("cluster"))
 
@@ -199,7 +199,7 @@ def near_duplicate_groups(docs: DataFrame, length: int = 5, similarity: float =
         yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["group", "set"])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
-    sets = checkpointed(rows.mapInArrow(keys, f"row long, doc_id {kind}, set long, n_shingles long, keys array<long>, bands array<long>, sketch binary"))
+    sets = stored(rows.mapInArrow(keys, f"row long, doc_id {kind}, set long, n_shingles long, keys array<long>, bands array<long>, sketch binary"))
     distinct = sets.where("sketch is not null").select("set", "keys", "bands", "sketch").dropDuplicates(["set"])
     sketches = distinct.select("set", "sketch")
 
@@ -210,9 +210,9 @@ def near_duplicate_groups(docs: DataFrame, length: int = 5, similarity: float =
     clusters = _likely_clusters(distinct, sketches, maybe_linked)
     keyed = distinct.select("set", "keys").join(clusters, "set", "left").select("set", F.coalesce("cluster", "set").alias("cluster"), F.explode("keys").alias("key"))
     shared = keyed.repartition("key").mapInArrow(groups, "group long, set long")
-    across = _parted(_without_covered(checkpointed(shared.distinct())), sketches, maybe_linked)
+    across = _parted(_without_covered(stored(shared.distinct())), sketches, maybe_linked)
     within = clusters.select(F.col("cluster").alias("group"), F.explode(F.array("set", "cluster")).alias("set"))
-    members = _without_covered(checkpointed(within.unionByName(across).distinct()))
+    members = _without_covered(stored(within.unionByName(across).distinct()))
     wanted = filter_of(members, "set")
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.tables import checkpointed, corpus_counts
+from starmart.llm.tables import corpus_counts, stored
 from starmart.llm.text import Words, hash_words, mix, row_key, split_words, steps
 
 #: The end of a text counts as a word with this hash.
@@ -38,6 +38,8 @@ _GATES = 2 * (_INPUTS + 1)
 BLOCK = 256
 #: Bytes of a long text that are coded at a time.
 PIECE = 1 << 18
+#: Bytes of short texts that are coded at a time: their arrays of bits stay in the processor's cache.
+FEW = 1 << 17
 #: How firmly a text's weights hold to those of the corpus.
 _PRIOR = 50.0
 #: The most frequent words, which every task holds, at 25 bytes and 4 for each kind; all others are joined.
@@ -230,6 +232,15 @@ def coded_pieces(words: Words, vocabulary: Vocabulary) -> Iterator[tuple[Bits, E
         at = until
 
 
+def coded_texts(texts: pa.RecordBatch, vocabulary: Vocabulary) -> Iterator[tuple[slice, Bits, Earlier | None]]:
+    """Code the column ``text`` a few texts at a time, long ones in pieces; the slice tells which rows."""
+    row = 0
+    for few in steps([texts], most=FEW):
+        for bits, earlier in coded_pieces(split_words(few["text"], lower=True), vocabulary):
+            yield slice(row, row + few.num_rows), bits, earlier
+        row += few.num_rows
+
+
 def _used_before(key: np.ndarray, bit: np.ndarray, earlier: Earlier | None) -> np.ndarray:
     """Log odds of each bit by the earlier bits with the same key."""
     width = np.uint64(max(24 if earlier else 1, len(key).bit_length()))  # pieces of one text keep the same bits of a key
@@ -277,27 +288,34 @@ def _inputs(bits: Bits, counts: np.ndarray, earlier: Earlier | None, without_its
     return x, gate
 
 
-def _learn(weights: np.ndarray, bend: np.ndarray, bits: Bits, counts: np.ndarray, earlier: Earlier | None) -> None:
+def _learn(weights: np.ndarray, bend: np.ndarray, coded: Iterator[tuple[slice, Bits, Earlier | None]], counts: np.ndarray) -> None:
     """Move the weights of each gate by one Newton step; ``bend`` holds the second derivatives of all steps so far."""
-    x, gate = _inputs(bits, counts, earlier, without_itself=True)
-    for g in range(_GATES):
-        mine = np.flatnonzero(gate == g)
-        if len(mine):
-            here = x[mine]
-            p = 1 / (1 + np.exp(-(here @ weights[g].astype(np.float32))))
-            bend[g] += here.T @ (here * (p * (1 - p))[:, None])
-            weights[g] += np.linalg.solve(bend[g], here.T @ (bits.bit[mine] - p))
+    pull = np.zeros_like(weights)
+    for _, bits, earlier in coded:
+        x, gate = _inputs(bits, counts, earlier, without_itself=True)
+        for g in range(_GATES):
+            mine = np.flatnonzero(gate == g)
+            if len(mine):
+                here = x[mine]
+                p = 1 / (1 + np.exp(-np.clip(here @ weights[g].astype(np.float32), -30, 30)))
+                bend[g] += here.T @ (here * (p * (1 - p))[:, None])
+                pull[g] += here.T @ (bits.bit[mine] - p)
+    weights += np.linalg.solve(bend, pull[:, :, None])[:, :, 0]
 
 
 def log10_of_texts(bits: Bits, counts: np.ndarray, weights: np.ndarray, earlier: Earlier | None = None) -> np.ndarray:
     """Log10 probability of each text so far, by weights that are adapted after every BLOCK bits of it."""
-    x, gate = _inputs(bits, counts, earlier)
-    texts = len(bits.first) - 1
-    text = np.repeat(np.arange(texts), np.diff(bits.first))
-    turn = (np.arange(len(text)) - bits.first[text]) // BLOCK
+    return _adapted(bits.bit, bits.first, *_inputs(bits, counts, earlier), weights, earlier)
+
+
+def _adapted(bit: np.ndarray, first: np.ndarray, x: np.ndarray, gate: np.ndarray, weights: np.ndarray, earlier: Earlier | None) -> np.ndarray:
+    """As ``log10_of_texts``, given the inputs and gate of each bit."""
+    texts = len(first) - 1
+    text = np.repeat(np.arange(texts), np.diff(first))
+    turn = (np.arange(len(text)) - first[text]) // BLOCK
     order = np.argsort(turn.astype(np.min_scalar_type(turn.max(initial=0))), kind="stable")
     edges = np.concatenate(([0], np.cumsum(np.bincount(turn))))
-    x, gate, text, sign = x[order], gate[order], text[order], bits.bit[order].astype(np.float32) * 2 - 1
+    x, gate, text, sign = x[order], gate[order], text[order], bit[order].astype(np.float32) * 2 - 1
     weights = weights.astype(np.float32)
     own, bend, total = np.zeros((texts, _INPUTS), np.float32), np.full((texts, _INPUTS), _PRIOR, np.float32), np.zeros(texts)
     if earlier:
@@ -315,6 +333,21 @@ def log10_of_texts(bits: Bits, counts: np.ndarray, weights: np.ndarray, earlier:
     return total / np.log(10)
 
 
+def _score(texts: pa.RecordBatch, vocabulary: Vocabulary, counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Log10 probability of each text; short ones adapt their weights side by side."""
+    found, rows, held = np.zeros(texts.num_rows), [], []
+    for here, bits, earlier in coded_texts(texts, vocabulary):
+        if earlier:
+            found[here] = log10_of_texts(bits, counts, weights, earlier)
+        else:
+            rows.append(np.arange(here.start, here.stop))
+            held.append((bits.bit, np.diff(bits.first), *_inputs(bits, counts, None)))
+    if held:
+        bit, sizes, x, gate = (np.concatenate(part) for part in zip(*held, strict=True))
+        found[np.concatenate(rows)] = _adapted(bit, np.concatenate(([0], np.cumsum(sizes))), x, gate, weights, None)
+    return found
+
+
 def count_words(docs: DataFrame, kind: Column, kinds: int, text: str = "text") -> DataFrame:
     """Every distinct word of all texts, by hash, with its uses in each kind of training text.
 
@@ -369,7 +402,7 @@ def learn_contexts(texts: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray
 
     def add(table: np.ndarray, batch: pa.RecordBatch) -> None:
         for part in steps([batch]):
-            for bits, _ in coded_pieces(split_words(part["text"], lower=True), vocabulary):
+            for _, bits, _ in coded_texts(part, vocabulary):
                 for slots in bits.slots:
                     np.add.at(table, slots * np.int64(2) + bits.bit, 1)
 
@@ -384,8 +417,7 @@ def learn_contexts(texts: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, bend = np.full((_GATES, _INPUTS), 0.3), np.tile(np.eye(_INPUTS), (_GATES, 1, 1))
         for part in steps(batches):
-            for bits, earlier in coded_pieces(split_words(part["text"], lower=True), vocabulary):
-                _learn(weights, bend, bits, counts, earlier)
+            _learn(weights, bend, coded_texts(part, vocabulary), counts)
         yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in (weights, bend)], ["weights", "bend"])
 
     # The tasks' weights count by how sharply their texts determine them.
@@ -420,7 +452,7 @@ def score_texts(docs: DataFrame, learn: Column, kind: str | None = None, doc_id:
     for k, row in enumerate(held):
         number = F.when(F.col(kind).eqNullSafe(row[0]), k).otherwise(number)
     names = [f"n{k}" for k in range(len(held) + 1)]
-    known = checkpointed(count_words(docs, F.when(learn, number).otherwise(-1), len(names), text))
+    known = stored(count_words(docs, F.when(learn, number).otherwise(-1), len(names), text))
     total = known.where("n > 0").agg(F.sum("n").alias("n"), F.count("*").alias("v")).first()
     n, v = total.n or 0, total.v
     sizes = known.groupBy(F.floor(8 * F.log2(F.col("n") + 1)).alias("size")).count().orderBy(F.desc("size")).collect()  # a few hundred rows
@@ -433,8 +465,6 @@ def score_texts(docs: DataFrame, learn: Column, kind: str | None = None, doc_id:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in steps(batches):
             words = split_words(part["text"], lower=True)
-            for bits, earlier in coded_pieces(words, vocabulary):
-                found = log10_of_texts(bits, counts, weights, earlier)
             h, first, _ = _tokens(words)
             at, hit = _find(h, vocabulary)
             uses = np.where(hit, vocabulary.uses[at], 0)
@@ -454,7 +484,7 @@ def score_texts(docs: DataFrame, learn: Column, kind: str | None = None, doc_id:
                     pa.array(np.diff(first), pa.int64()),
                     pa.array(np.add.reduceat(uses > 0, first[:-1], dtype=np.int64)),
                     pa.array(np.add.reduceat(base, first[:-1])),
-                    pa.array(found),
+                    pa.array(_score(part, vocabulary, counts, weights)),
                     pa.ListArray.from_arrays(pa.array(lists), pairs),
                 ],
                 ["row", "doc_id", "bytes", "n_tokens", "n_known", "base_score", "score", "rare"],
@@ -468,7 +498,7 @@ def score_texts(docs: DataFrame, learn: Column, kind: str | None = None, doc_id:
     )
     id_type = rows.schema["doc_id"].dataType.simpleString()
     schema = f"row long, doc_id {id_type}, bytes long, n_tokens long, n_known long, base_score double, score double, rare array<struct<h: long, times: long>>"
-    scored = checkpointed(rows.mapInArrow(score, schema))
+    scored = stored(rows.mapInArrow(score, schema))
     rare = (
         scored.dropDuplicates(["row"])
         .select("row", F.explode("rare").alias("w"))

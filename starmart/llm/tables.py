@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.session import ensure_checkpoint_dir
+from starmart.session import ensure_checkpoint_dir, new_work_dir
 
 _CHUNK = 1 << 14
 
@@ -20,6 +20,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """As ``checkpointed``, but kept as compressed columns: far smaller for rows of numbers and lists, in no order."""
+    path = new_work_dir(df.sparkSession, "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def corpus_counts(df: DataFrame, size: int, add: Callable[[np.ndarray, pa.RecordBatch], None]) -> np.ndarray:
     """Add up ``size`` counters over all rows of ``df``.
 

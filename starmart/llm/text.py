@@ -55,13 +55,13 @@ class Words(NamedTuple):
     first: np.ndarray  # index of each text's first word, and the number of words
 
 
-def steps(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches so that each holds about STEP_BYTES of text."""
+def steps(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = STEP_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches so that each holds about ``most`` bytes of text."""
     for batch in batches:
         size = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False))
         at = 0
         while at < batch.num_rows:
-            until = np.searchsorted(size, (size[at - 1] if at else 0) + STEP_BYTES, "right")
+            until = np.searchsorted(size, (size[at - 1] if at else 0) + most, "right")
             until = max(at + 1, int(until))
             yield batch.slice(at, until - at)
             at = until

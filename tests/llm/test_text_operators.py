@@ -6,6 +6,7 @@ import hashlib
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from starmart.llm import (
     scoring,
     sharding,
     signature_tree,
+    tables,
     toxicity,
     vector_search,
 )
@@ -312,3 +314,26 @@ def test_long_texts_score_the_same_in_pieces(monkeypatch):
     for bits, earlier in scoring.coded_pieces(words, vocabulary):
         found = scoring.log10_of_texts(bits, counts, weights, earlier)
     assert found == pytest.approx(whole, rel=1e-4)
+
+
+def test_stored_counts_take_little_room(spark):
+    rows = spark.range(100_000).select(F.xxhash64("id").alias("h"), *(F.lit(0).cast("long").alias(f"n{k}") for k in range(9)))
+    kept = tables.stored(rows)
+    folder = kept.inputFiles()[0].removeprefix("file:").rsplit("/", 1)[0]
+    assert sum(f.stat().st_size for f in Path(folder).iterdir()) < 15 * 100_000  # the hashes alone take 8 bytes a row
+    assert kept.exceptAll(rows).isEmpty() and kept.count() == 100_000
+
+
+def test_short_and_long_texts_score_as_if_coded_alone(monkeypatch):
+    rng = np.random.default_rng(3)
+    texts = pa.RecordBatch.from_pydict({"text": [" ".join(f"w{i}" for i in rng.integers(0, 90, n)) for n in (5, 900, 0, 40, 300, 7)]})
+    h = np.unique(hash_words(split_words(texts["text"])))
+    uses = rng.integers(1, 50, len(h))
+    table = pa.table({"h": h.view(np.int64), "n0": uses, "n": uses})
+    vocabulary = scoring._vocabulary(table, ["n0"], int(uses.sum()))
+    counts = rng.integers(0, 1 << 12, 1 << scoring._SLOT_BITS).astype(np.uint16)
+    weights = np.full((scoring._GATES, scoring._INPUTS), 0.2)
+    alone = [scoring.log10_of_texts(scoring.coded_bits(split_words(texts["text"].slice(i, 1)), vocabulary), counts, weights)[0] for i in range(6)]
+    monkeypatch.setattr(scoring, "FEW", 400)
+    monkeypatch.setattr(scoring, "PIECE", 1500)
+    assert np.allclose(scoring._score(texts, vocabulary, counts, weights), alone, rtol=1e-4)
