@@ -20,6 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -394,15 +395,18 @@ def _vocabulary(common: pa.Table, names: list[str], n: int) -> Vocabulary:
     code[~spelled], length[~spelled] = codes[:-1], lengths[:-1]
     share = np.maximum(by_kind.sum(0) / max(1, by_kind.sum()), 1e-12)
     likelier = np.log((by_kind / share + 0.5) / (uses[:, None] + 0.5)).astype(np.float32)
-    return Vocabulary(h, uses, code, length, spelled, likelier, (int(codes[-1]), int(lengths[-1])))
+    return Vocabulary(h, uses, code, length.astype(np.uint8), spelled, likelier, (int(codes[-1]), int(lengths[-1])))
 
 
-def learn_contexts(texts: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """Learn from the column ``text`` of all rows: the counts of each context slot, a byte each for ones and zeros, and the weights."""
+def learn_contexts(texts: DataFrame, words: Broadcast[Vocabulary]) -> tuple[Broadcast[np.ndarray], np.ndarray]:
+    """Learn from the column ``text`` of all rows: the counts of each context slot, a byte each for ones and zeros, and the weights.
+
+    The vocabulary and the counts are sent to each machine once, for all jobs that use them.
+    """
 
     def add(table: np.ndarray, batch: pa.RecordBatch) -> None:
         for part in steps([batch]):
-            for _, bits, _ in coded_texts(part, vocabulary):
+            for _, bits, _ in coded_texts(part, words.value):
                 for slots in bits.slots:
                     np.add.at(table, slots * np.int64(2) + bits.bit, 1)
 
@@ -413,11 +417,12 @@ def learn_contexts(texts: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray
         some = -(-some * 255 // np.maximum(some.max(1, keepdims=True), 255))  # rounded up, so that a bit seen once stays seen
         counts[at : at + (1 << 16)] = some[:, 1] << 8 | some[:, 0]
     del found
+    shared = texts.sparkSession.sparkContext.broadcast(counts)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, bend = np.full((_GATES, _INPUTS), 0.3), np.tile(np.eye(_INPUTS), (_GATES, 1, 1))
         for part in steps(batches):
-            _learn(weights, bend, coded_texts(part, vocabulary), counts)
+            _learn(weights, bend, coded_texts(part, words.value), shared.value)
         yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in (weights, bend)], ["weights", "bend"])
 
     # The tasks' weights count by how sharply their texts determine them.
@@ -426,7 +431,7 @@ def learn_contexts(texts: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray
         own = np.frombuffer(row.bend).reshape(bend.shape)
         bend += own
         pull += np.einsum("gij,gj->gi", own, np.frombuffer(row.weights).reshape(pull.shape))
-    return counts, np.linalg.solve(bend, pull[:, :, None])[:, :, 0]
+    return shared, np.linalg.solve(bend, pull[:, :, None])[:, :, 0]
 
 
 def score_texts(docs: DataFrame, learn: Column, kind: str | None = None, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -459,10 +464,11 @@ def score_texts(docs: DataFrame, learn: Column, kind: str | None = None, doc_id:
     fits = np.cumsum([r["count"] for r in sizes]) <= COMMON_WORDS
     least = min((r["size"] for r, fit in zip(sizes, fits, strict=True) if fit), default=1 << 30)
     is_common = (F.floor(8 * F.log2(F.col("n") + 1)) >= least) | (F.col("h") == _END_HASH)
-    vocabulary = _vocabulary(known.where(is_common).toArrow(), names, n)
-    counts, weights = learn_contexts(docs.where(learn).select(F.col(text).alias("text")), vocabulary)
+    common = docs.sparkSession.sparkContext.broadcast(_vocabulary(known.where(is_common).toArrow(), names, n))
+    counts, weights = learn_contexts(docs.where(learn).select(F.col(text).alias("text")), common)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = common.value
         for part in steps(batches):
             words = split_words(part["text"], lower=True)
             h, first, _ = _tokens(words)
@@ -484,7 +490,7 @@ def score_texts(docs: DataFrame, learn: Column, kind: str | None = None, doc_id:
                     pa.array(np.diff(first), pa.int64()),
                     pa.array(np.add.reduceat(uses > 0, first[:-1], dtype=np.int64)),
                     pa.array(np.add.reduceat(base, first[:-1])),
-                    pa.array(_score(part, vocabulary, counts, weights)),
+                    pa.array(_score(part, vocabulary, counts.value, weights)),
                     pa.ListArray.from_arrays(pa.array(lists), pairs),
                 ],
                 ["row", "doc_id", "bytes", "n_tokens", "n_known", "base_score", "score", "rare"],
@@ -499,6 +505,8 @@ def score_texts(docs: DataFrame, learn: Column, kind: str | None = None, doc_id:
     id_type = rows.schema["doc_id"].dataType.simpleString()
     schema = f"row long, doc_id {id_type}, bytes long, n_tokens long, n_known long, base_score double, score double, rare array<struct<h: long, times: long>>"
     scored = stored(rows.mapInArrow(score, schema))
+    common.destroy()
+    counts.destroy()
     rare = (
         scored.dropDuplicates(["row"])
         .select("row", F.explode("rare").alias("w"))
