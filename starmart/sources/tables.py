@@ -24,6 +24,7 @@ import re
 from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from starmart.sources.schemas import SPECS, typed_table
 
@@ -93,6 +94,7 @@ class TableStore:
         self.root = root.rstrip("/")
         self._fs = HadoopFS(spark)
         self._made: set[str] = set()  # folders written by this object, the only ones it may remove
+        self._schemas: dict[tuple[str, ...], StructType] = {}  # of folders read before, whose files are not asked again
 
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -121,7 +123,15 @@ class TableStore:
         paths = self.paths(name)
         if not paths:
             raise FileNotFoundError(f"table {name!r} has no complete version under {self.root}")
-        return self.spark.read.parquet(*paths)
+        return self._read(paths)
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        known = self._schemas.get(tuple(paths))
+        if known is not None:
+            return self.spark.read.schema(known).parquet(*paths)
+        rows = self.spark.read.parquet(*paths)
+        self._schemas[tuple(paths)] = rows.schema
+        return rows
 
     def read_or_none(self, name: str) -> DataFrame | None:
         return self.read(name) if self.exists(name) else None
@@ -136,7 +146,7 @@ class TableStore:
         folders: dict[str, list[str]] = {}
         for row in self.read(_BUILDS).collect():  # one row per folder of a build
             folders.setdefault(row.table_name, []).append(f"{self.root}/{row.folder}")
-        return {name: self.spark.read.parquet(*paths) for name, paths in folders.items()}
+        return {name: self._read(paths) for name, paths in folders.items()}
 
     def note(self, run: str, name: str) -> None:
         """Note that the build named ``run`` has written ``name``."""
@@ -199,6 +209,7 @@ class TableStore:
         if not paths:
             return self.overwrite(name, df, partition_by)
         path = paths[0]
+        self._schemas.clear()  # the folder's files change
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -35,6 +35,21 @@ def test_a_half_finished_append_is_never_seen(spark):
     assert _ids(store.read("t")) == list(range(9))
 
 
+def test_files_of_a_table_are_asked_for_its_columns_once(spark):
+    store, context = _store(spark), spark.sparkContext
+    store.overwrite("t", spark.range(3))
+    store.read("t")
+    context.setJobGroup("read again", "")
+    try:
+        again = store.read("t")
+        assert not list(context.statusTracker().getJobIdsForGroup("read again"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert _ids(again) == [0, 1, 2]
+    store.append("t", spark.range(3, 4))
+    assert _ids(store.read("t")) == [0, 1, 2, 3]
+
+
 def test_readers_keep_one_build_until_the_next_is_published(spark):
     store = _store(spark)
     store.overwrite("a", spark.range(2))
