@@ -3,7 +3,7 @@
 A text is a row of words and one end. It is coded bit by bit:
 
 * Each word seen at least twice in training has a Huffman code. Any other word is
-  coded as an escape, and then by its bytes.
+  coded as an escape, and then by its bytes, which have Huffman codes too.
 * Several contexts predict each bit: for words, the words before, the kind of text
   that the words so far point to, and what the text itself has used; for bytes, the
   bytes and the word before. A hashed table of all training texts holds how often
@@ -29,6 +29,8 @@ from starmart.llm.text import Words, hash_words, mix, row_key, split_words, step
 
 #: The end of a text counts as a word with this hash.
 _END_HASH = 1
+#: Bytes are counted beside the words, byte 0 with this hash and so on.
+_BYTE_HASH = 2
 #: Contexts in the hashed table; the text's own use of words is one more.
 ORDERS = 5
 _INPUTS = ORDERS + 1
@@ -40,7 +42,7 @@ BLOCK = 256
 #: Bytes of a long text that are coded at a time.
 PIECE = 1 << 18
 #: Bytes of short texts that are coded at a time: their arrays of bits stay in the processor's cache.
-FEW = 1 << 17
+FEW = 1 << 16
 #: How firmly a text's weights hold to those of the corpus.
 _PRIOR = 50.0
 #: The most frequent words, which every task holds, at 25 bytes and 4 for each kind; all others are joined.
@@ -49,6 +51,18 @@ COMMON_WORDS = 1 << 20
 KINDS = 8
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+#: Bits of a code whose counts lie side by side in the table, so that they are read together.
+_GROUP = 4
+#: For a group of some bits, by width and value: the place of each bit in the group's tree, and above these four bits the bit itself.
+_STEPS = np.array(
+    [
+        (1 << depth | value >> width - depth | (value >> width - depth - 1 & 1) << _GROUP) if depth < width and value < 1 << width else 0
+        for width in range(_GROUP + 1)
+        for value in range(1 << _GROUP)
+        for depth in range(_GROUP)
+    ],
+    np.uint8,
+)
 _pair = np.arange(1 << 16)
 _STRETCHED = np.log(((_pair >> 8) + 0.4) / ((_pair & 255) + 0.4)).astype(np.float32)  # of a count of ones and one of zeros, a byte each
 
@@ -63,6 +77,7 @@ class Vocabulary(NamedTuple):
     spelled: np.ndarray
     by_kind: np.ndarray  # log of how much likelier the word is in each kind of text
     escape: tuple[int, int]  # code and length
+    of_byte: tuple[np.ndarray, np.ndarray]  # the codes of all bytes and their lengths
 
 
 class Bits(NamedTuple):
@@ -147,7 +162,7 @@ def _spelling(words: Words, which: np.ndarray, before: np.ndarray) -> tuple[np.n
     place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     at = np.repeat(words.starts[which], sizes) + place
     last = place == np.repeat(sizes - 1, sizes)
-    data = np.where(last, 32, words.data[np.minimum(at, len(words.data) - 1)]).astype(np.uint64)
+    data = np.where(last, 32, words.data[np.minimum(at, len(words.data) - 1)])
     contexts = np.empty((ORDERS, len(data)), np.uint64)
     history = np.zeros(len(data), np.uint64)
     for order in range(ORDERS - 1):
@@ -187,25 +202,33 @@ def coded_bits(words: Words, vocabulary: Vocabulary, earlier: Earlier | None = N
     start = np.concatenate(([0], np.cumsum(symbols)))
     is_byte = np.ones(start[-1], bool)
     is_byte[start[:-1]] = False
-    code, length = np.empty(start[-1], np.uint64), np.full(start[-1], 8)
+    code, length = np.empty(start[-1], np.uint64), np.empty(start[-1], np.int64)
     code[~is_byte], length[~is_byte] = np.where(spelled, vocabulary.escape[0], vocabulary.code[at]), np.where(spelled, vocabulary.escape[1], vocabulary.length[at])
-    code[is_byte] = data
+    code[is_byte], length[is_byte] = vocabulary.of_byte[0].take(data), vocabulary.of_byte[1].take(data)
     contexts = np.empty((ORDERS, start[-1]), np.uint64)
     contexts[:, ~is_byte], contexts[:, is_byte] = of_word, of_byte
 
-    offset = np.concatenate(([0], np.cumsum(length)))
-    symbol = np.repeat(np.arange(len(length)), length)
-    left = (offset[symbol + 1] - np.arange(offset[-1])).astype(np.uint64)  # bits of the symbol from this one on
+    # Each group of bits has a place in the table for each context; its bits differ in the last digits of the slot.
+    groups = -(-length // _GROUP)
+    symbol = np.repeat(np.arange(len(length)), groups)
+    left = (length + _GROUP * (np.cumsum(groups) - groups))[symbol] - _GROUP * np.arange(len(symbol))  # bits of the symbol from this group on
+    width = np.minimum(left, _GROUP)
     code = (code | np.uint64(1) << length.astype(np.uint64))[symbol]
-    bit = (code >> (left - np.uint64(1)) & np.uint64(1)).astype(np.uint8)
-    node = (code >> left) * _ODD
-    slots = np.empty((ORDERS, len(bit)), np.int32)
+    node = (code >> left.astype(np.uint64)) * _ODD
+    value = (code >> (left - width).astype(np.uint64)).astype(np.int64) & (1 << width) - 1
+    offset = np.concatenate(([0], np.cumsum(width)))
+    group = np.repeat(np.arange(len(width)), width)
+    step = _STEPS.take((((width << _GROUP) + value) * _GROUP - offset[:-1]).take(group) + np.arange(offset[-1]))
+    bit, step = step >> np.uint8(_GROUP), step & np.uint8((1 << _GROUP) - 1)
+    slots, last = np.empty((ORDERS, len(bit)), np.int32), step.astype(np.int32)
     for k in range(ORDERS):
-        slots[k] = ((contexts[k][symbol] ^ node) * _ODD) >> np.uint64(64 - _SLOT_BITS)
-    first_bit = offset[start[first]]
-    text = np.repeat(np.arange(len(first) - 1, dtype=np.uint64), np.diff(first_bit))
-    own = np.where(is_byte, contexts[3], np.uint64(0))[symbol] ^ node
-    return Bits(bit, slots, (own + text * np.uint64(0xD6E8FEB86659FD93)) * _ODD, is_byte[symbol], first_bit)
+        place = ((contexts[k].take(symbol) ^ node) * _ODD >> np.uint64(64 - _SLOT_BITS)).astype(np.int32)
+        np.bitwise_xor(place.take(group), last, out=slots[k])
+    first_group = np.concatenate(([0], np.cumsum(groups)))[start[first]]
+    text = np.repeat(np.arange(len(first) - 1, dtype=np.uint64), np.diff(first_group))
+    own = ((np.where(is_byte, contexts[3], np.uint64(0)).take(symbol) ^ node) + text * np.uint64(0xD6E8FEB86659FD93)) * _ODD
+    own = own.take(group) ^ step.astype(np.uint64) << np.uint64(64 - _GROUP)
+    return Bits(bit, slots, own, is_byte.take(symbol).take(group), offset[first_group])
 
 
 def coded_pieces(words: Words, vocabulary: Vocabulary) -> Iterator[tuple[Bits, Earlier | None]]:
@@ -244,48 +267,51 @@ def coded_texts(texts: pa.RecordBatch, vocabulary: Vocabulary) -> Iterator[tuple
 
 def _used_before(key: np.ndarray, bit: np.ndarray, earlier: Earlier | None) -> np.ndarray:
     """Log odds of each bit by the earlier bits with the same key."""
-    width = np.uint64(max(24 if earlier else 1, len(key).bit_length()))  # pieces of one text keep the same bits of a key
-    both = np.sort(key >> width << width | np.arange(len(key), dtype=np.uint64))
-    order = (both & ((np.uint64(1) << width) - np.uint64(1))).astype(np.int64)
-    new = np.ones(len(key), bool)
-    new[1:] = both[1:] >> width != both[:-1] >> width
-    begin = np.flatnonzero(new)[np.cumsum(new) - 1]
-    ones = np.concatenate(([0], np.cumsum(bit[order], dtype=np.int64)))
-    n1 = ones[:-1] - ones[begin]
-    n0 = np.arange(len(key)) - begin - n1
+    width = np.uint64(max(24 if earlier else 1, len(key).bit_length()) + 1)  # pieces of one text keep the same bits of a key
+    both = key >> width << width
+    both |= np.arange(0, 2 * len(key), 2, dtype=np.uint64)
+    both |= bit
+    both.sort()
+    one = (both & np.uint64(1)).astype(np.int32)
+    order = (both & (np.uint64(1) << width) - np.uint64(1)).view(np.int64) >> 1
+    both >>= width
+    heads = np.flatnonzero(np.concatenate(([len(key) > 0], both[1:] != both[:-1])))
+    sizes = np.diff(heads, append=len(key))
+    n1 = np.cumsum(one, dtype=np.int32) - one
+    n0 = np.arange(len(key), dtype=np.int32) - n1
+    n1 -= np.repeat(n1[heads], sizes)
+    n0 -= np.repeat(n0[heads], sizes)
     if earlier:
-        heads = np.flatnonzero(new)
-        keys, group = both[heads] >> width, np.cumsum(new) - 1
+        keys, group = both[heads], np.repeat(np.arange(len(heads)), sizes)
         place = np.searchsorted(earlier.keys, keys)
         known = place < len(earlier.keys)
         known[known] = earlier.keys[place[known]] == keys[known]
         used = np.zeros((len(keys), 2), np.int64)
         used[known] = earlier.used[place[known]]
         n0, n1 = n0 + used[group, 0], n1 + used[group, 1]
-        last = np.append(heads[1:], len(key)) - 1
-        one = bit[order[last]]
-        used = np.minimum(np.stack([n0[last] + (one == 0), n1[last] + one], 1), 255).astype(np.uint8)
+        last = heads + sizes - 1
+        used = np.minimum(np.stack([n0[last] + 1 - one[last], n1[last] + one[last]], 1), 255).astype(np.uint8)
         earlier.used[place[known]] = used[known]
         earlier.keys = np.insert(earlier.keys, place[~known], keys[~known])
         earlier.used = np.insert(earlier.used, place[~known], used[~known], 0)
+    np.minimum(n1, 255, out=n1)
+    n1 <<= 8
+    n1 |= np.minimum(n0, 255, out=n0)
     out = np.empty(len(key), np.float32)
-    out[order] = _STRETCHED[np.minimum(n1, 255) << 8 | np.minimum(n0, 255)]
+    out[order] = _STRETCHED.take(n1)
     return out
 
 
 def _inputs(bits: Bits, counts: np.ndarray, earlier: Earlier | None, without_itself: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """The predictions for each bit and its gate; a training bit can be left out of the counts that predict it."""
-    x = np.empty((len(bits.bit), _INPUTS), np.float32)
-    itself = np.where(bits.bit == 1, 256, 1).astype(np.uint16)
+    """The predictions for each bit, a row for each context, and its gate; a training bit can be left out of the counts that predict it."""
+    x = np.empty((_INPUTS, len(bits.bit)), np.float32)
+    itself = np.where(bits.bit == 1, np.uint16(256), np.uint16(1)) if without_itself else np.uint16(0)
     gate = bits.spelled * np.uint8(_INPUTS + 1)
-    for k in range(_INPUTS):
-        if k < ORDERS:
-            found = counts[bits.slots[k]]
-            known = _STRETCHED[found - itself if without_itself else found]
-        else:
-            known = _used_before(bits.own, bits.bit, earlier)
-        x[:, k] = known
-        gate += known != 0
+    for k in range(ORDERS):
+        x[k] = _STRETCHED.take(counts.take(bits.slots[k]) - itself)
+    x[ORDERS] = _used_before(bits.own, bits.bit, earlier)
+    for known in x:
+        gate += (known != 0).view(np.uint8)
     return x, gate
 
 
@@ -294,43 +320,69 @@ def _learn(weights: np.ndarray, bend: np.ndarray, coded: Iterator[tuple[slice, B
     pull = np.zeros_like(weights)
     for _, bits, earlier in coded:
         x, gate = _inputs(bits, counts, earlier, without_itself=True)
+        order = np.argsort(gate, kind="stable")
+        x, bit = x.take(order, 1), bits.bit.take(order)
+        edges = np.concatenate(([0], np.cumsum(np.bincount(gate, minlength=_GATES)))).tolist()
         for g in range(_GATES):
-            mine = np.flatnonzero(gate == g)
-            if len(mine):
-                here = x[mine]
-                p = 1 / (1 + np.exp(-np.clip(here @ weights[g].astype(np.float32), -30, 30)))
-                bend[g] += here.T @ (here * (p * (1 - p))[:, None])
-                pull[g] += here.T @ (bits.bit[mine] - p)
+            mine = slice(edges[g], edges[g + 1])
+            here = x[:, mine]
+            p = 1 / (1 + np.exp(-np.clip(weights[g].astype(np.float32) @ here, -30, 30)))
+            bend[g] += here * (p * (1 - p)) @ here.T
+            pull[g] += here @ (bit[mine] - p)
     weights += np.linalg.solve(bend, pull[:, :, None])[:, :, 0]
 
 
 def log10_of_texts(bits: Bits, counts: np.ndarray, weights: np.ndarray, earlier: Earlier | None = None) -> np.ndarray:
     """Log10 probability of each text so far, by weights that are adapted after every BLOCK bits of it."""
-    return _adapted(bits.bit, bits.first, *_inputs(bits, counts, earlier), weights, earlier)
+    return _adapted(*_blocks(bits, counts, weights, earlier), earlier)
 
 
-def _adapted(bit: np.ndarray, first: np.ndarray, x: np.ndarray, gate: np.ndarray, weights: np.ndarray, earlier: Earlier | None) -> np.ndarray:
-    """As ``log10_of_texts``, given the inputs and gate of each bit."""
-    texts = len(first) - 1
-    text = np.repeat(np.arange(texts), np.diff(first))
-    turn = (np.arange(len(text)) - first[text]) // BLOCK
-    order = np.argsort(turn.astype(np.min_scalar_type(turn.max(initial=0))), kind="stable")
-    edges = np.concatenate(([0], np.cumsum(np.bincount(turn))))
-    x, gate, text, sign = x[order], gate[order], text[order], bit[order].astype(np.float32) * 2 - 1
+def _blocks(bits: Bits, counts: np.ndarray, weights: np.ndarray, earlier: Earlier | None) -> tuple[np.ndarray, np.ndarray]:
+    """The predictions for each bit, and their sum by the weights of the corpus, in blocks; and each text's number of blocks.
+
+    Positive values speak for the bit that came. The rest of a text's last block is certain, and teaches nothing.
+    """
+    x, gate = _inputs(bits, counts, earlier)
+    sign = bits.bit * np.float32(2) - np.float32(1)
+    x *= sign
+    rows = np.zeros((_INPUTS + 1, len(sign) + BLOCK), np.float32)
+    rows[:-1, : len(sign)] = x
     weights = weights.astype(np.float32)
-    own, bend, total = np.zeros((texts, _INPUTS), np.float32), np.full((texts, _INPUTS), _PRIOR, np.float32), np.zeros(texts)
+    for at in range(0, len(sign), 4096):  # few enough that the sums by all gates stay in the processor's cache
+        sums, own = weights @ x[:, at : at + 4096], gate[at : at + 4096].astype(np.intp)
+        rows[-1, at : at + len(own)] = sums.ravel().take(own * len(own) + np.arange(len(own)))
+
+    sizes = np.diff(bits.first)
+    blocks = -(-sizes // BLOCK)
+    ends = np.cumsum(blocks)
+    start = np.repeat(bits.first[:-1] - (ends - blocks) * BLOCK, blocks) + np.arange(blocks.sum()) * BLOCK
+    found = np.lib.stride_tricks.sliding_window_view(rows, BLOCK, 1).transpose(1, 0, 2)[start]
+    for end, size in zip(ends.tolist(), sizes.tolist(), strict=True):
+        if size % BLOCK:
+            found[end - 1, :, size % BLOCK :] = 0
+            found[end - 1, -1, size % BLOCK :] = 100
+    return found, blocks
+
+
+def _adapted(x: np.ndarray, blocks: np.ndarray, earlier: Earlier | None) -> np.ndarray:
+    """As ``log10_of_texts``, given the blocks: the texts go side by side, a block of each at a time, those with most blocks first."""
+    order = np.argsort(-blocks, kind="stable")
+    first, active = (np.cumsum(blocks) - blocks)[order], len(blocks) - np.cumsum(np.bincount(blocks))[:-1]
+    own, bend, total = np.zeros((len(blocks), _INPUTS), np.float32), np.full((len(blocks), _INPUTS), _PRIOR, np.float32), np.zeros(len(blocks))
     if earlier:
         own, bend, total = earlier.weights, earlier.bend, earlier.total
-    for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
-        here, of = x[a:b], text[a:b]
-        start = np.flatnonzero(np.concatenate(([True], of[1:] != of[:-1])))
-        who = of[start]
-        z = np.einsum("ij,ij->i", here, weights[gate[a:b]] + own[of])
-        odds = np.exp(np.clip(-z * sign[a:b], -30, 30))
-        total[who] -= np.add.reduceat(np.log1p(odds), start, dtype=np.float64)
+    for turn, texts in enumerate(active.tolist()):
+        here = x[first[:texts] + turn]
+        known, mine = here[:, :-1], own[:texts]
+        odds = here[:, -1] + (mine[:, None] @ known)[:, 0]
+        odds = np.exp(-np.maximum(odds, -30))
+        total[order[:texts]] -= np.log1p(odds).sum(1)
         miss = odds / (1 + odds)
-        bend[who] += _INPUTS * np.add.reduceat(here * here * (miss * (1 - miss))[:, None], start)
-        own[who] += np.add.reduceat(here * (miss * sign[a:b])[:, None], start) / bend[who]
+        pull = (known @ miss[:, :, None])[:, :, 0]
+        miss -= miss * miss
+        known *= known
+        bend[:texts] += _INPUTS * (known @ miss[:, :, None])[:, :, 0]
+        mine += pull / bend[:texts]
     return total / np.log(10)
 
 
@@ -342,10 +394,9 @@ def _score(texts: pa.RecordBatch, vocabulary: Vocabulary, counts: np.ndarray, we
             found[here] = log10_of_texts(bits, counts, weights, earlier)
         else:
             rows.append(np.arange(here.start, here.stop))
-            held.append((bits.bit, np.diff(bits.first), *_inputs(bits, counts, None)))
+            held.append(_blocks(bits, counts, weights, None))
     if held:
-        bit, sizes, x, gate = (np.concatenate(part) for part in zip(*held, strict=True))
-        found[np.concatenate(rows)] = _adapted(bit, np.concatenate(([0], np.cumsum(sizes))), x, gate, weights, None)
+        found[np.concatenate(rows)] = _adapted(*(np.concatenate(part) for part in zip(*held, strict=True)), None)
     return found
 
 
@@ -353,22 +404,30 @@ def count_words(docs: DataFrame, kind: Column, kinds: int, text: str = "text") -
     """Every distinct word of all texts, by hash, with its uses in each kind of training text.
 
     ``kind`` is a number below ``kinds``, or -1 for texts that nothing is learned
-    from. Columns: ``h``, ``n0`` and so on by kind, and their sum ``n``.
+    from. Columns: ``h``, ``n0`` and so on by kind, and their sum ``n``. The 256 bytes
+    have rows of their own, from ``_BYTE_HASH`` on.
     """
     names = [f"n{k}" for k in range(kinds)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, uses = [], []
+        letters = np.zeros((256, kinds + 1), np.int64)
 
         def counted() -> pa.RecordBatch:
             hashes, which = np.unique(np.concatenate(words), return_inverse=True)
             n = np.bincount(which * (kinds + 1) + np.concatenate(uses), minlength=len(hashes) * (kinds + 1)).reshape(-1, kinds + 1)
+            hashes, n = np.append(hashes, np.arange(256, dtype=np.uint64) + np.uint64(_BYTE_HASH)), np.vstack((n, letters))
+            letters[:] = 0
             return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), *map(pa.array, n[:, :kinds].T)], ["h", *names])
 
         for part in steps(batches):
-            h, first, _ = _tokens(split_words(part["text"], lower=True))
+            found = split_words(part["text"], lower=True)
+            h, first, _ = _tokens(found)
+            kind = part["kind"].to_numpy() % (kinds + 1)  # -1 comes last
             words.append(h)
-            uses.append(np.repeat(part["kind"].to_numpy() % (kinds + 1), np.diff(first)).astype(np.int64))  # -1 comes last
+            uses.append(np.repeat(kind, np.diff(first)).astype(np.int64))
+            for k in np.unique(kind):
+                letters[:, k] += np.bincount(found.data[np.repeat(kind == k, np.diff(found.texts))], minlength=256)
             if len(words) >= 16:
                 yield counted()
                 words.clear()
@@ -381,8 +440,8 @@ def count_words(docs: DataFrame, kind: Column, kinds: int, text: str = "text") -
     return rows.groupBy("h").agg(*(F.sum(x).alias(x) for x in names)).withColumn("n", sum((F.col(x) for x in names), F.lit(0)))
 
 
-def _vocabulary(common: pa.Table, names: list[str], n: int) -> Vocabulary:
-    """Codes for the words used at least twice, and for the end of a text."""
+def _vocabulary(common: pa.Table, names: list[str], n: int, letters: np.ndarray | None = None) -> Vocabulary:
+    """Codes for the words used at least twice, for the end of a text, and for all bytes, by their uses in ``letters``."""
     h, uses = common["h"].to_numpy(), common["n"].to_numpy()
     by_kind = np.stack([common[x].to_numpy() for x in names], 1)
     if _END_HASH not in h:
@@ -395,7 +454,9 @@ def _vocabulary(common: pa.Table, names: list[str], n: int) -> Vocabulary:
     code[~spelled], length[~spelled] = codes[:-1], lengths[:-1]
     share = np.maximum(by_kind.sum(0) / max(1, by_kind.sum()), 1e-12)
     likelier = np.log((by_kind / share + 0.5) / (uses[:, None] + 0.5)).astype(np.float32)
-    return Vocabulary(h, uses, code, length.astype(np.uint8), spelled, likelier, (int(codes[-1]), int(lengths[-1])))
+    letters = np.zeros(256, np.int64) if letters is None else letters
+    of_byte = huffman_codes(np.maximum(letters, 1 + letters.sum() // 4096))  # so that no byte has a very long code
+    return Vocabulary(h, uses, code, length.astype(np.uint8), spelled, likelier, (int(codes[-1]), int(lengths[-1])), of_byte)
 
 
 def learn_contexts(texts: DataFrame, words: Broadcast[Vocabulary]) -> tuple[Broadcast[np.ndarray], np.ndarray]:
@@ -457,14 +518,18 @@ def score_texts(docs: DataFrame, learn: Column, kind: str | None = None, doc_id:
     for k, row in enumerate(held):
         number = F.when(F.col(kind).eqNullSafe(row[0]), k).otherwise(number)
     names = [f"n{k}" for k in range(len(held) + 1)]
-    known = stored(count_words(docs, F.when(learn, number).otherwise(-1), len(names), text))
+    counted = stored(count_words(docs, F.when(learn, number).otherwise(-1), len(names), text))
+    is_byte = F.col("h").between(_BYTE_HASH, _BYTE_HASH + 255)
+    known, letters = counted.where(~is_byte), np.zeros(256, np.int64)
+    for row in counted.where(is_byte).collect():
+        letters[row.h - _BYTE_HASH] = row.n
     total = known.where("n > 0").agg(F.sum("n").alias("n"), F.count("*").alias("v")).first()
     n, v = total.n or 0, total.v
     sizes = known.groupBy(F.floor(8 * F.log2(F.col("n") + 1)).alias("size")).count().orderBy(F.desc("size")).collect()  # a few hundred rows
     fits = np.cumsum([r["count"] for r in sizes]) <= COMMON_WORDS
     least = min((r["size"] for r, fit in zip(sizes, fits, strict=True) if fit), default=1 << 30)
     is_common = (F.floor(8 * F.log2(F.col("n") + 1)) >= least) | (F.col("h") == _END_HASH)
-    common = docs.sparkSession.sparkContext.broadcast(_vocabulary(known.where(is_common).toArrow(), names, n))
+    common = docs.sparkSession.sparkContext.broadcast(_vocabulary(known.where(is_common).toArrow(), names, n, letters))
     counts, weights = learn_contexts(docs.where(learn).select(F.col(text).alias("text")), common)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -337,3 +337,13 @@ def test_short_and_long_texts_score_as_if_coded_alone(monkeypatch):
     monkeypatch.setattr(scoring, "FEW", 400)
     monkeypatch.setattr(scoring, "PIECE", 1500)
     assert np.allclose(scoring._score(texts, vocabulary, counts, weights), alone, rtol=1e-4)
+
+
+def test_letters_take_few_bits():
+    """Frequent letters have short codes, and any other byte can still be spelled."""
+    letters = np.bincount(np.frombuffer(b"a tea set at ease" * 500, np.uint8), minlength=256)
+    vocabulary = scoring._vocabulary(pa.table({"h": pa.array([], pa.int64()), "n0": pa.array([], pa.int64()), "n": pa.array([], pa.int64())}), ["n0"], 0, letters)
+    size = lambda text: len(scoring.coded_bits(split_words(pa.array([text])), vocabulary).bit)
+    assert size("tea " * 50) < 50 * 4 * 4 and size("é\U0001f600") > 6 * 8
+    code, length = vocabulary.of_byte
+    assert sum(2.0 ** -length) == 1 and len(set(zip(code.tolist(), length.tolist(), strict=True))) == 256
